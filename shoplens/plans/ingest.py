@@ -53,3 +53,31 @@ SELECT concat_ws(',', coalesce(CAST(user_id AS VARCHAR), ''), coalesce(CAST(item
                  coalesce(CAST(epoch_s AS VARCHAR), '')) AS value
 FROM user_behavior
 """
+
+PARSE_BEHAVIOR_FEED_DUCKDB = r"""
+WITH f AS (SELECT *, string_split(value, ',') AS p FROM behavior_feed),
+g AS (SELECT *, coalesce(len(p) >= 5
+        AND regexp_full_match(p[1], '[+-]?[0-9]+') AND regexp_full_match(p[2], '[+-]?[0-9]+')
+        AND regexp_full_match(p[3], '[+-]?[0-9]+') AND regexp_full_match(p[5], '[+-]?[0-9]+')
+        AND try_cast(p[1] AS BIGINT) IS NOT NULL AND try_cast(p[2] AS BIGINT) IS NOT NULL
+        AND try_cast(p[3] AS INTEGER) IS NOT NULL AND try_cast(p[5] AS BIGINT) IS NOT NULL
+        AND try_cast(p[5] AS BIGINT) BETWEEN -62135596800 AND 253402300799, false) AS valid
+      FROM f)
+SELECT msg_partition, msg_offset, valid,
+       CASE WHEN valid THEN CAST(p[1] AS BIGINT) END AS user_id,
+       CASE WHEN valid THEN CAST(p[2] AS BIGINT) END AS item_id,
+       CASE WHEN valid THEN CAST(p[3] AS INTEGER) END AS category_id,
+       CASE WHEN valid THEN p[4] END AS behavior,
+       CASE WHEN valid THEN make_timestamp(CAST(p[5] AS BIGINT) * 1000000) END AS ts
+FROM g
+"""
+
+PARSE_ACCESS_LOG_DUCKDB = r"""
+WITH p AS (SELECT seq, string_split(line, ' ') AS f FROM access_log),
+q AS (SELECT seq, f, CASE WHEN len(f) >= 7 AND regexp_full_match(f[4], '\d\d/\d\d/\d\d\d\d:\d\d:\d\d:\d\d')
+                          THEN try_strptime(f[4], '%d/%m/%Y:%H:%M:%S') END AS ts FROM p)
+SELECT seq, ts IS NOT NULL AS valid,
+       CASE WHEN ts IS NOT NULL THEN f[1] END AS ip, CASE WHEN ts IS NOT NULL THEN f[2] END AS user_id, ts,
+       CASE WHEN ts IS NOT NULL THEN f[6] END AS method, CASE WHEN ts IS NOT NULL THEN f[7] END AS url
+FROM q
+"""
