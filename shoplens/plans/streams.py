@@ -50,19 +50,21 @@ def hot_items_from_file_stream_job(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def marketing_by_channel_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Marketing counts per channel and behavior per closed sliding hour, from the event stream."""
+    """Current marketing counts per channel, behavior and sliding hour, kept by the live job's store."""
     base = work_dir(spark, "marketing-channel")
-    _wait(live.marketing_live(_stream(spark, data_dir, "marketing_events"), f"{base}/out", f"{base}/ck",
+    _wait(live.marketing_live(_stream(spark, data_dir, "marketing_events"), f"{base}/store", f"{base}/ck",
                               trigger=AVAILABLE_NOW))
-    return spark.read.parquet(f"{base}/out")
+    return KeyedStore(f"{base}/store/windows", ["window_end", "channel", "behavior"]).read(spark)
 
 
 def marketing_total_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total marketing events per closed sliding hour, from the event stream."""
+    """Current total marketing events per sliding hour, kept by the live job's store."""
     base = work_dir(spark, "marketing-total")
-    _wait(live.marketing_live(_stream(spark, data_dir, "marketing_events"), f"{base}/out", f"{base}/ck", keys=(),
+    _wait(live.marketing_live(_stream(spark, data_dir, "marketing_events"), f"{base}/store", f"{base}/ck", keys=(),
                               trigger=AVAILABLE_NOW))
-    return spark.read.parquet(f"{base}/out")
+    totals = KeyedStore(f"{base}/store/windows", ["window_end"]).read(spark)
+    return totals.select("window_end", F.lit("total").alias("channel"), F.lit("total").alias("behavior"),
+                         "event_count")
 
 
 def order_status_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.functions.text import offset_hash
 from shoplens.operators.ranking import top_n
+from shoplens.operators.windows import cover_counts
 from shoplens.sources.behavior_feed import parse_feed
 from shoplens.streaming.sinks import KeyedStore, changelog, write_batch
 
@@ -157,27 +158,49 @@ def visitors_bitmap_live(feed: DataFrame, store_path: str, checkpoint: str, dela
     return _start(chunks.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, trigger)
 
 
-def marketing_live(events: DataFrame, out: str, checkpoint: str, keys: tuple[str, ...] = ("channel", "behavior"),
-                   size: str = "1 hour", slide: str = "5 seconds", delay: str = "0 seconds",
-                   trigger: dict | None = None) -> StreamingQuery:
-    """Sliding-window marketing counts, appended as windows close.
+def sliding_counts_live(events: DataFrame, keys: list[str], ts_col: str, size_s: int, slide_s: int,
+                        store_path: str, checkpoint: str, delay: str = "0 seconds",
+                        trigger: dict | None = None) -> StreamingQuery:
+    """Keep sliding-window counts current in a store keyed by (window end, keys).
 
-    Events are first counted per slide-long pane, and the panes (not the
-    events) are then spread over the sliding windows, so each event costs one
-    state update instead of one per overlapping window.  With no keys, the
-    total is labelled 'total' in both channel and behavior.
+    Events are counted per slide-long pane in update mode, so each event costs
+    one state update however many windows overlap.  Each micro-batch upserts
+    the changed panes and recounts only the windows those panes belong to,
+    with the same sweep as the batch jobs.  Replaying a micro-batch rewrites
+    the same rows.
     """
+    per_window = size_s // slide_s
+    panes = (events.withWatermark(ts_col, delay)
+             .groupBy(F.window(ts_col, f"{slide_s} seconds").alias("pane"), *keys)
+             .agg(F.count(F.lit(1)).alias("n")))
+    pane_store = KeyedStore(f"{store_path}/panes", [*keys, "p"])
+    window_store = KeyedStore(f"{store_path}/windows", ["window_end", *keys])
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        changed = batch.select(*keys, (F.unix_seconds("pane.start") / slide_s).cast("long").alias("p"), "n")
+        pane_store.upsert(changed, batch_id)
+        lo, hi = changed.agg(F.min("p"), F.max("p")).first()
+        if lo is None:
+            return
+        near = pane_store.read(spark).where(F.col("p").between(lo - per_window + 1, hi + per_window - 1))
+        ranges = near.withColumn("_f", F.col("p") + 1).withColumn("_l", F.col("p") + per_window)
+        counts = cover_counts(ranges, keys, "_f", "_l", max(per_window, 256), weight=F.col("n"),
+                              out_point="_e", out_count="event_count")
+        counts = counts.where(F.col("_e").between(lo + 1, hi + per_window))
+        window_store.upsert(counts.select(F.timestamp_seconds(F.col("_e") * slide_s).alias("window_end"), *keys,
+                                          "event_count"), batch_id)
+
+    return _start(panes.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, trigger)
+
+
+def marketing_live(events: DataFrame, store_path: str, checkpoint: str,
+                   keys: tuple[str, ...] = ("channel", "behavior"), size_s: int = 3600, slide_s: int = 5,
+                   delay: str = "0 seconds", trigger: dict | None = None) -> StreamingQuery:
+    """Marketing events (uninstalls excluded) per sliding window, kept current in a keyed store."""
     ev = (events.where(~F.col("behavior").eqNullSafe("UNINSTALL") & F.col("epoch_ms").isNotNull())
-          .withColumn("ts", F.timestamp_millis("epoch_ms")).withWatermark("ts", delay))
-    panes = ev.groupBy(F.window("ts", slide).alias("pane"), *keys).agg(F.count(F.lit(1)).alias("_n"))
-    windows = (panes.groupBy(F.window(F.col("pane"), size, slide).alias("w"), *keys)
-               .agg(F.sum("_n").cast("long").alias("event_count")))
-    if keys:
-        result = windows.select(F.col("w.end").alias("window_end"), *keys, "event_count")
-    else:
-        result = windows.select(F.col("w.end").alias("window_end"), F.lit("total").alias("channel"),
-                                F.lit("total").alias("behavior"), "event_count")
-    return _start(result.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint, trigger)
+          .withColumn("ts", F.timestamp_millis("epoch_ms")))
+    return sliding_counts_live(ev, list(keys), "ts", size_s, slide_s, store_path, checkpoint, delay, trigger)
 
 
 def tx_pay_match_live(orders: DataFrame, receipts: DataFrame, out: str, checkpoint: str,

@@ -146,3 +146,25 @@ def test_late_rows_side_output(spark):
     late = {r.seq for r in read_batches(spark, f"{base}/late/rows").collect()}
     assert late == {2}
     assert os.path.isdir(f"{base}/late/_maxima")
+
+
+def test_marketing_live_store_matches_batch(spark):
+    from shoplens.plans import marketing
+    from shoplens.sources.schemas import MARKETING_EVENTS
+    from shoplens.streaming.live import marketing_live
+
+    rnd = random.Random(13)
+    rows, t = [], T0 * 1000
+    for _ in range(300):
+        t += rnd.choice([0, 700, 2000, 9000])
+        rows.append((rnd.randrange(50), rnd.choice(["Click", "INSTALL", "UNINSTALL", "UNINSTALL "]),
+                     rnd.choice(["wechat", "weibo", None]), t))
+    base = tempfile.mkdtemp(prefix="stream-")
+    write_files(spark, rows, MARKETING_EVENTS, f"{base}/src", 5)
+    stream = log_stream(spark, f"{base}/src/*", "marketing_events", max_files_per_trigger=1)
+    marketing_live(stream, f"{base}/store", f"{base}/ck", size_s=60, slide_s=5,
+                   trigger={"availableNow": True}).awaitTermination()
+    got = KeyedStore(f"{base}/store/windows", ["window_end", "channel", "behavior"]).read(spark)
+    got = {(r.window_end, r.channel, r.behavior, r.event_count) for r in got.collect()}
+    want = marketing.marketing_by_channel(spark.createDataFrame(rows, MARKETING_EVENTS), 60_000, 5_000)
+    assert got == {(r.window_end, r.channel, r.behavior, r.event_count) for r in want.collect()}
