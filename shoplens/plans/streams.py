@@ -94,3 +94,11 @@ def tx_pay_reconcile_stream_job(spark: SparkSession, data_dir: str) -> DataFrame
 def visitors_store(spark: SparkSession, store_path: str) -> DataFrame | None:
     """Current content of a visitor-count store written by the live jobs."""
     return KeyedStore(store_path, ["window_end"]).read(spark)
+
+
+def hot_pages_live_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest ranking per window that the live hot-pages job keeps after streaming the access log."""
+    base = work_dir(spark, "hot-pages-live")
+    _wait(*live.hot_pages_live(_stream(spark, data_dir, "access_log"), f"{base}/out", f"{base}/ck",
+                               trigger=AVAILABLE_NOW))
+    return KeyedStore(f"{base}/out/ranking", ["window_end", "rank"]).read(spark)

@@ -138,13 +138,16 @@ def click_cap_live(clicks: DataFrame, out: str, checkpoint: str, limit: int = 10
 
 
 def late_rows_live(log: DataFrame, t_col: str, delay_s: int, out: str, checkpoint: str,
-                   trigger: dict | None = None) -> StreamingQuery:
+                   trigger: dict | None = None, compare_col: str | None = None) -> StreamingQuery:
     """Side output of rows behind the watermark of the batches before them.
 
     Each micro-batch records its largest event time under its batch id; a
-    row is late when it is older than the largest time of earlier batches
-    minus ``delay_s``, which is how Spark's own watermark drops rows.
+    row is late when ``compare_col`` (the event time itself by default, or
+    e.g. the end of the row's last window) is below the largest time of
+    earlier batches minus ``delay_s``, which is how Spark's own watermark
+    drops rows and windows.
     """
+    compare_col = compare_col or t_col
     maxima = f"{out}/_maxima"
 
     def classify(batch: DataFrame, batch_id: int) -> None:
@@ -154,7 +157,9 @@ def late_rows_live(log: DataFrame, t_col: str, delay_s: int, out: str, checkpoin
         if seen is not None:
             prior = seen.where(F.col("batch_id") < batch_id).agg(F.max("max_t")).first()[0]
         write_batch(batch.agg(F.max(t_col).alias("max_t")), maxima, batch_id)
-        behind = F.col(t_col) < F.lit(prior - delay_s) if prior is not None else F.lit(False)
+        behind = F.col(compare_col) <= F.lit(prior - delay_s) if prior is not None else F.lit(False)
+        if compare_col == t_col and prior is not None:
+            behind = F.col(t_col) < F.lit(prior - delay_s)
         write_batch(batch.where(behind), f"{out}/rows", batch_id)
 
     writer = log.writeStream.foreachBatch(classify).option("checkpointLocation", checkpoint)

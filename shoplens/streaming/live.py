@@ -70,37 +70,80 @@ def hot_items_live(feed: DataFrame, out: str, checkpoint: str, size: str = "1 ho
     return [ranking, bad]
 
 
-def hot_items_changelog_live(feed: DataFrame, out: str, checkpoint: str, size: str = "1 hour",
-                             slide: str = "5 minutes", n: int = 5, delay: str = "0 seconds",
-                             trigger: dict | None = None) -> StreamingQuery:
-    """Publish the ranking as a changelog: '-' for retracted rank rows, '+' for new ones.
-
-    Counts run in update mode; each micro-batch upserts the changed counts,
-    re-ranks only the windows it touched and writes the difference against
-    the previous ranking of those windows.
+def revised_ranking_live(views: DataFrame, key_col: str, out: str, checkpoint: str, size: str, slide: str,
+                         n: int, trigger: dict | None = None) -> StreamingQuery:
+    """Top ``n`` keys per window, revised as late rows arrive, with a changelog of the revisions.
+
+    ``views`` is a watermarked stream with ``ts`` and ``key_col``.  Counts
+    run in update mode (Spark drops a row only from windows the watermark has
+    already passed, and drops a window's state once it can no longer change).
+    Each micro-batch upserts the changed counts (``out/counts``), re-ranks only
+    the windows it touched (``out/ranking``, keyed by window end and rank) and
+    writes the difference to the previous ranking as '-'/'+' rows
+    (``out/changelog``).
     """
-    counts = (feed_page_views(feed, delay)
-              .groupBy(F.window("ts", size, slide), "item_id").agg(F.count(F.lit(1)).alias("view_count")))
-    count_store = KeyedStore(f"{out}/counts", ["window_end", "item_id"])
+    counts = views.groupBy(F.window("ts", size, slide), key_col).agg(F.count(F.lit(1)).alias("view_count"))
+    count_store = KeyedStore(f"{out}/counts", ["window_end", key_col])
     rank_store = KeyedStore(f"{out}/ranking", ["window_end", "rank"])
-    cols = ["window_end", "rank", "item_id", "view_count"]
+    cols = ["window_end", "rank", key_col, "view_count"]
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        changed = batch.select(F.col("window.end").alias("window_end"), "item_id", "view_count")
+        changed = batch.select(F.col("window.end").alias("window_end"), key_col, "view_count")
         count_store.upsert(changed, batch_id)
         touched = changed.select("window_end").distinct()
         current = count_store.read(spark).join(touched, "window_end", "left_semi")
-        ranked = top_n(current, ["window_end"], [F.col("view_count").desc(), F.col("item_id")], n)
-        ranked = ranked.select("window_end", F.col("rank").cast("int"), "item_id", "view_count")
+        ranked = top_n(current, ["window_end"], [F.col("view_count").desc(), F.col(key_col)], n)
+        ranked = ranked.select("window_end", F.col("rank").cast("int"), key_col, "view_count")
         before = rank_store.read(spark)
-        before = None if before is None else before.select(*cols)
+        before = None if before is None else before.join(touched, "window_end", "left_semi").select(*cols)
         write_batch(changelog(before, ranked, ["window_end"], cols), f"{out}/changelog", batch_id)
         rank_store.upsert(ranked, batch_id)
 
     return _start(counts.writeStream.outputMode("update").foreachBatch(publish), checkpoint, trigger)
 
 
+def hot_items_changelog_live(feed: DataFrame, out: str, checkpoint: str, size: str = "1 hour",
+                             slide: str = "5 minutes", n: int = 5, delay: str = "0 seconds",
+                             trigger: dict | None = None) -> StreamingQuery:
+    """The hot-items ranking published as a changelog of '+' and '-' rank rows."""
+    return revised_ranking_live(feed_page_views(feed, delay), "item_id", out, checkpoint, size, slide, n, trigger)
+
+
+def hot_pages_live(log: DataFrame, out: str, checkpoint: str, size: str = "10 minutes", slide: str = "5 seconds",
+                   n: int = 3, out_of_order_s: int = 1, lateness_s: int = 60,
+                   trigger: dict | None = None) -> list[StreamingQuery]:
+    """The live hot-pages job on access-log lines.
+
+    Unreadable lines go to ``out/quarantine``; GET requests for non-static
+    pages are ranked per window with revisions (``revised_ranking_live``),
+    under a watermark of the out-of-order bound plus the allowed lateness;
+    requests too late for all of their windows go to ``out/late``.
+    """
+    from shoplens.functions.text import ends_with_any
+    from shoplens.plans.pages import STATIC_SUFFIXES
+    from shoplens.sources.access_log import parse_lines
+    from shoplens.streaming.alerts import late_rows_live
+
+    parsed = parse_lines(log)
+    bad = parsed.where(~F.col("valid")).select("seq", "line")
+    quarantine = _start(bad.writeStream.format("parquet").option("path", f"{out}/quarantine").outputMode("append"),
+                        f"{checkpoint}/quarantine", trigger)
+    requests = parsed.where(F.col("valid") & (F.col("method") == "GET")
+                            & ~ends_with_any(F.col("url"), STATIC_SUFFIXES))
+    delay = out_of_order_s + lateness_s
+    ranking = revised_ranking_live(requests.withWatermark("ts", f"{delay} seconds"), "url", out,
+                                   f"{checkpoint}/ranking", size, slide, n, trigger)
+    slide_s = int(slide.split()[0])
+    size_s = int(size.split()[0]) * (60 if "minute" in size else 1)
+    timed = parsed.where(F.col("valid")).withColumn("t", F.unix_seconds("ts")).withColumn(
+        "_last_end", F.floor(F.col("t") / slide_s) * slide_s + size_s)
+    late_requests = timed.where((F.col("method") == "GET") & ~ends_with_any(F.col("url"), STATIC_SUFFIXES))
+    late = late_rows_live(late_requests.select("seq", "ts", "ip", "url", "t", "_last_end"), "t", delay,
+                          f"{out}/late", f"{checkpoint}/late", trigger, compare_col="_last_end")
+    return [ranking, quarantine, late]
+
+
 def page_views_live(feed: DataFrame, out: str, checkpoint: str, delay: str = "0 seconds",
                     trigger: dict | None = None) -> StreamingQuery:
     """Append each UTC hour's page views when the hour closes."""

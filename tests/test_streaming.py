@@ -168,3 +168,35 @@ def test_marketing_live_store_matches_batch(spark):
     got = {(r.window_end, r.channel, r.behavior, r.event_count) for r in got.collect()}
     want = marketing.marketing_by_channel(spark.createDataFrame(rows, MARKETING_EVENTS), 60_000, 5_000)
     assert got == {(r.window_end, r.channel, r.behavior, r.event_count) for r in want.collect()}
+
+
+def test_hot_pages_live_matches_batch_and_routes_late_lines(spark):
+    from shoplens.plans import pages
+    from shoplens.sources.schemas import ACCESS_LOG
+    from shoplens.streaming.live import hot_pages_live
+
+    fmt = "%d/%m/%Y:%H:%M:%S"
+
+    def line(t, url):
+        return f"10.0.0.{t % 7} - - {dt.datetime.fromtimestamp(t, dt.timezone.utc).strftime(fmt)} +0000 GET {url}"
+
+    rnd = random.Random(17)
+    rows, t = [], T0
+    for seq in range(240):
+        t += rnd.choice([0, 1, 4, 9])
+        rows.append((seq, line(t, rnd.choice(["/a", "/b", "/c", "/d", "/s.css"]))))
+    rows.append((500, "garbage line"))
+    rows.append((501, line(T0 + 5000, "/flush")))
+    late_row = (502, line(T0 + 10, "/a"))
+    base = tempfile.mkdtemp(prefix="stream-")
+    write_files(spark, rows, ACCESS_LOG, f"{base}/src", 4)
+    write_files(spark, [late_row], ACCESS_LOG, f"{base}/src", 1, prefix="zlate")
+    stream = log_stream(spark, f"{base}/src/*", "access_log", max_files_per_trigger=1)
+    for q in hot_pages_live(stream, f"{base}/out", f"{base}/ck", trigger={"availableNow": True}):
+        q.awaitTermination()
+    got = KeyedStore(f"{base}/out/ranking", ["window_end", "rank"]).read(spark)
+    got = {(r.window_end, r.rank, r.url, r.view_count) for r in got.collect()}
+    want = pages.hot_pages(spark.createDataFrame(rows + [late_row], ACCESS_LOG))
+    assert got == {(r.window_end, r.rank, r.url, r.view_count) for r in want.collect()}
+    assert {r.seq for r in read_batches(spark, f"{base}/out/late/rows").collect()} == {502}
+    assert {r.seq for r in spark.read.parquet(f"{base}/out/quarantine").collect()} == {500}
