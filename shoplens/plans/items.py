@@ -51,12 +51,18 @@ def hot_categories(actions: DataFrame, size: int = HOUR, slide: int = FIVE_MINUT
     return ranked.select("window_end", F.col("rank").cast("int"), "category_id", "view_count")
 
 
-# The per-window item counts, as SQL over a view of page-view rows with a
-# ``ts`` timestamp; Spark's window() uses the same epoch-aligned windows.
+# The per-window item counts, as SQL over a view of page-view rows: views are
+# first counted per slide-long pane, and each pane then adds its count to the
+# size / slide windows it belongs to (ends are multiples of the slide).
 ITEM_COUNTS_SQL = """
-SELECT window.end AS window_end, item_id, count(*) AS view_count
-FROM {views}
-GROUP BY window(ts, '{size} seconds', '{slide} seconds'), item_id
+WITH panes AS (
+  SELECT item_id, CAST(floor(epoch_s / {slide}) AS BIGINT) AS pane, count(*) AS n
+  FROM {views}
+  GROUP BY item_id, CAST(floor(epoch_s / {slide}) AS BIGINT)
+)
+SELECT timestamp_seconds((pane + k) * {slide}) AS window_end, item_id, sum(n) AS view_count
+FROM panes LATERAL VIEW explode(sequence(1, {per_window})) w AS k
+GROUP BY pane + k, item_id
 """
 
 # The ranking, as SQL over the registered counts view.
@@ -74,9 +80,12 @@ WHERE rank <= {n}
 def hot_items_sql(spark: SparkSession, actions: DataFrame, size: int = HOUR, slide: int = FIVE_MINUTES,
                   n: int = 5, counts_view: str = "item_window_counts") -> DataFrame:
     """The hot-items ranking through Spark SQL: counts registered as a view, then ranked."""
+    if size % slide:
+        raise ValueError("size must be a multiple of slide")
     views_name = f"{counts_view}_views"
-    page_views(actions).withColumn("ts", F.timestamp_seconds("epoch_s")).createOrReplaceTempView(views_name)
-    spark.sql(ITEM_COUNTS_SQL.format(views=views_name, size=size, slide=slide)).createOrReplaceTempView(counts_view)
+    page_views(actions).createOrReplaceTempView(views_name)
+    counts_sql = ITEM_COUNTS_SQL.format(views=views_name, slide=slide, per_window=size // slide)
+    spark.sql(counts_sql).createOrReplaceTempView(counts_view)
     return spark.sql(RANKING_SQL.format(counts=counts_view, n=n))
 
 
