@@ -30,13 +30,18 @@ def _use_rocksdb(df: DataFrame) -> None:
     df.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
 
 
-def run_pattern(events: DataFrame, keys: list[str], pattern: P.Pattern, delay: str) -> DataFrame:
-    """Streaming rows of ``pattern`` output per key, events taken in (t, seq) order."""
+def run_pattern(events: DataFrame, keys: list[str], pattern: P.Pattern, delay: str,
+                chained: bool = False) -> DataFrame:
+    """Streaming rows of ``pattern`` output per key, events taken in (t, seq) order.
+
+    With ``chained``, the output's ``event_ts`` carries the watermark on, so a
+    windowed aggregation can follow in the same query.
+    """
     _use_rocksdb(events)
     staged = events.withColumn("_ts", F.timestamp_seconds("t")).withWatermark("_ts", delay)
     return (staged.groupBy(*keys)
             .transformWithStateInPandas(P.OrderedPatternProcessor(pattern), P.OUTPUT_SCHEMA, "append",
-                                        "EventTime"))
+                                        "EventTime", eventTimeColumnName="event_ts" if chained else ""))
 
 
 def _events(df: DataFrame, kind: Column, a: Column | None = None, b: Column | None = None) -> DataFrame:
@@ -164,3 +169,30 @@ def late_rows_live(log: DataFrame, t_col: str, delay_s: int, out: str, checkpoin
 
     writer = log.writeStream.foreachBatch(classify).option("checkpointLocation", checkpoint)
     return (writer.trigger(**trigger) if trigger else writer).start()
+
+
+def ad_clicks_by_province_live(clicks: DataFrame, out: str, checkpoint: str, limit: int = 100,
+                               offset_hours: int = 8, size: str = "1 hour", slide: str = "5 minutes",
+                               delay: str = "0 seconds", trigger: dict | None = None) -> list[StreamingQuery]:
+    """The live ad statistics job: capped clicks per province per sliding window.
+
+    The daily cap runs in the stateful processor and its accepted clicks flow,
+    with their event times, straight into a windowed count in the same query
+    (``out/provinces``, appended as windows close).  Blacklist warnings go to
+    ``out/cap/warnings`` as they occur and clicks behind the watermark to
+    ``out/late``.
+    """
+    day_end = (F.floor((F.col("epoch_s") + offset_hours * 3600) / 86400) + 1) * 86400 - offset_hours * 3600
+    ev = _events(clicks.withColumn("day", epoch_day_at_offset(F.col("epoch_s"), offset_hours)), F.lit("click"),
+                 a=day_end, b=F.col("province"))
+    capped = run_pattern(ev.select("user_id", "ad_id", "day", "t", "seq", "kind", "a", "b"),
+                         ["user_id", "ad_id", "day"], P.DailyCap(limit), delay, chained=True)
+    counts = (capped.where(F.col("label") == "accepted")
+              .groupBy(F.window("event_ts", size, slide), F.col("note").alias("province"))
+              .agg(F.count(F.lit(1)).alias("click_count"))
+              .select(F.col("window.end").alias("window_end"), "province", "click_count"))
+    provinces = _sink(counts, f"{out}/provinces", f"{checkpoint}/provinces", trigger)
+    warnings = click_cap_live(clicks, f"{out}/cap", f"{checkpoint}/cap", limit, offset_hours, delay, trigger)
+    delay_s = int(delay.split()[0])
+    late = late_rows_live(clicks, "epoch_s", delay_s, f"{out}/late", f"{checkpoint}/late", trigger)
+    return [provinces, warnings, late]

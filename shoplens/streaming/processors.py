@@ -32,9 +32,10 @@ EVENT_SCHEMA = T.StructType([
 MEMO_SCHEMA = T.StructType([T.StructField("memo", T.StringType())])
 
 # Output rows of every pattern: the key as text, the pattern's label and the
-# matched events' first/last times and seqs, a count, and free text.
+# matched events' first/last times and seqs, a count, free text, and the
+# output's event time (the last time as a timestamp) for chained operators.
 OUTPUT_SCHEMA = ("key string, label string, first_t long, first_seq long, last_t long, last_seq long, "
-                 "n long, note string")
+                 "n long, note string, event_ts timestamp")
 
 
 class Pattern:
@@ -229,8 +230,10 @@ class OrderedPatternProcessor(StatefulProcessor):
                 self.handle.registerTimer(due * 1000)
         key_text = "|".join("" if k is None else str(k) for k in key)
         if out:
-            yield pd.DataFrame([(key_text,) + tuple(o) for o in out],
-                               columns=["key", "label", "first_t", "first_seq", "last_t", "last_seq", "n", "note"])
+            frame = pd.DataFrame([(key_text,) + tuple(o) for o in out],
+                                 columns=["key", "label", "first_t", "first_seq", "last_t", "last_seq", "n", "note"])
+            frame["event_ts"] = pd.to_datetime(frame["last_t"], unit="s", utc=True)
+            yield frame
 
     def handleInputRows(self, key, rows, timerValues):
         fresh = []

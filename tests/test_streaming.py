@@ -200,3 +200,25 @@ def test_hot_pages_live_matches_batch_and_routes_late_lines(spark):
     assert got == {(r.window_end, r.rank, r.url, r.view_count) for r in want.collect()}
     assert {r.seq for r in read_batches(spark, f"{base}/out/late/rows").collect()} == {502}
     assert {r.seq for r in spark.read.parquet(f"{base}/out/quarantine").collect()} == {500}
+
+
+def test_province_counts_live_chain_matches_batch(spark):
+    from shoplens.streaming.alerts import ad_clicks_by_province_live
+
+    rnd = random.Random(23)
+    rows, t = [], T0
+    for seq in range(400):
+        t += rnd.choice([0, 5, 30, 120])
+        user = 1 if seq % 3 else rnd.randrange(2, 6)
+        rows.append((seq, user, 7, rnd.choice(["north", "south", None]), "c", t))
+    flush = (10_000, 99, 99, "north", "c", FAR)
+    base = tempfile.mkdtemp(prefix="stream-")
+    write_files(spark, rows + [flush], AD_CLICK_LOG, f"{base}/src", 4)
+    stream = log_stream(spark, f"{base}/src/*", "ad_click_log", max_files_per_trigger=1)
+    for q in ad_clicks_by_province_live(stream, f"{base}/out", f"{base}/ck", limit=100,
+                                        trigger={"availableNow": True}):
+        q.awaitTermination()
+    got = {(r.window_end, r.province, r.click_count) for r in spark.read.parquet(f"{base}/out/provinces").collect()}
+    want = ads.ad_clicks_by_province(spark.createDataFrame(rows, AD_CLICK_LOG), limit=100)
+    assert got == {(r.window_end, r.province, r.click_count) for r in want.collect()}
+    assert read_batches(spark, f"{base}/out/cap/warnings").count() == 1
