@@ -113,7 +113,7 @@ def carry_forward(df: DataFrame, keys: list[str], t_col: str, seq_col: str,
 
 def anchored_bursts(df: DataFrame, keys: list[str], t_col: str, seq_col: str,
                     is_hit: Column, within: int, min_hits: int = 2,
-                    block: int = DEFAULT_BLOCK_SECONDS) -> DataFrame:
+                    block: int = 60) -> DataFrame:
     """Bursts of hits that start at a hit and close at a fixed deadline.
 
     Per key in (t, seq) order with no burst open, a hit opens a burst with
@@ -121,61 +121,136 @@ def anchored_bursts(df: DataFrame, keys: list[str], t_col: str, seq_col: str,
     deadline joins if a hit and cancels the burst (no alert) otherwise.  The
     first row after the deadline, or the end of the key's rows, closes it,
     alerting if it holds at least ``min_hits`` hits; that row is then handled
-    with no burst open.
+    with no burst open.  Times are integer seconds.
 
-    Runs of hits with gaps of at most ``within`` are independent (a longer gap
-    or a non-hit always leaves no burst open), so each run is folded on its
-    own, with the time of the non-hit that follows it, if any, to decide
-    whether its last burst is cancelled.
+    Each anchor depends on the one before, so the scan is sequential; it is
+    split into time chunks of ``block`` seconds anyway.  A chunk can be entered
+    in only ``within + 1`` states (no burst open, or a burst open whose
+    deadline falls in the chunk's first ``within`` seconds), so every chunk is
+    folded once per possible entry state, in parallel.  A per-key fold over
+    the small chunk summaries then picks each chunk's real entry state and
+    completes the bursts that cross a chunk edge; alerts inside a chunk are
+    taken from the chosen variant.  No task holds more than one chunk of one
+    key, however busy the key.
     """
-    staged = df.select(*keys, t_col, seq_col, F.coalesce(is_hit, F.lit(False)).alias("_hit"))
-    staged = with_context(staged, t_col, block, lookback=within, lookahead=within)
-    w = Window.partitionBy(*keys, "_blk").orderBy(t_col, seq_col)
-    t = F.col(t_col)
-    prev_hit, prev_t = F.lag("_hit").over(w), F.lag(t_col).over(w)
-    next_hit, next_t = F.lead("_hit").over(w), F.lead(t_col).over(w)
-    marked = staged.select(
-        *keys, t_col, seq_col, "_hit", "_ctx",
-        (F.coalesce(~prev_hit, F.lit(True)) | (t - prev_t > within)).alias("_starts"),
-        F.when(F.coalesce(~next_hit, F.lit(False)), next_t).alias("_stop_t"),
-        (F.coalesce(~next_hit, F.lit(True)) | (next_t - t > within)).alias("_ends"),
-    ).where(F.col("_hit") & ~F.col("_ctx"))
-    # A run is named by the seq of its first hit.
-    runs = carry_forward(marked, keys, t_col, seq_col,
-                         F.when(F.col("_starts"), F.col(seq_col)), "_run", block=block)
-    grouped = runs.groupBy(*keys, "_run").agg(
-        F.array_sort(F.collect_list(F.struct(F.col(t_col).alias("t"), F.col(seq_col).alias("s")))).alias("_ev"),
-        F.max(F.when(F.col("_ends"), F.col("_stop_t"))).alias("_stop_t"),
-    )
-    zero = F.struct(
-        F.lit(None).cast("long").alias("ft"), F.lit(None).cast("long").alias("fs"),
-        F.lit(None).cast("long").alias("lt"), F.lit(None).cast("long").alias("ls"),
-        F.lit(0).alias("n"),
-        F.array().cast("array<struct<ft:bigint,fs:bigint,lt:bigint,ls:bigint,n:int>>").alias("out"),
-    )
+    w = within
+    size = max(block, w + 1)
+    hit = F.coalesce(is_hit, F.lit(False))
+    ev = df.select(*keys, F.col(t_col).cast("long").alias("_t"), F.col(seq_col).alias("_s"), hit.alias("_h"))
+    ev = ev.withColumn("_c", F.floor(F.col("_t") / size).cast("long"))
+    chunks = ev.groupBy(*keys, "_c").agg(
+        F.array_sort(F.collect_list(F.struct(F.col("_t").alias("t"), F.col("_s").alias("s"),
+                                             F.col("_h").alias("h")))).alias("_ev"))
+    start = F.col("_c") * size
+    alert_type = "array<struct<ft:bigint,fs:bigint,lt:bigint,ls:bigint,n:int>>"
 
-    def close(acc):
-        done = F.struct(acc["ft"].alias("ft"), acc["fs"].alias("fs"), acc["lt"].alias("lt"),
-                        acc["ls"].alias("ls"), acc["n"].alias("n"))
-        return F.when(acc["n"] >= min_hits, F.array_append(acc["out"], done)).otherwise(acc["out"])
+    def initial(j):
+        entry_open = j < w
+        return F.struct(
+            F.lit(entry_open).alias("open"), F.lit(False).alias("own"),
+            (start + j if entry_open else F.lit(None).cast("long")).alias("dl"),
+            F.lit(None).cast("long").alias("ft"), F.lit(None).cast("long").alias("fs"),
+            F.lit(None).cast("long").alias("lt"), F.lit(None).cast("long").alias("ls"),
+            F.lit(0).alias("n"),
+            F.lit(0).alias("cn"), F.lit(None).cast("long").alias("clt"), F.lit(None).cast("long").alias("cls"),
+            F.lit(0).alias("cend"),
+            F.array().cast(alert_type).alias("out"),
+        )
+
+    def rebuild(acc, **changes):
+        fields = ["open", "own", "dl", "ft", "fs", "lt", "ls", "n", "cn", "clt", "cls", "cend", "out"]
+        return F.struct(*[(changes[f] if f in changes else acc[f]).alias(f) for f in fields])
+
+    def closed_out(acc):
+        burst = F.struct(acc["ft"].alias("ft"), acc["fs"].alias("fs"), acc["lt"].alias("lt"),
+                         acc["ls"].alias("ls"), acc["n"].alias("n"))
+        keep = acc["open"] & acc["own"] & (acc["n"] >= min_hits)
+        return F.when(keep, F.array_append(acc["out"], burst)).otherwise(acc["out"])
 
     def step(acc, e):
-        joins = (acc["n"] > 0) & (e["t"] <= acc["ft"] + within)
-        return F.when(
-            joins,
-            F.struct(acc["ft"].alias("ft"), acc["fs"].alias("fs"), e["t"].alias("lt"), e["s"].alias("ls"),
-                     (acc["n"] + 1).alias("n"), acc["out"].alias("out")),
-        ).otherwise(
-            F.struct(e["t"].alias("ft"), e["s"].alias("fs"), e["t"].alias("lt"), e["s"].alias("ls"),
-                     F.lit(1).alias("n"), close(acc).alias("out")),
+        inside = acc["open"] & (e["t"] <= acc["dl"])
+        join_own = inside & e["h"] & acc["own"]
+        join_entry = inside & e["h"] & ~acc["own"]
+        cancel = inside & ~e["h"]
+        # the entry burst ends here: normally (a row after its deadline) or cancelled
+        entry_end = F.when(cancel & ~acc["own"], 2).when(~inside & acc["open"] & ~acc["own"], 1) \
+                     .otherwise(acc["cend"])
+        after = rebuild(
+            acc,
+            open=e["h"], own=e["h"], dl=F.when(e["h"], e["t"] + w),
+            ft=F.when(e["h"], e["t"]), fs=F.when(e["h"], e["s"]), lt=F.when(e["h"], e["t"]),
+            ls=F.when(e["h"], e["s"]), n=F.when(e["h"], F.lit(1)).otherwise(F.lit(0)),
+            cend=entry_end, out=closed_out(acc),
         )
+        return (F.when(join_own, rebuild(acc, lt=e["t"], ls=e["s"], n=acc["n"] + 1))
+                .when(join_entry, rebuild(acc, cn=acc["cn"] + 1, clt=e["t"], cls=e["s"]))
+                .when(cancel, rebuild(acc, open=F.lit(False), own=F.lit(False), cend=entry_end))
+                .otherwise(after))
 
     def finish(acc):
-        cancelled = F.col("_stop_t").isNotNull() & (F.col("_stop_t") <= acc["ft"] + within)
-        return F.when(cancelled, acc["out"]).otherwise(close(acc))
+        crosses = acc["open"] & acc["own"] & (acc["dl"] >= start + size)
+        # an entry burst still open at the chunk's end closes before any later row
+        cend = F.when(acc["open"] & ~acc["own"], 1).otherwise(acc["cend"])
+        return F.struct(
+            F.when(crosses, acc["out"]).otherwise(closed_out(acc)).alias("out"),
+            F.when(crosses, F.struct(acc["ft"].alias("ft"), acc["fs"].alias("fs"), acc["lt"].alias("lt"),
+                                     acc["ls"].alias("ls"), acc["n"].alias("n"), acc["dl"].alias("dl")))
+            .alias("carry"),
+            acc["cn"].alias("cn"), acc["clt"].alias("clt"), acc["cls"].alias("cls"), cend.alias("cend"),
+        )
+
+    variants = chunks.select(
+        *keys, "_c",
+        F.array(*[F.aggregate("_ev", initial(j), step, finish) for j in range(w + 1)]).alias("_v"),
+    )
+
+    # Per key, walk the chunk summaries in order to find each chunk's entry state.
+    summary = variants.select(
+        *keys, "_c",
+        F.transform("_v", lambda v: F.struct(v["carry"].alias("carry"), v["cn"].alias("cn"),
+                                             v["clt"].alias("clt"), v["cls"].alias("cls"),
+                                             v["cend"].alias("cend"))).alias("_sv"),
+    )
+    per_key = summary.groupBy(*keys).agg(
+        F.array_sort(F.collect_list(F.struct(F.col("_c").alias("c"), F.col("_sv").alias("sv")))).alias("_chunks"))
+    carry_type = "struct<ft:bigint,fs:bigint,lt:bigint,ls:bigint,n:int,dl:bigint>"
+    walk0 = F.struct(
+        F.lit(None).cast(carry_type).alias("carry"),
+        F.array().cast("array<struct<c:bigint,j:int>>").alias("entries"),
+        F.array().cast(alert_type).alias("spans"),
+    )
+
+    def emit(spans, burst):
+        done = F.struct(burst["ft"].alias("ft"), burst["fs"].alias("fs"), burst["lt"].alias("lt"),
+                        burst["ls"].alias("ls"), burst["n"].alias("n"))
+        return F.when(burst.isNotNull() & (burst["n"] >= min_hits), F.array_append(spans, done)).otherwise(spans)
+
+    def walk(acc, chunk):
+        cstart = chunk["c"] * size
+        carry = acc["carry"]
+        enters_open = carry.isNotNull() & (carry["dl"] >= cstart)
+        j = F.when(enters_open, (carry["dl"] - cstart).cast("int")).otherwise(F.lit(w))
+        spans = F.when(carry.isNotNull() & ~enters_open, emit(acc["spans"], carry)).otherwise(acc["spans"])
+        v = F.element_at(chunk["sv"], j + 1)
+        grown = F.struct(carry["ft"].alias("ft"), carry["fs"].alias("fs"),
+                         F.when(v["cn"] > 0, v["clt"]).otherwise(carry["lt"]).alias("lt"),
+                         F.when(v["cn"] > 0, v["cls"]).otherwise(carry["ls"]).alias("ls"),
+                         (carry["n"] + v["cn"]).alias("n"), carry["dl"].alias("dl"))
+        spans = F.when(enters_open & (v["cend"] == 1), emit(spans, grown)).otherwise(spans)
+        return F.struct(v["carry"].alias("carry"),
+                        F.array_append(acc["entries"], F.struct(chunk["c"].alias("c"), j.alias("j"))).alias("entries"),
+                        spans.alias("spans"))
 
-    folded = grouped.select(*keys, F.aggregate("_ev", zero, step, finish).alias("_bursts"))
-    return folded.select(*keys, F.inline("_bursts")).select(
+    walked = per_key.select(*keys, F.aggregate("_chunks", walk0, walk,
+                                               lambda acc: F.struct(acc["entries"].alias("entries"),
+                                                                    emit(acc["spans"], acc["carry"]).alias("spans")))
+                            .alias("_w"))
+    spanning = walked.select(*keys, F.inline("_w.spans"))
+    entries = walked.select(*keys, F.inline("_w.entries")).withColumnRenamed("c", "_c")
+    inside = (variants.join(entries, [*keys, "_c"])
+              .select(*keys, F.inline(F.element_at("_v", F.col("j") + 1)["out"])))
+    bursts = inside.unionByName(spanning)
+    return bursts.select(
         *keys,
         F.col("fs").alias("first_seq"), F.col("ls").alias("last_seq"),
         F.col("ft").alias("first_t"), F.col("lt").alias("last_t"),

@@ -141,11 +141,11 @@ def brute_bursts(rows, within, min_hits):
     return out
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_anchored_bursts_across_blocks(spark, seed):
+@pytest.mark.parametrize("seed,block", [(1, 3), (2, 4), (3, 7), (4, 60)])
+def test_anchored_bursts_across_blocks(spark, seed, block):
     rows = events(seed, n=400, keys=3, span=60, states=("fail", "fail", "fail", "success"))
     df = spark.createDataFrame(rows, "k int, t bigint, seq bigint, state string")
-    got = anchored_bursts(df, ["k"], "t", "seq", F.col("state") == "fail", within=2, min_hits=2, block=3).collect()
+    got = anchored_bursts(df, ["k"], "t", "seq", F.col("state") == "fail", within=2, min_hits=2, block=block).collect()
     got = {(r.k, r.first_t, r.first_seq, r.last_t, r.last_seq, r.hits) for r in got}
     assert got == brute_bursts(rows, 2, 2)
 
