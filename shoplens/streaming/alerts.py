@@ -1,7 +1,7 @@
 """Live keyed alerts on Structured Streaming: login failures, order payments, click caps.
 
 Each job maps a log's rows to (key, t, seq, kind, a, b) events, runs them
-through ``OrderedPatternProcessor`` with ``transformWithStateInPandas`` (state
+through ``OrderedPatternProcessor`` with ``transformWithState`` (state
 in RocksDB, event-time timers) and appends the results to Parquet sinks.
 Rows behind the watermark never reach the processor; ``late_rows_live``
 collects them in a side output.
@@ -40,8 +40,8 @@ def run_pattern(events: DataFrame, keys: list[str], pattern: P.Pattern, delay: s
     _use_rocksdb(events)
     staged = events.withColumn("_ts", F.timestamp_seconds("t")).withWatermark("_ts", delay)
     return (staged.groupBy(*keys)
-            .transformWithStateInPandas(P.OrderedPatternProcessor(pattern), P.OUTPUT_SCHEMA, "append",
-                                        "EventTime", eventTimeColumnName="event_ts" if chained else ""))
+            .transformWithState(P.OrderedPatternProcessor(pattern), P.OUTPUT_SCHEMA, "append", "EventTime",
+                                eventTimeColumnName="event_ts" if chained else ""))
 
 
 def _events(df: DataFrame, kind: Column, a: Column | None = None, b: Column | None = None) -> DataFrame:

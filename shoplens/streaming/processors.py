@@ -16,19 +16,13 @@ The patterns are the streaming twins of the batch operators in
 from __future__ import annotations
 
 import json
+from datetime import datetime, timezone
 
-import pandas as pd
+from pyspark.sql import Row
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 EVENT_FIELDS = ["t", "seq", "kind", "a", "b"]
-EVENT_SCHEMA = T.StructType([
-    T.StructField("t", T.LongType()),
-    T.StructField("seq", T.LongType()),
-    T.StructField("kind", T.StringType()),
-    T.StructField("a", T.StringType()),
-    T.StructField("b", T.StringType()),
-])
 MEMO_SCHEMA = T.StructType([T.StructField("memo", T.StringType())])
 
 # Output rows of every pattern: the key as text, the pattern's label and the
@@ -190,57 +184,62 @@ class DailyCap(Pattern):
 
 
 class OrderedPatternProcessor(StatefulProcessor):
-    """Buffer a key's events, release them in (t, seq) order behind the watermark, feed a pattern."""
+    """Buffer a key's events, release them in (t, seq) order behind the watermark, feed a pattern.
+
+    All of a key's state (the pattern's memo, the events not yet released and
+    the timers already registered) is one small JSON value, so a call costs one
+    read and one write to the state store.  The buffer holds only events newer
+    than the watermark, i.e. at most the allowed delay's worth of a key's events.
+    """
 
     def __init__(self, pattern: Pattern):
         self.pattern = pattern
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.buffer = handle.getListState("buffer", EVENT_SCHEMA)
-        self.memo = handle.getValueState("memo", MEMO_SCHEMA)
+        self.state = handle.getValueState("state", MEMO_SCHEMA)
 
-    def _memo(self) -> dict:
-        if self.memo.exists():
-            return json.loads(self.memo.get()[0])
-        return self.pattern.start()
+    def _timer(self, st: dict, when_s: int) -> None:
+        ms = when_s * 1000
+        if ms not in st["timers"]:
+            self.handle.registerTimer(ms)
+            st["timers"].append(ms)
 
     def _run(self, key, watermark_ms: int, fresh: list[tuple]):
-        events = list(self.buffer.get()) + fresh
+        raw = self.state.get()
+        if raw is None and not fresh:
+            return  # a timer left over from a key whose state is already gone
+        st = json.loads(raw[0]) if raw is not None else {"memo": self.pattern.start(), "buf": [], "timers": []}
         watermark = watermark_ms // 1000 if watermark_ms > 0 else None
+        events = st["buf"] + fresh
         ready = sorted((e for e in events if watermark is not None and e[0] <= watermark),
                        key=lambda e: (e[0], e[1]))
         waiting = [e for e in events if watermark is None or e[0] > watermark]
-        memo = self._memo()
+        st["buf"] = waiting
+        st["timers"] = [ms for ms in st["timers"] if ms > watermark_ms]
+        memo = st["memo"]
         out = []
         for e in ready:
             out.extend(self.pattern.step(memo, dict(zip(EVENT_FIELDS, e))))
         if watermark is not None:
             out.extend(self.pattern.expire(memo, watermark))
-        self.buffer.clear()
         if waiting:
-            self.buffer.put(waiting)
-            self.handle.registerTimer(min(e[0] for e in waiting) * 1000)
-        due = self.pattern.deadline(memo)
+            self._timer(st, min(e[0] for e in waiting))
         if not waiting and self.pattern.done(memo, watermark):
-            self.memo.clear()
+            self.state.clear()
         else:
-            self.memo.update((json.dumps(memo),))
+            due = self.pattern.deadline(memo)
             if due is not None:
-                self.handle.registerTimer(due * 1000)
+                self._timer(st, due)
+            self.state.update((json.dumps(st),))
         key_text = "|".join("" if k is None else str(k) for k in key)
-        if out:
-            frame = pd.DataFrame([(key_text,) + tuple(o) for o in out],
-                                 columns=["key", "label", "first_t", "first_seq", "last_t", "last_seq", "n", "note"])
-            frame["event_ts"] = pd.to_datetime(frame["last_t"], unit="s", utc=True)
-            yield frame
+        for label, first_t, first_seq, last_t, last_seq, n, note in out:
+            yield Row(key=key_text, label=label, first_t=first_t, first_seq=first_seq, last_t=last_t,
+                      last_seq=last_seq, n=n, note=note,
+                      event_ts=None if last_t is None else datetime.fromtimestamp(last_t, timezone.utc))
 
     def handleInputRows(self, key, rows, timerValues):
-        fresh = []
-        for pdf in rows:
-            fresh.extend(tuple(None if pd.isna(v) else v for v in r)
-                         for r in pdf[EVENT_FIELDS].itertuples(index=False, name=None))
-        fresh = [(int(t), int(s), k, a, b) for t, s, k, a, b in fresh]
+        fresh = [(int(r.t), int(r.seq), r.kind, r.a, r.b) for r in rows]
         yield from self._run(key, timerValues.getCurrentWatermarkInMs(), fresh)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):

@@ -93,6 +93,51 @@ def test_order_timeouts_live_match_batch(spark):
     assert got == {(r.create_seq, r.result, r.pay_seq) for r in want.collect()}
 
 
+def test_order_status_live_revisions_end_at_batch_status(spark):
+    rnd = random.Random(8)
+    events = []
+    for order in range(60):
+        base = T0 + order * 40
+        kind = rnd.choice(["paid", "late", "timeout", "pay_only", "pay_first", "repeated"])
+        if kind in ("paid", "late", "timeout", "repeated"):
+            events.append((base, order, "create"))
+        if kind == "paid":
+            events.append((base + rnd.randrange(1, 900), order, "pay"))
+        elif kind == "late":
+            events.append((base + rnd.randrange(900, 1400), order, "pay"))
+        elif kind == "pay_only":
+            events.append((base, order, "pay"))
+        elif kind == "pay_first":
+            events += [(base, order, "pay"), (base + 30, order, "create")]
+        elif kind == "repeated":
+            events += [(base + 5, order, "create"), (base + 600, order, "pay"), (base + 700, order, "pay")]
+        if rnd.random() < 0.3:
+            events.append((base + 50, order, "refund"))
+    events.sort()
+    rows, last = [], 0
+    for seq, (t, order, kind) in enumerate(events):
+        last = max(t, last + 1)  # strictly rising times, so no row is ever behind the watermark
+        rows.append((seq, order, kind, "", last))
+    flush = (10_000, 999, "create", "", FAR)
+
+    def start(stream, base):
+        return alerts.order_status_live(stream, f"{base}/out", f"{base}/ck", trigger={"availableNow": True})
+
+    base = run_in_two_halves(spark, rows, ORDER_LOG, "order_log", start, flush)
+    final, emitted = {}, {}
+    for r in spark.read.parquet(f"{base}/out").collect():
+        emitted[r.order_id] = emitted.get(r.order_id, 0) + 1
+        # each revision adds the missing create or pay, so the fullest row is the last one
+        known = (r.create_ts is not None) + (r.pay_ts is not None)
+        if r.order_id not in final or known > final[r.order_id][0]:
+            final[r.order_id] = (known, (r.order_id, r.status, r.create_ts, r.pay_ts))
+    got = {v[1] for k, v in final.items() if k != 999}
+    want = orders.order_status(spark.createDataFrame(rows, ORDER_LOG))
+    assert got == {(r.order_id, r.status, r.create_ts, r.pay_ts) for r in want.collect()}
+    assert {s for _, s, _, _ in got} == {"paid", "paid_late", "timeout", "pay_without_create"}
+    assert max(emitted.values()) == 2  # some timeouts or lone pays were emitted and then revised
+
+
 def test_click_cap_live_match_batch(spark):
     rows, seq = [], 0
     for i in range(260):
