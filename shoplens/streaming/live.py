@@ -77,10 +77,15 @@ def revised_ranking_live(views: DataFrame, key_col: str, out: str, checkpoint: s
     ``views`` is a watermarked stream with ``ts`` and ``key_col``.  Counts
     run in update mode (Spark drops a row only from windows the watermark has
     already passed, and drops a window's state once it can no longer change).
-    Each micro-batch upserts the changed counts (``out/counts``), re-ranks only
-    the windows it touched (``out/ranking``, keyed by window end and rank) and
-    writes the difference to the previous ranking as '-'/'+' rows
-    (``out/changelog``).
+    Each micro-batch upserts the changed counts (``out/counts``, keyed by
+    window end and key), re-ranks only the windows it touched (``out/ranking``,
+    keyed by window end and rank) and writes the difference to the previous
+    ranking as '-'/'+' rows (``out/changelog``).
+
+    Counts only grow, so a window's new top ``n`` lies within its previous
+    top ``n`` and the keys whose counts changed in this batch: an unchanged
+    key outside the old top ``n`` still has ``n`` keys above it.  Re-ranking
+    therefore reads ``n`` rows per touched window, never the count history.
     """
     counts = views.groupBy(F.window("ts", size, slide), key_col).agg(F.count(F.lit(1)).alias("view_count"))
     count_store = KeyedStore(f"{out}/counts", ["window_end", key_col])
@@ -89,16 +94,22 @@ def revised_ranking_live(views: DataFrame, key_col: str, out: str, checkpoint: s
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        changed = batch.select(F.col("window.end").alias("window_end"), key_col, "view_count")
+        changed = batch.select(F.col("window.end").alias("window_end"), key_col, "view_count").persist()
         count_store.upsert(changed, batch_id)
         touched = changed.select("window_end").distinct()
-        current = count_store.read(spark).join(touched, "window_end", "left_semi")
-        ranked = top_n(current, ["window_end"], [F.col("view_count").desc(), F.col(key_col)], n)
-        ranked = ranked.select("window_end", F.col("rank").cast("int"), key_col, "view_count")
-        before = rank_store.read(spark)
-        before = None if before is None else before.join(touched, "window_end", "left_semi").select(*cols)
+        before = rank_store.read(spark, before_batch=batch_id)
+        if before is not None:
+            before = before.join(touched, "window_end", "left_semi").select(*cols)
+            candidates = (changed.unionByName(before.select("window_end", key_col, "view_count"))
+                          .groupBy("window_end", key_col).agg(F.max("view_count").alias("view_count")))
+        else:
+            candidates = changed
+        ranked = top_n(candidates, ["window_end"], [F.col("view_count").desc(), F.col(key_col)], n)
+        ranked = ranked.select("window_end", F.col("rank").cast("int"), key_col, "view_count").persist()
         write_batch(changelog(before, ranked, ["window_end"], cols), f"{out}/changelog", batch_id)
         rank_store.upsert(ranked, batch_id)
+        ranked.unpersist()
+        changed.unpersist()
 
     return _start(counts.writeStream.outputMode("update").foreachBatch(publish), checkpoint, trigger)
 

@@ -45,11 +45,18 @@ class KeyedStore:
     def upsert(self, df: DataFrame, batch_id: int) -> None:
         write_batch(df, self.path, batch_id)
 
-    def read(self, spark: SparkSession, only: DataFrame | None = None) -> DataFrame | None:
-        """Current rows; with ``only``, just the keys present in that frame."""
+    def read(self, spark: SparkSession, only: DataFrame | None = None,
+             before_batch: int | None = None) -> DataFrame | None:
+        """Current rows; with ``only``, just the keys present in that frame.
+
+        With ``before_batch``, the store as it stood before that batch: a
+        replayed batch then sees exactly what its first attempt saw.
+        """
         raw = read_batches(spark, self.path)
         if raw is None:
             return None
+        if before_batch is not None:
+            raw = raw.where(F.col(BATCH_COL) < before_batch)
         if only is not None:
             raw = raw.join(only.select(*self.keys).distinct(), self.keys, "left_semi")
         newest = Window.partitionBy(*self.keys).orderBy(F.col(BATCH_COL).desc())

@@ -247,6 +247,42 @@ def test_hot_pages_live_matches_batch_and_routes_late_lines(spark):
     assert {r.seq for r in spark.read.parquet(f"{base}/out/quarantine").collect()} == {500}
 
 
+def test_hot_items_changelog_nets_to_batch_ranking(spark):
+    from pyspark.sql import functions as F
+
+    from shoplens.plans import items
+    from shoplens.sources.behavior_feed import parse_feed
+    from shoplens.streaming.live import hot_items_changelog_live
+
+    rnd = random.Random(29)
+    rows, t = [], T0
+    for off in range(500):
+        t += rnd.choice([0, 5, 30, 90])
+        kind = rnd.choice(["pv", "pv", "pv", "cart"])
+        value = f"{rnd.randrange(9)},{rnd.choice([1, 2, 3, 4, 5, 6, 7, 8])},3,{kind},{t}"
+        rows.append((off, 0, dt.datetime.fromtimestamp(t, dt.timezone.utc), value))
+    rows.insert(250, (900, 0, dt.datetime.fromtimestamp(T0, dt.timezone.utc), "not,a,message"))
+
+    def start(stream, base):
+        return hot_items_changelog_live(stream, f"{base}/out", f"{base}/ck", trigger={"availableNow": True})
+
+    flush = (1000, 0, dt.datetime.fromtimestamp(FAR, dt.timezone.utc), f"1,99,3,pv,{FAR}")
+    base = run_in_two_halves(spark, rows, BEHAVIOR_FEED, "behavior_feed", start, flush)
+    log = read_batches(spark, f"{base}/out/changelog").collect()
+    assert {r.op for r in log} == {"+", "-"} and len({r.batch_id for r in log}) > 2
+    net = {}
+    for r in log:
+        row = (r.window_end, r.rank, r.item_id, r.view_count)
+        net[row] = net.get(row, 0) + (1 if r.op == "+" else -1)
+    assert set(net.values()) <= {0, 1}
+    got = {row for row, k in net.items() if k == 1}
+    ranking = KeyedStore(f"{base}/out/ranking", ["window_end", "rank"]).read(spark)
+    assert got == {(r.window_end, r.rank, r.item_id, r.view_count) for r in ranking.collect()}
+    feed = spark.createDataFrame(rows + [flush], BEHAVIOR_FEED)
+    actions = parse_feed(feed).where(F.col("valid"))
+    assert got == {(r.window_end, r.rank, r.item_id, r.view_count) for r in items.hot_items(actions).collect()}
+
+
 def test_province_counts_live_chain_matches_batch(spark):
     from shoplens.streaming.alerts import ad_clicks_by_province_live
 
