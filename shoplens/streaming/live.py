@@ -23,6 +23,10 @@ from shoplens.operators.windows import cover_counts
 from shoplens.sources.behavior_feed import parse_feed
 from shoplens.streaming.sinks import KeyedStore, changelog, write_batch
 
+# Stores that a micro-batch reads back are snapshotted every this many
+# batches, so a read never scans more than this many batches of changes.
+SNAPSHOT_EVERY = 20
+
 
 def _start(frame_writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     writer = frame_writer.option("checkpointLocation", checkpoint)
@@ -89,7 +93,7 @@ def revised_ranking_live(views: DataFrame, key_col: str, out: str, checkpoint: s
     """
     counts = views.groupBy(F.window("ts", size, slide), key_col).agg(F.count(F.lit(1)).alias("view_count"))
     count_store = KeyedStore(f"{out}/counts", ["window_end", key_col])
-    rank_store = KeyedStore(f"{out}/ranking", ["window_end", "rank"])
+    rank_store = KeyedStore(f"{out}/ranking", ["window_end", "rank"], snapshot_every=SNAPSHOT_EVERY)
     cols = ["window_end", "rank", key_col, "view_count"]
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -197,7 +201,7 @@ def visitors_bitmap_live(feed: DataFrame, store_path: str, checkpoint: str, dela
     views = feed_page_views(feed, delay).withColumn("_off", offset_hash(F.col("user_id"), bits=bits))
     chunks = (views.groupBy(F.window("ts", "1 hour"), F.bitmap_bucket_number("_off").alias("chunk"))
               .agg(F.bitmap_construct_agg(F.bitmap_bit_position("_off")).alias("bits")))
-    chunk_store = KeyedStore(f"{store_path}/chunks", ["window_end", "chunk"])
+    chunk_store = KeyedStore(f"{store_path}/chunks", ["window_end", "chunk"], snapshot_every=SNAPSHOT_EVERY)
     count_store = KeyedStore(f"{store_path}/counts", ["window_end"])
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -227,7 +231,7 @@ def sliding_counts_live(events: DataFrame, keys: list[str], ts_col: str, size_s:
     panes = (events.withWatermark(ts_col, delay)
              .groupBy(F.window(ts_col, f"{slide_s} seconds").alias("pane"), *keys)
              .agg(F.count(F.lit(1)).alias("n")))
-    pane_store = KeyedStore(f"{store_path}/panes", [*keys, "p"])
+    pane_store = KeyedStore(f"{store_path}/panes", [*keys, "p"], snapshot_every=SNAPSHOT_EVERY)
     window_store = KeyedStore(f"{store_path}/windows", ["window_end", *keys])
 
     def upsert(batch: DataFrame, batch_id: int) -> None:

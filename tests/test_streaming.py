@@ -303,3 +303,27 @@ def test_province_counts_live_chain_matches_batch(spark):
     want = ads.ad_clicks_by_province(spark.createDataFrame(rows, AD_CLICK_LOG), limit=100)
     assert got == {(r.window_end, r.province, r.click_count) for r in want.collect()}
     assert read_batches(spark, f"{base}/out/cap/warnings").count() == 1
+
+
+def test_keyed_store_snapshots_read_like_the_full_history(spark):
+    rnd = random.Random(3)
+    base = tempfile.mkdtemp(prefix="store-")
+    store = KeyedStore(f"{base}/s", ["k"], snapshot_every=3)
+    want, history = {}, []
+    for batch_id in range(11):
+        rows = [(k, batch_id * 100 + k) for k in rnd.sample(range(12), rnd.randrange(0, 5))]
+        frame = spark.createDataFrame(rows, "k int, v int")
+        store.upsert(frame, batch_id)
+        if batch_id == 6:
+            store.upsert(frame, batch_id)  # a replayed snapshot batch writes the same content
+        history.append(dict(want))
+        want.update(dict(rows))
+        assert {(r.k, r.v) for r in store.read(spark).collect()} == set(want.items())
+    for batch_id in (1, 3, 4, 7, 10):
+        seen = store.read(spark, before_batch=batch_id)
+        assert {(r.k, r.v) for r in seen.collect()} == set(history[batch_id].items())
+    # snapshot folders hold the whole content, so ignoring them as snapshots changes nothing
+    plain = KeyedStore(f"{base}/s", ["k"])
+    assert {(r.k, r.v) for r in plain.read(spark).collect()} == set(want.items())
+    snapshot_9 = read_batches(spark, f"{base}/s").where("batch_id = 9")
+    assert {(r.k, r.v) for r in snapshot_9.collect()} == set(history[10].items())
