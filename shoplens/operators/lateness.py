@@ -8,14 +8,16 @@ windows are already closed, follows from that value.
 ``arrival_watermark`` computes it for a whole log in batch, without one global
 sort: rows are cut into ranges of the arrival key, each range takes its own
 running maximum, and a prefix maximum over the (few) range maxima joins them.
-The number of ranges is chosen from the row count, so each range holds about
-``rows_per_range`` rows whatever the table size.
+The number of ranges is chosen from the row count and the cut points from
+quantiles of the arrival key, so each range holds about ``rows_per_range``
+rows whatever the table size and however bursty the arrivals.
 """
 
 from __future__ import annotations
 
 import math
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +32,25 @@ def _arrival_number(col: Column, dtype: str) -> Column:
     return col.cast("long")
 
 
+def arrival_ranges(df: DataFrame, key_col: str, n: int, rows_per_range: int, out_col: str) -> DataFrame:
+    """Add ``out_col``: contiguous ranges of the numeric ``key_col``, each of about ``rows_per_range`` rows.
+
+    Cut points are approximate quantiles of the key, so a burst of arrivals
+    is split over as many ranges as its row count needs instead of landing
+    in one equal-width range.  Rows sharing one key value stay in one range.
+    """
+    ranges = max(1, min(MAX_RANGES, math.ceil(n / rows_per_range)))
+    if ranges == 1:
+        return df.withColumn(out_col, F.lit(0).cast("long"))
+    probs = [i / ranges for i in range(1, ranges)]
+    cuts = sorted(set(df.approxQuantile(key_col, probs, 1.0 / (4 * ranges))))
+    splits = [-math.inf, *cuts, math.inf]
+    staged = df.withColumn("_akey_d", F.col(key_col).cast("double"))
+    bucketed = Bucketizer(splits=splits, inputCol="_akey_d", outputCol="_abucket",
+                          handleInvalid="keep").transform(staged)
+    return bucketed.withColumn(out_col, F.col("_abucket").cast("long")).drop("_akey_d", "_abucket")
+
+
 def arrival_watermark(df: DataFrame, order_cols: list[str], event_col: str,
                       delay: int = 0, counts: Column | None = None,
                       out_col: str = "watermark", rows_per_range: int = 2_000_000) -> DataFrame:
@@ -41,7 +62,6 @@ def arrival_watermark(df: DataFrame, order_cols: list[str], event_col: str,
     optionally limits which rows advance it (e.g. only readable messages).
     The result is NULL for rows before the first counted event.
     """
-    spark = df.sparkSession
     key_type = dict(df.dtypes)[order_cols[0]]
     key = _arrival_number(F.col(order_cols[0]), key_type)
     ev = F.col(event_col)
@@ -49,13 +69,10 @@ def arrival_watermark(df: DataFrame, order_cols: list[str], event_col: str,
         ev = F.when(counts, ev)
     staged = df.withColumn("_akey", key).withColumn("_aev", ev)
 
-    stats = staged.agg(F.min("_akey").alias("lo"), F.max("_akey").alias("hi"), F.count("*").alias("n")).first()
-    if stats is None or stats["n"] == 0:
+    n = staged.count()
+    if n == 0:
         return df.withColumn(out_col, F.lit(None).cast("long"))
-    lo, hi, n = stats["lo"], stats["hi"], stats["n"]
-    ranges = max(1, min(MAX_RANGES, math.ceil(n / rows_per_range)))
-    width = max(1, math.ceil((hi - lo + 1) / ranges))
-    staged = staged.withColumn("_arange", F.floor((F.col("_akey") - F.lit(lo)) / F.lit(width)))
+    staged = arrival_ranges(staged, "_akey", n, rows_per_range, "_arange")
 
     within = Window.partitionBy("_arange").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
     staged = staged.withColumn("_in_max", F.max("_aev").over(within))

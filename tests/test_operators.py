@@ -90,6 +90,23 @@ def test_arrival_watermark_matches_running_max(spark):
             best = ev if best is None else max(best, ev)
 
 
+def test_arrival_watermark_splits_a_burst_of_arrivals(spark):
+    from shoplens.operators.lateness import arrival_ranges
+
+    rnd = random.Random(9)
+    # a sparse stretch of arrivals, then a dense burst holding most rows
+    arrivals = [i * 1000 for i in range(100)] + [100_000 + i for i in range(900)]
+    rows = [(a, i, rnd.randrange(0, 5000)) for i, a in enumerate(arrivals)]
+    df = spark.createDataFrame(rows, "arr bigint, pos bigint, ev bigint")
+    sizes = arrival_ranges(df, "arr", len(rows), 50, "r").groupBy("r").count().collect()
+    assert len(sizes) >= 15 and max(r["count"] for r in sizes) <= 100
+    got = {r.pos: r.watermark for r in arrival_watermark(df, ["arr", "pos"], "ev", rows_per_range=50).collect()}
+    best = None
+    for arr, pos, ev in sorted(rows):
+        assert got[pos] == best, pos
+        best = ev if best is None else max(best, ev)
+
+
 def brute_runs(rows, steps, within, inclusive):
     by_key = defaultdict(list)
     for k, t, seq, state in rows:
