@@ -31,7 +31,7 @@ def band_join(left: DataFrame, right: DataFrame, key: str, left_t: str, right_t:
 
 
 def numbered(df: DataFrame, key: str, order: list[str], t_col: str, out_col: str = "k",
-             bucket: int = 3600) -> DataFrame:
+             bucket: int = 60) -> DataFrame:
     """Number each key's rows 1, 2, ... in ``order`` (whose first column is ``t_col``).
 
     Rows are numbered inside (key, time bucket) and offset by the row counts of
