@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import exact, quality, simhash
+from shoplens.llm import exact, mixing, packing, passages, quality, simhash
 from shoplens.llm.tables import read_corpus
 
+#: The rank file of the tokenizer that documents are packed with, in the tokenizers' folder.
+RANKS = "byte_bpe_50k.tiktoken"
+
+
+def ranks_path(folder: str | None = None) -> str:
+    """The rank file in ``folder``, by default the one that ``TOKENIZER_DIR`` names on every machine."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], RANKS)
+
 
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents."""
@@ -22,3 +32,19 @@ def exact_copies_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repetition measures and the verdict on every document."""
     return quality.quality_report(read_corpus(spark, data_dir, "documents"))
+
+
+def repeated_passages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats elsewhere, with a digest of what is left."""
+    cut = passages.remove_repeats(read_corpus(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def packing_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place of every document's tokens in training sequences."""
+    return packing.pack(read_corpus(spark, data_dir, "documents"), ranks_path())
+
+
+def mixing_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that the mix takes of every document."""
+    return mixing.mix_report(read_corpus(spark, data_dir, "documents"))
