@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.llm import exact, quality, simhash
+from shoplens.llm import exact, mixing, packing, quality, simhash
+from shoplens.llm.jobs import ranks_path
 from shoplens.llm.tables import read_corpus, saved
 
 
@@ -23,10 +24,22 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
     return simhash.drop_near_duplicates(docs)
 
 
+def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Take each source's documents as often as its target weight asks for."""
+    return mixing.mix(docs)
+
+
+def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Place the tokens of all documents in training sequences."""
+    return packing.pack(docs, ranks_path())
+
+
 STAGES = [
     ("quality rules", good_documents),
     ("exact dedup", unique_texts),
     ("near dedup", distinct_documents),
+    ("source mixing", mixed_sources),
+    ("sequence packing", packed_sequences),
 ]
 
 
