@@ -86,7 +86,8 @@ def exact_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "digest"
     )
     suspects = probed.where("maybe")
-    groups = suspects.groupBy("digest").agg(F.count("*").alias("group_size"), F.min(_first("row")).alias("first"))
+    # Stored, so that the join deals out both sides itself and Spark can split a large group.
+    groups = saved(suspects.groupBy("digest").agg(F.count("*").alias("group_size"), F.min(_first("row")).alias("first")), "digest-groups")
     grouped = suspects.join(groups, "digest").select(
         "doc_id", F.col("first.doc_id").alias("keep_id"), "group_size", (F.col("row") == F.col("first.row")).alias("kept"), "digest"
     )

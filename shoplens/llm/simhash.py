@@ -154,24 +154,25 @@ def fingerprint_links(codes: DataFrame, radius: int = MAX_BITS, tree_size: int =
     by the bits that it leaves free.  Bits run out before trees do, so every tree
     is bounded, and at most six turns are needed.
     """
-    masks = {0}
-    todo = codes.select(F.lit(0).cast("long").alias("mask"), "code")
+    sharded = codes.select(F.explode(F.array(*(F.lit(_signed(m)) for m in _narrower(0, radius)))).alias("mask"), "code")
     links = None
-    while masks:
-        inner = {m: _narrower(m, radius) for m in masks}
-        table = pa.table({"mask": [_signed(m) for m in inner for _ in inner[m]], "next": [_signed(n) for m in inner for n in inner[m]]})
-        cut = todo.join(F.broadcast(codes.sparkSession.createDataFrame(table)), "mask")
-        sharded = cut.select(F.col("next").alias("mask"), F.col("next").bitwiseAND(F.col("code")).alias("part"), "code")
+    while True:
         searched = saved(
-            sharded.repartition("mask", "part").sortWithinPartitions("mask", "part")
+            sharded.select("mask", F.col("mask").bitwiseAND(F.col("code")).alias("part"), "code")
+            .repartition("mask", "part").sortWithinPartitions("mask", "part")
             .mapInArrow(lambda batches: _search(batches, radius, tree_size), "a long, b long, mask long"),
             "fingerprint-links",
         )
         found = searched.where("b is not null").select("a", "b")
         links = found if links is None else links.unionByName(found)
-        todo = searched.where("b is null").select("mask", F.col("a").alias("code"))
-        masks = {r.mask % (1 << 64) for r in todo.select("mask").distinct().collect()}  # 4^6 masks at most
-    return links
+        large = searched.where("b is null").select("mask", F.col("a").alias("code"))
+        masks = [r.mask for r in large.select("mask").distinct().collect()]  # 4^6 at most
+        if not masks:
+            return links
+        inner = [(m, _signed(n)) for m in masks for n in _narrower(m % (1 << 64), radius)]
+        table = pa.table({"mask": [m for m, _ in inner], "next": [n for _, n in inner]})
+        narrower = F.broadcast(codes.sparkSession.createDataFrame(table))
+        sharded = large.join(narrower, "mask").select(F.col("next").alias("mask"), "code")
 
 
 def near_duplicates(
