@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import exact, mixing, packing, passages, quality, scoring, simhash
+from shoplens.llm import exact, licences, mixing, packing, passages, quality, scoring, simhash
 from shoplens.llm.tables import read_corpus
 
 #: The rank file of the tokenizer that documents are packed with, in the tokenizers' folder.
@@ -54,3 +54,8 @@ def scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of all documents by a model that a fifth of them, chosen by id, is kept out of."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
     return scoring.score(read_corpus(spark, data_dir, "documents"), held_out)
+
+
+def licences_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices in all documents."""
+    return licences.scan(read_corpus(spark, data_dir, "documents"))

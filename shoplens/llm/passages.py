@@ -163,11 +163,14 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     runs = saved(
         texts.select("key", "text").mapInArrow(lambda b: _parse(b, window), "key long, first long, count long, core long, context long"), "runs"
     )
-    shared = runs.groupBy("core").count().where("count > 1").select("core")
-    shared = saved(runs.join(shared, "core"), "shared-runs")
-    contexts = shared.groupBy("core", "context").agg(F.count("*").alias("n"), F.min("key").alias("shown"))
-    several = contexts.groupBy("core").count().where("count > 1").select("core", F.lit(True).alias("several"))
-    judged = shared.join(contexts.join(several, "core", "left"), ["core", "context"])
+    # Counts are stored before they are joined back: the joins then deal out both
+    # sides themselves, and Spark can split a core that very many texts share.
+    repeated = saved(runs.groupBy("core").count().where("count > 1").select("core"), "shared-cores")
+    shared = saved(runs.join(repeated, "core"), "shared-runs")
+    contexts = saved(shared.groupBy("core", "context").agg(F.count("*").alias("n"), F.min("key").alias("shown")), "contexts")
+    several = contexts.groupBy("core").agg((F.count("*") > 1).alias("several"))
+    contexts = saved(contexts.join(several, "core"), "judged-contexts")
+    judged = shared.join(contexts, ["core", "context"])
     run = F.struct("first", "count")
     # Sets are merged before the shuffle, so many copies of a text send their runs once per task.
     marks = saved(
