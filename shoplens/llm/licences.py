@@ -158,9 +158,12 @@ def scan(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     """
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    first_lines = texts.where("text <> ''").select(F.substring_index("text", "\n", 1).alias("line"))
+    first_lines = texts.where("text <> ''").select("doc_id", F.substring_index("text", "\n", 1).alias("line"))
     plain = first_lines.where(~F.lower("line").rlike("licen[cs]e|copyright|public domain"))
-    sample = plain.orderBy(F.xxhash64("line"), "line").limit(background).collect()
+    # About twice as many as needed pass by hash, so that few are left to put in order.
+    order = F.xxhash64("doc_id", "line")
+    share = min(1.0, 2 * background / max(docs.count(), 1))
+    sample = plain.where(F.pmod(order, F.lit(1 << 30)) <= int(share * (1 << 30))).orderBy(order, "line").limit(background).collect()
     model = docs.sparkSession.sparkContext.broadcast(train([r.line for r in sample]))
 
     def notices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

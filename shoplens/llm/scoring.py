@@ -149,11 +149,17 @@ def _count_pairs(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iterato
 def _lexicon(counts: DataFrame) -> tuple[Lexicon, int, int]:
     """The lexicon, the number of tokens and the number of distinct ones."""
     end = _codes[_END]
-    top = counts.orderBy(F.col("n").desc(), "code").limit(FREQUENT).toPandas()
-    top = top.sort_values("code", key=lambda c: c != end, kind="stable")  # the end of a text is always a head
+    # The least count of a frequent word, from how many words have each magnitude.
+    size = F.floor(F.log2("n") * 64)
+    magnitudes = sorted(counts.where("n > 0").groupBy(size.alias("size")).count().collect(), reverse=True)
+    held = np.cumsum([m["count"] for m in magnitudes]) <= FREQUENT
+    least = magnitudes[int(held.sum()) - 1]["size"] if held.any() else np.iinfo(np.int64).max
+    top = counts.where((F.col("code") == end) | ((F.col("n") > 0) & (size >= F.lit(int(least))))).toPandas()
+    # The end of a text is always a head.
+    top = top.assign(first=top["code"] != end).sort_values(["first", "n", "code"], ascending=[True, False, True])
     codes, n = top["code"].to_numpy(np.int64), top["n"].to_numpy(np.int64)
-    if end not in codes[:1]:
-        codes, n = np.append(end, codes), np.append(counts.where(F.col("code") == end).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0], n)
+    if not len(codes):
+        codes, n = np.array([end]), np.array([0])
     classes = np.where(np.arange(len(codes)) < HEADS, np.arange(len(codes)), HEADS + (codes & (ENDINGS - 1)))
     mass, kinds = np.zeros(ENDINGS), np.zeros(ENDINGS)
     for ending, total, distinct in counts.groupBy(F.col("code").bitwiseAND(F.lit(ENDINGS - 1))).agg(F.sum("n"), F.count("*")).collect():
