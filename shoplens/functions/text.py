@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DECIMAL_INTEGER = r"^[+-]?[0-9]+$"
+# \z, not $: the latter also matches before a final line break.
+_DECIMAL_INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def is_decimal_integer(col: Column) -> Column:

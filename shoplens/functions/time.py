@@ -7,6 +7,7 @@ computed on those integers (no time-zone dependence) and turned into
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,3 +38,8 @@ def hour_end_seconds(epoch_s: Column) -> Column:
 def epoch_day_at_offset(epoch_s: Column, offset_hours: int = 8) -> Column:
     """Calendar date of an epoch-second time seen at a fixed UTC offset."""
     return F.date_from_unix_date(F.floor((epoch_s + offset_hours * 3600) / 86400).cast("int"))
+
+
+def duration_seconds(text: str) -> int:
+    """Seconds in a duration such as '10 seconds', '1 minute' or '2 hours'."""
+    return int(pd.Timedelta(text).total_seconds())

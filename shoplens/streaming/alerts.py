@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoplens.functions.time import epoch_day_at_offset
+from shoplens.functions.time import duration_seconds, epoch_day_at_offset
 from shoplens.streaming import processors as P
 from shoplens.streaming.sinks import read_batches, write_batch
 
@@ -193,6 +193,6 @@ def ad_clicks_by_province_live(clicks: DataFrame, out: str, checkpoint: str, lim
               .select(F.col("window.end").alias("window_end"), "province", "click_count"))
     provinces = _sink(counts, f"{out}/provinces", f"{checkpoint}/provinces", trigger)
     warnings = click_cap_live(clicks, f"{out}/cap", f"{checkpoint}/cap", limit, offset_hours, delay, trigger)
-    delay_s = int(delay.split()[0])
+    delay_s = duration_seconds(delay)
     late = late_rows_live(clicks, "epoch_s", delay_s, f"{out}/late", f"{checkpoint}/late", trigger)
     return [provinces, warnings, late]

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.functions.text import offset_hash
+from shoplens.functions.time import duration_seconds
 from shoplens.operators.ranking import top_n
 from shoplens.operators.windows import cover_counts
 from shoplens.sources.behavior_feed import parse_feed
@@ -149,8 +150,7 @@ def hot_pages_live(log: DataFrame, out: str, checkpoint: str, size: str = "10 mi
     delay = out_of_order_s + lateness_s
     ranking = revised_ranking_live(requests.withWatermark("ts", f"{delay} seconds"), "url", out,
                                    f"{checkpoint}/ranking", size, slide, n, trigger)
-    slide_s = int(slide.split()[0])
-    size_s = int(size.split()[0]) * (60 if "minute" in size else 1)
+    slide_s, size_s = duration_seconds(slide), duration_seconds(size)
     timed = parsed.where(F.col("valid")).withColumn("t", F.unix_seconds("ts")).withColumn(
         "_last_end", F.floor(F.col("t") / slide_s) * slide_s + size_s)
     late_requests = timed.where((F.col("method") == "GET") & ~ends_with_any(F.col("url"), STATIC_SUFFIXES))
@@ -226,17 +226,24 @@ def sliding_counts_live(events: DataFrame, keys: list[str], ts_col: str, size_s:
     the changed panes and recounts only the windows those panes belong to,
     with the same sweep as the batch jobs.  Replaying a micro-batch rewrites
     the same rows.
+
+    Panes are kept for a window's size beyond ``delay``, so an event too late for
+    some of its windows still counts in those that are open.  A window is closed
+    once an earlier micro-batch had an event ``delay`` or more after its end.
     """
     per_window = size_s // slide_s
-    panes = (events.withWatermark(ts_col, delay)
+    panes = (events.withWatermark(ts_col, f"{delay} {size_s} seconds")
              .groupBy(F.window(ts_col, f"{slide_s} seconds").alias("pane"), *keys)
-             .agg(F.count(F.lit(1)).alias("n")))
+             .agg(F.count(F.lit(1)).alias("n"), F.max(ts_col).alias("latest")))
     pane_store = KeyedStore(f"{store_path}/panes", [*keys, "p"], snapshot_every=SNAPSHOT_EVERY)
     window_store = KeyedStore(f"{store_path}/windows", ["window_end", *keys])
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        changed = batch.select(*keys, (F.unix_seconds("pane.start") / slide_s).cast("long").alias("p"), "n")
+        changed = batch.select(*keys, (F.unix_seconds("pane.start") / slide_s).cast("long").alias("p"), "n", "latest")
+        earlier = pane_store.read(spark, before_batch=batch_id)
+        closed = None if earlier is None else earlier.agg(
+            F.unix_micros(F.max("latest") - F.expr(f"INTERVAL '{delay}'"))).first()[0]
         pane_store.upsert(changed, batch_id)
         lo, hi = changed.agg(F.min("p"), F.max("p")).first()
         if lo is None:
@@ -246,6 +253,8 @@ def sliding_counts_live(events: DataFrame, keys: list[str], ts_col: str, size_s:
         counts = cover_counts(ranges, keys, "_f", "_l", max(per_window, 256), weight=F.col("n"),
                               out_point="_e", out_count="event_count")
         counts = counts.where(F.col("_e").between(lo + 1, hi + per_window))
+        if closed is not None:
+            counts = counts.where(F.col("_e") * slide_s * 1_000_000 > closed)
         window_store.upsert(counts.select(F.timestamp_seconds(F.col("_e") * slide_s).alias("window_end"), *keys,
                                           "event_count"), batch_id)
 

@@ -292,11 +292,12 @@ class OrderStatus(Pattern):
         return []
 
     def deadline(self, memo):
-        if memo["c"] is not None and memo["p"] is None:
+        if memo["sent"] is None and memo["c"] is not None:
             return memo["c"] + self.timeout
-        if memo["p"] is not None and memo["c"] is None:
+        if memo["sent"] is None and memo["p"] is not None:
             return memo["p"] + self.grace
-        return None
+        # settled for now: wake up once more when the state may go
+        return None if memo["last_t"] is None else memo["last_t"] + self.timeout + self.grace
 
     def done(self, memo, watermark):
         # keep the order for a grace period after its last event so late revisions still find it

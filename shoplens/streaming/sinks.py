@@ -33,6 +33,13 @@ def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame | Non
         return None
 
 
+def _having_keys(df: DataFrame, others: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Rows of ``df`` with (``left_semi``) or without (``left_anti``) their keys in ``others``; null equals null."""
+    others = others.select(*(F.col(k).alias(f"_key{i}") for i, k in enumerate(keys))).distinct()
+    same = [F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(keys)]
+    return df.join(others, same, how)
+
+
 class KeyedStore:
     """Latest row per key, kept as append-only batches and read latest-wins.
 
@@ -57,7 +64,7 @@ class KeyedStore:
         if k and batch_id > 0 and batch_id % k == 0:
             prior = self.read(df.sparkSession, before_batch=batch_id)
             if prior is not None:
-                df = prior.join(df.select(*self.keys), self.keys, "left_anti").unionByName(df)
+                df = _having_keys(prior, df, self.keys, "left_anti").unionByName(df)
         write_batch(df, self.path, batch_id)
 
     def _start_batch(self, raw: DataFrame, before_batch: int | None) -> int:
@@ -87,7 +94,7 @@ class KeyedStore:
         if before_batch is not None:
             raw = raw.where(F.col(BATCH_COL) < before_batch)
         if only is not None:
-            raw = raw.join(only.select(*self.keys).distinct(), self.keys, "left_semi")
+            raw = _having_keys(raw, only, self.keys, "left_semi")
         newest = Window.partitionBy(*self.keys).orderBy(F.col(BATCH_COL).desc())
         return (raw.withColumn("_rn", F.row_number().over(newest))
                 .where("_rn = 1").drop("_rn", BATCH_COL))

@@ -153,3 +153,33 @@ def test_reconciliation_offsets_and_duplicates(spark):
     unmatched = sorted((r.outcome, r.receipt_seq or r.pay_seq) for r in rec if r.outcome != "matched")
     assert ("unmatched_receipt", 152) in unmatched and ("unmatched_pay", 0) in unmatched
     assert len(rec) == len(order_rows) + len(receipt_rows) - len(matched)
+
+
+def test_numbers_with_a_line_break_are_rejected(spark):
+    from shoplens.functions.text import strict_long
+
+    texts = ["12", "-3", "12\n", "12\r", "12\r\n", " 12", "", "1.0", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in df.select(strict_long(df.t)).collect()] == [12, -3] + [None] * 7
+
+
+def test_order_state_has_a_last_deadline_at_which_it_is_done():
+    from shoplens.streaming.processors import OrderStatus
+
+    order = OrderStatus(timeout=900, grace=3600)
+    for events in ([("create", 0), ("pay", 10)], [("create", 0)], [("pay", 5)], [("create", 0), ("pay", 1000)]):
+        memo, seen = order.start(), []
+        for seq, (kind, t) in enumerate(events):
+            order.expire(memo, t)
+            order.step(memo, {"kind": kind, "t": t, "seq": seq})
+        while not seen or not order.done(memo, seen[-1]):
+            due = order.deadline(memo)
+            assert due is not None and (not seen or due > seen[-1])
+            seen.append(due)
+            order.expire(memo, due)
+
+
+def test_durations():
+    from shoplens.functions.time import duration_seconds
+
+    assert [duration_seconds(d) for d in ("10 seconds", "1 minute", "5 minutes", "2 hours")] == [10, 60, 300, 7200]

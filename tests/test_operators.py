@@ -81,7 +81,7 @@ def test_arrival_watermark_matches_running_max(spark):
         valid = rnd.random() > 0.1
         rows.append((arrival, i, rnd.randrange(0, 1000) if rnd.random() > 0.05 else None, valid))
     df = spark.createDataFrame(rows, "arr bigint, pos bigint, ev bigint, ok boolean")
-    got = arrival_watermark(df, ["arr", "pos"], "ev", delay=2, counts=F.col("ok"), rows_per_range=37)
+    got = arrival_watermark(df, ["arr", "pos"], "ev", delay=2, counts=F.col("ok"), width=37)
     got = {r.pos: r.watermark for r in got.collect()}
     best = None
     for arr, pos, ev, ok in sorted(rows, key=lambda r: (r[0], r[1])):
@@ -98,9 +98,9 @@ def test_arrival_watermark_splits_a_burst_of_arrivals(spark):
     arrivals = [i * 1000 for i in range(100)] + [100_000 + i for i in range(900)]
     rows = [(a, i, rnd.randrange(0, 5000)) for i, a in enumerate(arrivals)]
     df = spark.createDataFrame(rows, "arr bigint, pos bigint, ev bigint")
-    sizes = arrival_ranges(df, "arr", len(rows), 50, "r").groupBy("r").count().collect()
+    sizes = arrival_ranges(df, "arr", 50, "r").groupBy("r").count().collect()
     assert len(sizes) >= 15 and max(r["count"] for r in sizes) <= 100
-    got = {r.pos: r.watermark for r in arrival_watermark(df, ["arr", "pos"], "ev", rows_per_range=50).collect()}
+    got = {r.pos: r.watermark for r in arrival_watermark(df, ["arr", "pos"], "ev", width=50).collect()}
     best = None
     for arr, pos, ev in sorted(rows):
         assert got[pos] == best, pos

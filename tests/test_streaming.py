@@ -12,6 +12,7 @@ import random
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoplens.plans import ads, logins, orders, traffic
 from shoplens.sources.schemas import AD_CLICK_LOG, BEHAVIOR_FEED, LOGIN_LOG, ORDER_LOG
@@ -305,6 +306,40 @@ def test_province_counts_live_chain_matches_batch(spark):
     assert read_batches(spark, f"{base}/out/cap/warnings").count() == 1
 
 
+def test_late_marketing_events_count_in_windows_still_open(spark):
+    from shoplens.sources.schemas import MARKETING_EVENTS
+    from shoplens.streaming.live import marketing_live
+
+    batches = [[0, 20, 40], [45, 22, 90], [95, 41, 27]]
+    base = tempfile.mkdtemp(prefix="stream-")
+    want, newest = {}, None
+    for seconds in batches:
+        for s in seconds:
+            for end in range(s // 5 * 5 + 5, s // 5 * 5 + 65, 5):
+                if newest is None or end > newest:
+                    want[end] = want.get(end, 0) + 1
+        newest = max(seconds) if newest is None else max(newest, *seconds)
+    rows = [(1, "Click", "wechat", (T0 + s) * 1000) for seconds in batches for s in seconds]
+    write_files(spark, rows, MARKETING_EVENTS, f"{base}/src", 3)
+    stream = log_stream(spark, f"{base}/src/*", "marketing_events", max_files_per_trigger=1)
+    marketing_live(stream, f"{base}/store", f"{base}/ck", size_s=60, slide_s=5,
+                   trigger={"availableNow": True}).awaitTermination()
+    got = KeyedStore(f"{base}/store/windows", ["window_end", "channel", "behavior"]).read(spark)
+    got = got.select(F.unix_seconds("window_end").alias("end"), "event_count").collect()
+    assert {r.end - T0: r.event_count for r in got} == want
+
+
+def test_keyed_store_snapshot_replaces_rows_with_null_keys(spark):
+    base = tempfile.mkdtemp(prefix="store-")
+    store = KeyedStore(f"{base}/s", ["k", "c"], snapshot_every=2)
+    for batch_id in range(5):
+        store.upsert(spark.createDataFrame([(1, None, batch_id)], "k int, c string, v int"), batch_id)
+    raw = read_batches(spark, f"{base}/s").where("batch_id = 4").collect()
+    assert [(r.k, r.c, r.v) for r in raw] == [(1, None, 4)]
+    only = spark.createDataFrame([(1, None)], "k int, c string")
+    assert [r.v for r in store.read(spark, only=only).collect()] == [4]
+
+
 def test_keyed_store_snapshots_read_like_the_full_history(spark):
     rnd = random.Random(3)
     base = tempfile.mkdtemp(prefix="store-")
