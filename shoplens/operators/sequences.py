@@ -130,8 +130,8 @@ def anchored_bursts(df: DataFrame, keys: list[str], t_col: str, seq_col: str,
     folded once per possible entry state, in parallel.  A per-key fold over
     the small chunk summaries then picks each chunk's real entry state and
     completes the bursts that cross a chunk edge; alerts inside a chunk are
-    taken from the chosen variant.  No task holds more than one chunk of one
-    key, however busy the key.
+    taken from the chosen variant.  That fold holds one summary per chunk of a
+    key, so it grows with the length of the key's history.
     """
     w = within
     size = max(block, w + 1)
