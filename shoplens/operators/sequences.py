@@ -127,11 +127,11 @@ def anchored_bursts(df: DataFrame, keys: list[str], t_col: str, seq_col: str,
     split into time chunks of ``block`` seconds anyway.  A chunk can be entered
     in only ``within + 1`` states (no burst open, or a burst open whose
     deadline falls in the chunk's first ``within`` seconds), so every chunk is
-    folded once per possible entry state, in parallel.  A per-key fold over
-    the small chunk summaries then picks each chunk's real entry state and
-    completes the bursts that cross a chunk edge; alerts inside a chunk are
-    taken from the chosen variant.  That fold holds one summary per chunk of a
-    key, so it grows with the length of the key's history.
+    folded once per possible entry state, in parallel.  A fold over the small
+    chunk summaries then picks each chunk's real entry state and completes the
+    bursts that cross a chunk edge; alerts inside a chunk are taken from the
+    chosen variant.  That fold starts anew wherever no burst can cross from the
+    chunk before, so it holds only the chunks of one unbroken stretch of hits.
     """
     w = within
     size = max(block, w + 1)
@@ -204,14 +204,19 @@ def anchored_bursts(df: DataFrame, keys: list[str], t_col: str, seq_col: str,
         F.array(*[F.aggregate("_ev", initial(j), step, finish) for j in range(w + 1)]).alias("_v"),
     )
 
-    # Per key, walk the chunk summaries in order to find each chunk's entry state.
+    # Walk the chunk summaries in order to find each chunk's entry state.  A
+    # stretch ends where no variant of a chunk leaves a burst open for the next.
+    in_order = Window.partitionBy(*keys).orderBy("_c")
     summary = variants.select(
-        *keys, "_c",
+        *keys, "_c", F.exists("_v", lambda v: v["carry"].isNotNull()).alias("_leaves"),
         F.transform("_v", lambda v: F.struct(v["carry"].alias("carry"), v["cn"].alias("cn"),
                                              v["clt"].alias("clt"), v["cls"].alias("cls"),
                                              v["cend"].alias("cend"))).alias("_sv"),
     )
-    per_key = summary.groupBy(*keys).agg(
+    reached = (F.lag("_c").over(in_order) == F.col("_c") - 1) & F.lag("_leaves").over(in_order)
+    summary = summary.withColumn("_new", F.when(reached, 0).otherwise(1))
+    summary = summary.withColumn("_stretch", F.sum("_new").over(in_order))
+    per_stretch = summary.groupBy(*keys, "_stretch").agg(
         F.array_sort(F.collect_list(F.struct(F.col("_c").alias("c"), F.col("_sv").alias("sv")))).alias("_chunks"))
     carry_type = "struct<ft:bigint,fs:bigint,lt:bigint,ls:bigint,n:int,dl:bigint>"
     walk0 = F.struct(
@@ -241,7 +246,7 @@ def anchored_bursts(df: DataFrame, keys: list[str], t_col: str, seq_col: str,
                         F.array_append(acc["entries"], F.struct(chunk["c"].alias("c"), j.alias("j"))).alias("entries"),
                         spans.alias("spans"))
 
-    walked = per_key.select(*keys, F.aggregate("_chunks", walk0, walk,
+    walked = per_stretch.select(*keys, F.aggregate("_chunks", walk0, walk,
                                                lambda acc: F.struct(acc["entries"].alias("entries"),
                                                                     emit(acc["spans"], acc["carry"]).alias("spans")))
                             .alias("_w"))

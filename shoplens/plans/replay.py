@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.time import hour_end_seconds
-from shoplens.operators.lateness import arrival_watermark, keep_on_time
-from shoplens.plans import ads, logins, orders, pages, traffic
+from shoplens.operators.lateness import arrival_watermark, keep_on_time, late_rows
+from shoplens.plans import ads, logins, marketing, orders, pages, payments, traffic
 from shoplens.plans.items import FIVE_MINUTES, HOUR
 from shoplens.operators.ranking import top_n
 from shoplens.operators.windows import hopping_counts
@@ -26,6 +26,8 @@ from shoplens.sources.tables import read_table
 
 FEED_ORDER = ["broker_ts", "msg_partition", "msg_offset"]
 LOGIN_DISORDER = 3
+PAYMENT_DISORDER = 600
+ORDER_GRACE = 3600
 
 
 def feed_actions(feed: DataFrame, delay: int = 0) -> DataFrame:
@@ -110,6 +112,45 @@ def order_pay_timeout_stream(log: DataFrame) -> DataFrame:
     return orders.order_pay_timeout(on_time(log, 0))
 
 
+def marketing_by_channel_final(feed: DataFrame, size_ms: int = marketing.HOUR_MS,
+                               slide_ms: int = marketing.FIVE_SECONDS_MS) -> DataFrame:
+    """Promotion events per channel, behavior and window; a late one misses only the windows already closed."""
+    marked = arrival_watermark(feed, ["seq"], "epoch_ms")
+    first_open = F.when(F.col("watermark").isNotNull(), F.floor(F.col("watermark") / slide_ms) + 1)
+    counts = hopping_counts(marketing.promotion_events(marked), ["channel", "behavior"], "epoch_ms", size_ms, slide_ms,
+                            first_end_pane=first_open, out_count="event_count")
+    return counts.select(F.timestamp_millis("end").alias("window_end"), "channel", "behavior", "event_count")
+
+
+def order_status_final(log: DataFrame, timeout: int = orders.PAY_WITHIN, grace: int = ORDER_GRACE) -> DataFrame:
+    """The last status of every order, where an order is settled for good ``grace`` seconds after its deadline.
+
+    An event later than that changes nothing and isn't shown: a pay after the
+    timeout's grace, or a create that comes too long after its pay.
+    """
+    firsts = orders.order_status(on_time(log, grace), timeout)
+    wait = F.unix_seconds("pay_ts") - F.unix_seconds("create_ts")
+    status = (F.when(wait < -grace, "pay_without_create").when(wait >= timeout + grace, "timeout")
+              .otherwise(F.col("status")))
+    return firsts.withColumn("status", status).select(
+        "order_id", "status",
+        F.when(F.col("status") != "pay_without_create", F.col("create_ts")).alias("create_ts"),
+        F.when(F.col("status") != "timeout", F.col("pay_ts")).alias("pay_ts"))
+
+
+def tx_pay_reconcile_final(order_log: DataFrame, receipt_log: DataFrame, delay: int = PAYMENT_DISORDER) -> DataFrame:
+    """Where every payment and receipt stands in the end; late ones stay unmatched."""
+    order_rows, receipt_rows = (arrival_watermark(log.where(F.col("epoch_s").isNotNull()), ["seq"], "epoch_s", delay=delay)
+                                for log in (order_log, receipt_log))
+    paired = payments.tx_pay_reconcile(keep_on_time(order_rows, "epoch_s"), keep_on_time(receipt_rows, "epoch_s"))
+    late_pays = payments.pays_of(late_rows(order_rows, "epoch_s"))
+    late_pays = late_pays.withColumn("pay_ts", F.timestamp_seconds("pay_t")).drop("pay_t")
+    late_receipts = payments.receipts_of(late_rows(receipt_rows, "epoch_s"))
+    late_receipts = late_receipts.withColumn("receipt_ts", F.timestamp_seconds("receipt_t")).drop("receipt_t")
+    return (paired.unionByName(late_pays.withColumn("outcome", F.lit("unmatched_pay")), allowMissingColumns=True)
+            .unionByName(late_receipts.withColumn("outcome", F.lit("unmatched_receipt")), allowMissingColumns=True))
+
+
 def hot_items_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 5 items per sliding hour from the broker feed, as the live job ends up."""
     return hot_items_stream(read_table(spark, data_dir, "behavior_feed"))
@@ -165,6 +206,21 @@ def order_pay_timeout_stream_job(spark: SparkSession, data_dir: str) -> DataFram
     return order_pay_timeout_stream(read_table(spark, data_dir, "order_log"))
 
 
+def marketing_by_channel_final_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Marketing counts per channel, behavior and sliding hour once every window has closed."""
+    return marketing_by_channel_final(read_table(spark, data_dir, "marketing_feed"))
+
+
+def order_status_final_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last status of every order once the order stream has ended."""
+    return order_status_final(read_table(spark, data_dir, "order_log"))
+
+
+def tx_pay_reconcile_final_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every payment and receipt stands once both streams have ended."""
+    return tx_pay_reconcile_final(read_table(spark, data_dir, "order_log"), read_table(spark, data_dir, "receipt_log"))
+
+
 # DuckDB reference answers: a running max in arrival order gives each row's watermark.
 _FEED_DUCKDB = r"""
 WITH f AS (SELECT *, string_split(value, ',') AS p FROM behavior_feed),
@@ -241,3 +297,43 @@ LOGIN_FAIL_CONSECUTIVE_STREAM_DUCKDB = on_time_variant(logins.LOGIN_FAIL_CONSECU
                                                        LOGIN_DISORDER)
 LOGIN_FAIL_BURSTS_STREAM_DUCKDB = on_time_variant(logins.LOGIN_FAIL_BURSTS_DUCKDB, "login_log", LOGIN_DISORDER)
 ORDER_PAY_TIMEOUT_STREAM_DUCKDB = on_time_variant(orders.ORDER_PAY_TIMEOUT_DUCKDB, "order_log", 0)
+
+MARKETING_BY_CHANNEL_FINAL_DUCKDB = """
+WITH m AS (SELECT *, max(epoch_ms) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS wm
+           FROM marketing_feed),
+e AS (SELECT channel, behavior, (CAST(floor(epoch_ms / 5000) AS BIGINT) + k) * 5000 AS e, wm FROM m, range(1, 721) r(k)
+      WHERE behavior IS DISTINCT FROM 'UNINSTALL')
+SELECT make_timestamp(e * 1000) AS window_end, channel, behavior, count(*) AS event_count
+FROM e WHERE wm IS NULL OR e > wm GROUP BY e, channel, behavior
+"""
+
+ORDER_STATUS_FINAL_DUCKDB = _on_time_duckdb("order_log", ORDER_GRACE) + """,
+f AS (SELECT order_id, min(epoch_s) FILTER (WHERE event_type = 'create') AS c,
+             min(epoch_s) FILTER (WHERE event_type = 'pay') AS p
+      FROM base WHERE event_type IN ('create', 'pay') GROUP BY 1),
+s AS (SELECT *, CASE WHEN p IS NULL OR p - c >= 4500 THEN 'timeout'
+                     WHEN c IS NULL OR p - c < -3600 THEN 'pay_without_create'
+                     WHEN p - c < 900 THEN 'paid' ELSE 'paid_late' END AS status FROM f)
+SELECT order_id, status, CASE WHEN status <> 'pay_without_create' THEN make_timestamp(c * 1000000) END AS create_ts,
+       CASE WHEN status <> 'timeout' THEN make_timestamp(p * 1000000) END AS pay_ts
+FROM s
+"""
+
+TX_PAY_RECONCILE_FINAL_DUCKDB = """
+WITH o AS (SELECT *, epoch_s < max(epoch_s) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 600 AS late
+           FROM order_log WHERE epoch_s IS NOT NULL),
+q AS (SELECT *, epoch_s < max(epoch_s) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 600 AS late
+      FROM receipt_log),
+p AS (SELECT *, coalesce(late, false) AS l, row_number() OVER (PARTITION BY tx_id, coalesce(late, false) ORDER BY epoch_s, seq) AS k
+      FROM o WHERE tx_id <> ''),
+r AS (SELECT *, coalesce(late, false) AS l, row_number() OVER (PARTITION BY tx_id, coalesce(late, false) ORDER BY epoch_s, seq) AS k FROM q),
+m AS (SELECT p.seq AS ps, r.seq AS rs FROM p JOIN r ON p.tx_id = r.tx_id AND p.k = r.k AND NOT p.l AND NOT r.l
+      AND r.epoch_s - p.epoch_s BETWEEN -5 AND 3)
+SELECT p.tx_id, p.order_id, p.seq AS pay_seq, make_timestamp(p.epoch_s * 1000000) AS pay_ts, r.seq AS receipt_seq,
+       make_timestamp(r.epoch_s * 1000000) AS receipt_ts, r.pay_channel,
+       CASE WHEN r.seq IS NULL THEN 'unmatched_pay' ELSE 'matched' END AS outcome
+FROM p LEFT JOIN m ON m.ps = p.seq LEFT JOIN r ON r.seq = m.rs
+UNION ALL
+SELECT tx_id, NULL, NULL, NULL, seq, make_timestamp(epoch_s * 1000000), pay_channel, 'unmatched_receipt'
+FROM r WHERE seq NOT IN (SELECT rs FROM m)
+"""

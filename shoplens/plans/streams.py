@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.plans.payments import OUTCOMES
 from shoplens.session import work_dir
 from shoplens.sources.tables import table_path
 from shoplens.streaming import alerts, live
@@ -40,13 +41,14 @@ def hot_items_changelog_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hot_items_from_file_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top-5 items per closed sliding hour, streaming the action log's files."""
+    """Top-5 items per sliding hour, streaming the action log's files; the last hours' windows are still open."""
     base = work_dir(spark, "hot-items-files")
     actions = _stream(spark, data_dir, "user_behavior")
     views = (actions.where((F.col("behavior") == "pv") & F.col("epoch_s").isNotNull())
              .withColumn("ts", F.timestamp_seconds("epoch_s")).withWatermark("ts", "0 seconds"))
-    _wait(live.ranking_live(views, f"{base}/out", f"{base}/ck", trigger=AVAILABLE_NOW))
-    return read_batches(spark, f"{base}/out/ranking").drop("batch_id")
+    _wait(live.revised_ranking_live(views, "item_id", f"{base}/out", f"{base}/ck", "1 hour", "5 minutes", 5,
+                                    trigger=AVAILABLE_NOW))
+    return KeyedStore(f"{base}/out/ranking", ["window_end", "rank"]).read(spark)
 
 
 def marketing_by_channel_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,21 +86,9 @@ def tx_pay_match_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tx_pay_reconcile_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Matched pairs and expired unmatched pays and receipts, from a stream-stream outer join."""
+    """One-to-one matches, and unmatched pays and receipts whose wait has ended, from the two logs as streams."""
     base = work_dir(spark, "tx-reconcile")
-    _wait(live.tx_pay_reconcile_live(_stream(spark, data_dir, "order_log"), _stream(spark, data_dir, "receipt_log"),
-                                     f"{base}/out", f"{base}/ck", trigger=AVAILABLE_NOW))
-    return spark.read.parquet(f"{base}/out")
-
-
-def visitors_store(spark: SparkSession, store_path: str) -> DataFrame | None:
-    """Current content of a visitor-count store written by the live jobs."""
-    return KeyedStore(store_path, ["window_end"]).read(spark)
-
-
-def hot_pages_live_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest ranking per window that the live hot-pages job keeps after streaming the access log."""
-    base = work_dir(spark, "hot-pages-live")
-    _wait(*live.hot_pages_live(_stream(spark, data_dir, "access_log"), f"{base}/out", f"{base}/ck",
-                               trigger=AVAILABLE_NOW))
-    return KeyedStore(f"{base}/out/ranking", ["window_end", "rank"]).read(spark)
+    _wait(alerts.tx_pay_reconcile_live(_stream(spark, data_dir, "order_log"), _stream(spark, data_dir, "receipt_log"),
+                                       f"{base}/out", f"{base}/ck", trigger=AVAILABLE_NOW))
+    outputs = [read_batches(spark, f"{base}/out/{outcome}").drop("batch_id") for outcome in OUTCOMES]
+    return outputs[0].unionByName(outputs[1]).unionByName(outputs[2])

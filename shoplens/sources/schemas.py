@@ -33,6 +33,11 @@ MARKETING_EVENTS = T.StructType([
     T.StructField("epoch_ms", T.LongType()),
 ])
 
+MARKETING_FEED = T.StructType([
+    T.StructField("seq", T.LongType()),
+    *MARKETING_EVENTS.fields,
+])
+
 AD_CLICK_LOG = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("user_id", T.LongType()),
@@ -70,6 +75,7 @@ TABLES = {
     "behavior_feed": BEHAVIOR_FEED,
     "access_log": ACCESS_LOG,
     "marketing_events": MARKETING_EVENTS,
+    "marketing_feed": MARKETING_FEED,
     "ad_click_log": AD_CLICK_LOG,
     "login_log": LOGIN_LOG,
     "order_log": ORDER_LOG,
@@ -83,4 +89,5 @@ TEXT_LAYOUTS = {
     "login_log": ["user_id", "ip", "state", "epoch_s"],
     "order_log": ["order_id", "event_type", "tx_id", "epoch_s"],
     "receipt_log": ["tx_id", "pay_channel", "epoch_s"],
+    "marketing_events": ["user_id", "behavior", "channel", "epoch_ms"],
 }

@@ -30,20 +30,25 @@ def _use_rocksdb(df: DataFrame) -> None:
     df.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
 
 
-def run_pattern(events: DataFrame, keys: list[str], pattern: P.Pattern, delay: str,
+def run_pattern(events: DataFrame, keys: list[str], pattern: P.Pattern, delay: str | None,
                 chained: bool = False) -> DataFrame:
     """Streaming rows of ``pattern`` output per key, events taken in (t, seq) order.
 
+    With ``delay`` None, the events have a watermark already (see ``_timed``).
     With ``chained``, the output's ``event_ts`` carries the watermark on, so a
     windowed aggregation can follow in the same query.
     """
     _use_rocksdb(events)
-    staged = events.withColumn("_ts", F.timestamp_seconds("t")).withWatermark("_ts", delay)
+    staged = events if delay is None else _timed(events, delay)
     return (staged.groupBy(*keys)
             .transformWithState(P.OrderedPatternProcessor(pattern), P.OUTPUT_SCHEMA, "append", "EventTime",
                                 eventTimeColumnName="event_ts" if chained else ""))
 
 
+def _timed(events: DataFrame, delay: str) -> DataFrame:
+    return events.withColumn("_ts", F.timestamp_seconds("t")).withWatermark("_ts", delay)
+
+
 def _events(df: DataFrame, kind: Column, a: Column | None = None, b: Column | None = None) -> DataFrame:
     return df.withColumn("t", F.col("epoch_s")).withColumn("kind", kind) \
         .withColumn("a", (a if a is not None else F.lit(None)).cast("string")) \
@@ -95,8 +100,10 @@ def order_pay_timeout_live(orders: DataFrame, out: str, checkpoint: str, within:
                       F.col("last_seq").alias("pay_seq"))
 
     def route(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         write_batch(batch.where("result = 'paid'"), f"{out}/paid", batch_id)
         write_batch(batch.where("result = 'timeout'"), f"{out}/timeout", batch_id)
+        batch.unpersist()
 
     writer = rows.writeStream.foreachBatch(route).option("checkpointLocation", checkpoint).outputMode("append")
     return (writer.trigger(**trigger) if trigger else writer).start()
@@ -114,6 +121,36 @@ def order_status_live(orders: DataFrame, out: str, checkpoint: str, timeout: int
     return _sink(rows, out, checkpoint, trigger)
 
 
+def tx_pay_reconcile_live(orders: DataFrame, receipts: DataFrame, out: str, checkpoint: str, lower: int = -5,
+                          upper: int = 3, delay: str = "10 seconds", remember: str = "1 day",
+                          trigger: dict | None = None) -> StreamingQuery:
+    """One-to-one reconciliation: matches, unmatched pays and unmatched receipts to a folder of ``out`` each.
+
+    The k-th pay of a transaction meets its k-th receipt.  An unmatched row is
+    reported when its wait has ended, by the slower log's watermark.
+    """
+    pays = orders.where(F.col("tx_id").isNotNull() & (F.col("tx_id") != "") & F.col("epoch_s").isNotNull())
+    sides = [_events(pays, F.lit("pay"), a=F.col("order_id")),
+             _events(receipts.where(F.col("epoch_s").isNotNull()), F.lit("receipt"), a=F.col("pay_channel"))]
+    both = [_timed(s.select("tx_id", "t", "seq", "kind", "a", "b"), delay) for s in sides]
+    pattern = P.OneToOne(lower, upper, duration_seconds(remember))
+    found = run_pattern(both[0].unionByName(both[1]), ["tx_id"], pattern, None)
+    notes = F.from_json("note", "array<string>")
+    rows = found.select(F.col("key").alias("tx_id"), F.get(notes, 0).cast("long").alias("order_id"),
+                        F.col("first_seq").alias("pay_seq"), F.timestamp_seconds("first_t").alias("pay_ts"),
+                        F.col("last_seq").alias("receipt_seq"), F.timestamp_seconds("last_t").alias("receipt_ts"),
+                        F.get(notes, 1).alias("pay_channel"), F.col("label").alias("outcome"))
+
+    def route(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # three outputs, one run of the stateful step
+        for outcome in ("matched", "unmatched_pay", "unmatched_receipt"):
+            write_batch(batch.where(F.col("outcome") == outcome), f"{out}/{outcome}", batch_id)
+        batch.unpersist()
+
+    writer = rows.writeStream.foreachBatch(route).option("checkpointLocation", checkpoint).outputMode("append")
+    return (writer.trigger(**trigger) if trigger else writer).start()
+
+
 def click_cap_live(clicks: DataFrame, out: str, checkpoint: str, limit: int = 100, offset_hours: int = 8,
                    delay: str = "0 seconds", trigger: dict | None = None) -> StreamingQuery:
     """Accepted clicks to ``out/accepted`` and blacklist warnings to ``out/warnings`` as they occur.
@@ -132,11 +169,13 @@ def click_cap_live(clicks: DataFrame, out: str, checkpoint: str, limit: int = 10
                       F.timestamp_seconds("first_t").alias("ts"), F.col("note"))
 
     def route(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         write_batch(batch.where("label = 'accepted'").select("seq", "user_id", "ad_id", F.col("note").alias("province"),
                                                              "ts", "day"), f"{out}/accepted", batch_id)
         write_batch(batch.where("label = 'warning'").select("user_id", "ad_id", "day", F.col("seq").alias("warning_seq"),
                                                             F.col("ts").alias("warning_ts"),
                                                             F.col("note").alias("message")), f"{out}/warnings", batch_id)
+        batch.unpersist()
 
     writer = rows.writeStream.foreachBatch(route).option("checkpointLocation", checkpoint).outputMode("append")
     return (writer.trigger(**trigger) if trigger else writer).start()

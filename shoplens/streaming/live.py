@@ -291,31 +291,3 @@ def tx_pay_match_live(orders: DataFrame, receipts: DataFrame, out: str, checkpoi
     joined = pays.join(recs, cond, "inner").select(
         F.col("p_tx").alias("tx_id"), "order_id", "pay_seq", "pay_ts", "receipt_seq", "receipt_ts", "pay_channel")
     return _start(joined.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint, trigger)
-
-
-def tx_pay_reconcile_live(orders: DataFrame, receipts: DataFrame, out: str, checkpoint: str,
-                          lower: int = -5, upper: int = 3, delay: str = "10 seconds",
-                          trigger: dict | None = None) -> StreamingQuery:
-    """Stream-stream full outer join: matched pairs, and each side's rows once their wait expires.
-
-    A pay waits ``upper`` seconds for its receipt and a receipt ``-lower``
-    seconds for its pay (plus the watermark delay); unmatched rows are
-    emitted when the watermark passes that wait.  Requires one pay and one
-    receipt per transaction id; the batch reconciliation pairs duplicates.
-    """
-    pays = (orders.where(F.col("tx_id").isNotNull() & (F.col("tx_id") != "") & F.col("epoch_s").isNotNull())
-            .select(F.col("tx_id").alias("p_tx"), "order_id", F.col("seq").alias("pay_seq"),
-                    F.timestamp_seconds("epoch_s").alias("pay_ts"))
-            .withWatermark("pay_ts", delay))
-    recs = (receipts.select(F.col("tx_id").alias("r_tx"), F.col("seq").alias("receipt_seq"),
-                            F.timestamp_seconds("epoch_s").alias("receipt_ts"), "pay_channel")
-            .withWatermark("receipt_ts", delay))
-    cond = ((F.col("p_tx") == F.col("r_tx"))
-            & (F.col("receipt_ts") >= F.col("pay_ts") - F.expr(f"INTERVAL {-lower} SECONDS"))
-            & (F.col("receipt_ts") <= F.col("pay_ts") + F.expr(f"INTERVAL {upper} SECONDS")))
-    joined = pays.join(recs, cond, "full_outer").select(
-        F.coalesce("p_tx", "r_tx").alias("tx_id"), "order_id", "pay_seq", "pay_ts", "receipt_seq", "receipt_ts",
-        "pay_channel",
-        F.when(F.col("pay_seq").isNotNull() & F.col("receipt_seq").isNotNull(), "matched")
-        .when(F.col("pay_seq").isNotNull(), "unmatched_pay").otherwise("unmatched_receipt").alias("outcome"))
-    return _start(joined.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint, trigger)

@@ -303,3 +303,63 @@ class OrderStatus(Pattern):
         # keep the order for a grace period after its last event so late revisions still find it
         return (memo["last_t"] is not None and watermark is not None
                 and watermark >= memo["last_t"] + self.timeout + self.grace)
+
+
+class OneToOne(Pattern):
+    """Pairs the k-th pay of a key with its k-th receipt; each row is reported once.
+
+    A pair is 'matched' if the receipt comes ``lower`` to ``upper`` seconds after the
+    pay, otherwise both are unmatched.  A row whose partner can no longer come in
+    time is reported at once, and only counted until its partner has passed by.
+    That count is forgotten after ``remember`` seconds without a new row.
+    """
+
+    def __init__(self, lower: int, upper: int, remember: int):
+        self.lower, self.upper, self.remember = lower, upper, remember
+
+    def start(self):
+        # the side that is ahead, its waiting rows, how many before them were reported, and its last time
+        return {"side": None, "waiting": [], "reported": 0, "last_t": None}
+
+    def _wait(self, memo):
+        return self.upper if memo["side"] == "pay" else -self.lower
+
+    def _alone(self, side, row):
+        t, seq, note = row
+        if side == "pay":
+            return ("unmatched_pay", t, seq, None, None, 1, json.dumps([note, None]))
+        return ("unmatched_receipt", None, None, t, seq, 1, json.dumps([None, note]))
+
+    def step(self, memo, ev):
+        side, row = ev["kind"], [ev["t"], ev["seq"], ev["a"]]
+        if memo["side"] in (None, side):
+            memo["side"], memo["last_t"] = side, ev["t"]
+            memo["waiting"].append(row)
+            return []
+        if memo["reported"]:
+            memo["reported"] -= 1
+            out = [self._alone(side, row)]
+        else:
+            other = memo["waiting"].pop(0)
+            pay, receipt = (row, other) if side == "pay" else (other, row)
+            if self.lower <= receipt[0] - pay[0] <= self.upper:
+                out = [("matched", *pay[:2], *receipt[:2], 1, json.dumps([pay[2], receipt[2]]))]
+            else:
+                out = [self._alone("pay", pay), self._alone("receipt", receipt)]
+        if not memo["waiting"] and not memo["reported"]:
+            memo.update(self.start())
+        return out
+
+    def expire(self, memo, watermark):
+        out = []
+        while memo["waiting"] and memo["waiting"][0][0] + self._wait(memo) < watermark:
+            out.append(self._alone(memo["side"], memo["waiting"].pop(0)))
+            memo["reported"] += 1
+        if memo["reported"] and not memo["waiting"] and memo["last_t"] + self.remember < watermark:
+            memo.update(self.start())
+        return out
+
+    def deadline(self, memo):
+        if memo["waiting"]:
+            return memo["waiting"][0][0] + self._wait(memo) + 1
+        return memo["last_t"] + self.remember + 1 if memo["reported"] else None

@@ -8,7 +8,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ["user_behavior", "behavior_feed", "access_log", "marketing_events",
+TABLES = ["user_behavior", "behavior_feed", "access_log", "marketing_events", "marketing_feed",
           "ad_click_log", "login_log", "order_log", "receipt_log"]
 
 

@@ -362,3 +362,38 @@ def test_keyed_store_snapshots_read_like_the_full_history(spark):
     assert {(r.k, r.v) for r in plain.read(spark).collect()} == set(want.items())
     snapshot_9 = read_batches(spark, f"{base}/s").where("batch_id = 9")
     assert {(r.k, r.v) for r in snapshot_9.collect()} == set(history[10].items())
+
+
+def test_live_reconciliation_is_one_to_one(spark):
+    """Transaction ids that repeat, over a restart; every row whose wait has ended appears once, as in batch."""
+    from shoplens.plans import payments
+    from shoplens.sources.schemas import RECEIPT_LOG
+
+    rnd = random.Random(31)
+    pays, receipts, t = [], [], T0
+    for seq in range(240):
+        t += rnd.choice([0, 1, 2, 5])
+        pays.append((seq, seq + 1000, "pay", f"tx{rnd.randrange(40)}", t))
+        receipts.append((seq, f"tx{rnd.randrange(40)}" if seq % 3 else pays[-1][3], rnd.choice(["wechat", None]), t + rnd.randint(-6, 5)))
+    receipts.sort(key=lambda r: (r[3], r[0]))
+    base = tempfile.mkdtemp(prefix="stream-")
+    for half, flush in ((0, []), (1, [1])):
+        part = slice(half * 120, half * 120 + 120)
+        write_files(spark, pays[part] + [(9999, 1, "create", "", FAR) for _ in flush] + [(9998, 2, "pay", "end", FAR) for _ in flush], ORDER_LOG, f"{base}/orders", 1, prefix=f"h{half}-")
+        write_files(spark, receipts[part] + [(9999, "last", None, FAR) for _ in flush], RECEIPT_LOG, f"{base}/receipts", 1, prefix=f"h{half}-")
+        alerts.tx_pay_reconcile_live(
+            log_stream(spark, f"{base}/orders/*", "order_log"), log_stream(spark, f"{base}/receipts/*", "receipt_log"),
+            f"{base}/out", f"{base}/ck", trigger={"availableNow": True}).awaitTermination()
+    columns = [*payments.COLUMNS, "outcome"]
+    got = [tuple(r) for o in payments.OUTCOMES for r in read_batches(spark, f"{base}/out/{o}").select(columns).collect()]
+    want = payments.tx_pay_reconcile(spark.createDataFrame(pays, ORDER_LOG), spark.createDataFrame(receipts, RECEIPT_LOG))
+    want = [tuple(r) for r in want.select(columns).collect()]
+    assert sorted(map(str, got)) == sorted(map(str, want))
+    assert {r[-1] for r in want} == set(payments.OUTCOMES)
+
+
+def test_file_stream_ranks_the_last_windows_too(spark, sf_small):
+    from shoplens.plans import items, streams
+
+    assert sorted(streams.hot_items_from_file_stream_job(spark, sf_small).collect()) == sorted(
+        items.hot_items_job(spark, sf_small).collect())
