@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -21,17 +22,38 @@ END_ID = 2
 #: How byte-level BPE cuts a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = "<|endoftext|>"
+#: White space too long for the cutting pattern, whose time and memory grow with it.
+LONG_GAP = 1 << 10
+GAP = "[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 
 _STEPS = 300
 _RANK_BITS = 40
 
 
 @functools.cache
-def encoder(ranks_path: str) -> tiktoken.Encoding:
+def encoder(ranks_path: str, split: str = SPLIT) -> tiktoken.Encoding:
     """The byte-level BPE of a rank file, with its one special token after the last rank."""
     with open(ranks_path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={SPECIAL: len(ranks)})
+    return tiktoken.Encoding("corpus", pat_str=split, mergeable_ranks=ranks, special_tokens={SPECIAL: len(ranks)})
+
+
+def encode(text: str, ranks_path: str, long_gap: int = LONG_GAP) -> list[int]:
+    """Token ids of a whole text; white space of ``long_gap`` characters or more is cut out without the pattern.
+
+    As in the pattern, such a gap leaves its last character to the word after it.
+    """
+    cut = functools.partial(encoder(ranks_path).encode, allowed_special="all")
+    if len(text) < long_gap:
+        return cut(text)
+    ids, at = [], 0
+    for gap in re.finditer(f"{GAP}{{{long_gap},}}", text):
+        last = gap.end() == len(text) or text.startswith(SPECIAL, gap.end())
+        end = gap.end() if last else gap.end() - 1
+        ids += cut(text[at : gap.start()])
+        ids += encoder(ranks_path, r"[\s\S]+").encode(text[gap.start() : end])
+        at = end
+    return ids + cut(text[at:])
 
 
 def cuts(n: int, size: int) -> list[int]:
@@ -150,12 +172,12 @@ def pack(
     id_type = columns.schema["doc_id"].dataType.simpleString()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part = encoder(ranks_path).encode, TaskContext.get().partitionId()
+        part = TaskContext.get().partitionId()
         seen = [0] * (size + 1)
         for batch in batches:
             rows = []
             for at, text in enumerate(batch.column(1)):
-                ids = np.array([*encode(text.as_py() or "", allowed_special="all"), end_id], "<u4")
+                ids = np.array([*encode(text.as_py() or "", ranks_path), end_id], "<u4")
                 edges = cuts(len(ids), size)
                 for piece, (start, end) in enumerate(zip(edges, edges[1:], strict=False)):
                     rows.append((at, piece, start, end - start, zlib.crc32(ids[start:end]), seen[end - start]))
