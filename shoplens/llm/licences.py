@@ -74,9 +74,18 @@ MIN_SIMILARITY = 0.5
 _WORD = re.compile(r"[^\W\d_]+")
 
 
+def words_of(paragraph: str) -> list[str]:
+    """Words in lower case, without numbers."""
+    return _WORD.findall(paragraph.lower())
+
+
+def pairs_of(words: list[str]) -> set[tuple[str, str]]:
+    return set(zip(words, words[1:], strict=False))
+
+
 def grams(paragraph: str) -> list[str]:
-    """Words in lower case, without numbers, and pairs of neighbours."""
-    words = _WORD.findall(paragraph.lower())
+    """Words and pairs of neighbours."""
+    words = words_of(paragraph)
     return words + [f"{a} {b}" for a, b in zip(words, words[1:], strict=False)]
 
 
@@ -87,10 +96,19 @@ class Classifier:
     weights: np.ndarray
     bias: np.ndarray
     temperature: float
-    pairs: dict[str, set[str]]  # word pairs of each family's templates
+    pairs: dict[str, set[tuple[str, str]]]  # word pairs of each family's templates
+
+    def __post_init__(self) -> None:
+        self.all_pairs = set().union(*self.pairs.values())
 
     def identify(self, paragraph: str) -> tuple[str, float, float] | None:
-        """The family of a paragraph, its probability and the templates' similarity; None without a notice."""
+        """The family of a paragraph, its probability and the templates' similarity; None without a notice.
+
+        A paragraph that all templates together don't confirm needn't be classified.
+        """
+        pairs = pairs_of(words_of(paragraph))
+        if not pairs or len(pairs & self.all_pairs) < MIN_SIMILARITY * len(pairs):
+            return None
         found = grams(paragraph)
         known = [self.index[g] for g in found if g in self.index]
         if not known:
@@ -101,8 +119,7 @@ class Classifier:
         family, chance = self.families[best], float(chances[best] / chances.sum())
         if family == UNKNOWN or chance < MIN_PROBABILITY:
             return None
-        pairs = {g for g in found if " " in g}
-        similarity = len(pairs & self.pairs[family]) / max(len(pairs), 1)
+        similarity = len(pairs & self.pairs[family]) / len(pairs)
         return (family, chance, similarity) if similarity >= MIN_SIMILARITY else None
 
 
@@ -145,7 +162,7 @@ def train(background: list[str]) -> Classifier:
         bias += error.sum(0)
     temperatures = np.geomspace(0.2, 5, 40)
     loss = [-np.log((chances(inputs[kept_out], t) * wanted[kept_out]).sum(1) + 1e-12).mean() for t in temperatures]
-    pairs = {f: {g for t in templates for g in grams(t) if " " in g} for f, templates in TEMPLATES.items()}
+    pairs = {f: set().union(*(pairs_of(words_of(t)) for t in templates)) for f, templates in TEMPLATES.items()}
     return Classifier(families, index, weights, bias, float(temperatures[int(np.argmin(loss))]), pairs)
 
 
