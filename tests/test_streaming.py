@@ -14,9 +14,10 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from shoplens.plans import ads, logins, orders, traffic
+from shoplens.plans import ads, items, logins, orders, traffic
+from shoplens.sources.behavior_feed import parse_feed
 from shoplens.sources.schemas import AD_CLICK_LOG, BEHAVIOR_FEED, LOGIN_LOG, ORDER_LOG
-from shoplens.streaming import alerts
+from shoplens.streaming import alerts, live
 from shoplens.streaming.live import visitors_bitmap_live
 from shoplens.streaming.sinks import KeyedStore, read_batches
 from shoplens.streaming.sources import log_stream
@@ -397,3 +398,43 @@ def test_file_stream_ranks_the_last_windows_too(spark, sf_small):
 
     assert sorted(streams.hot_items_from_file_stream_job(spark, sf_small).collect()) == sorted(
         items.hot_items_job(spark, sf_small).collect())
+
+
+def _hot_items(stream, out, ck, trigger):
+    ranking, quarantine = live.hot_items_live(stream, out, ck, trigger=trigger)
+    quarantine.awaitTermination()
+    return ranking
+
+
+@pytest.mark.parametrize(("start_job", "batch_job", "read"), [
+    (live.page_views_live, traffic.page_views_hourly, lambda spark, out: spark.read.parquet(out)),
+    (live.unique_visitors_live, traffic.unique_visitors_hourly, lambda spark, out: spark.read.parquet(out)),
+    (live.visitors_hll_live, traffic.unique_visitors_hll, lambda spark, out: KeyedStore(out, ["window_end"]).read(spark)),
+    (_hot_items, items.hot_items, lambda spark, out: read_batches(spark, f"{out}/ranking")),
+], ids=["page views", "unique visitors", "visitor estimate", "hot items"])
+def test_feed_jobs_match_batch_after_a_restart(spark, start_job, batch_job, read):
+    rnd = random.Random(31)
+    rows, t = [], T0
+    for offset in range(300):
+        t += rnd.choice([0, 10, 60, 120])
+        value = f"{rnd.randrange(40)},{rnd.randrange(8)},3,{rnd.choice(['pv', 'pv', 'cart'])},{t}"
+        rows.append((offset, 0, dt.datetime.fromtimestamp(t, dt.timezone.utc), value))
+    flush = (1000, 0, dt.datetime.fromtimestamp(FAR, dt.timezone.utc), f"1,99,3,pv,{FAR}")
+
+    def start(stream, base):
+        return start_job(stream, f"{base}/out", f"{base}/ck", trigger={"availableNow": True})
+
+    base = run_in_two_halves(spark, rows, BEHAVIOR_FEED, "behavior_feed", start, flush)
+    want = batch_job(parse_feed(spark.createDataFrame(rows, BEHAVIOR_FEED)).where("valid"))
+    got = read(spark, f"{base}/out").where(F.unix_seconds("window_end") < FAR).select(want.columns)
+    assert sorted(got.collect()) == sorted(want.collect()) and want.count() > 3
+
+
+def test_login_pairs_live_match_batch(spark, login_rows):
+    def start(stream, base):
+        return alerts.login_fail_pairs_live(stream, f"{base}/out", f"{base}/ck", trigger={"availableNow": True})
+
+    base = run_in_two_halves(spark, login_rows, LOGIN_LOG, "login_log", start, (10_000, 99, "x", "success", FAR))
+    want = logins.login_fail_pairs(spark.createDataFrame(login_rows, LOGIN_LOG))
+    got = spark.read.parquet(f"{base}/out").select(want.columns)
+    assert sorted(got.collect()) == sorted(want.collect()) and want.count() > 0
