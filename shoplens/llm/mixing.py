@@ -16,6 +16,8 @@ BLOCK_WORDS = 64
 #: Words, and rows, that a shard holds on average.
 SHARD_WORDS = 1 << 16
 SHARD_ROWS = 1 << 12
+#: Shards whose words are added up together.
+STRETCH = 1 << 12
 #: Most times that a source, and each of its documents, is repeated.
 MAX_REPEATS = 3
 SEED = 7
@@ -68,37 +70,56 @@ def cycling_weights(n: int) -> np.ndarray:
     return np.arange(n) % 3 + 1.0
 
 
+def _words_before(totals: DataFrame) -> DataFrame:
+    """``number, shard`` and the words of the source's earlier shards as ``before``, from ``number, shard, words``.
+
+    Shards are added up in stretches first, so that no task holds all of a source's.
+    """
+    totals = totals.withColumn("stretch", F.expr(f"shard div {STRETCH}"))
+    stretches = totals.groupBy("number", "stretch").agg(F.sum("words").alias("all"))
+    earlier = Window.partitionBy("number").orderBy("stretch").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    stretches = stretches.withColumn("first", F.sum("all").over(earlier) - F.col("all")).drop("all")
+    within = Window.partitionBy("number", "stretch").orderBy("shard").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = totals.withColumn("inner", F.sum("words").over(within) - F.col("words")).join(stretches, ["number", "stretch"])
+    return placed.select("number", "shard", (F.col("first") + F.col("inner")).alias("before"))
+
+
 def _mixed(sized: DataFrame, sizes: DataFrame, weigh, most: int) -> DataFrame:
-    """``sized`` (``source, size, lot`` and more) with ``source_size, target, taken``.
+    """``sized`` (``source, size, lot`` and more) with ``source_size, target, taken, copies``.
 
     ``lot`` is a seeded hash that orders documents and deals them to shards.
     """
     # One row per source, a name for where documents come from.
     sources = sizes.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("rows")).orderBy(F.col("source").asc_nulls_last()).toPandas()
-    size = sources["size"].to_numpy(np.float64)
-    target = targets(size, np.asarray(weigh(len(sources)), np.float64), most)
+    size, rows = sources["size"].to_numpy(np.int64), sources["rows"].to_numpy(np.int64)
+    target = targets(size.astype(np.float64), np.asarray(weigh(len(sources)), np.float64), most)
     blocks = apportion(target, round(target.sum() / BLOCK_WORDS))
-    shards = int(max(1, -(-size.sum() // SHARD_WORDS), -(-sources["rows"].sum() // SHARD_ROWS)))
     plan = pa.table({
-        "name": pa.array(sources["source"], pa.string()), "source_size": sources["size"].to_numpy(np.int64),
-        "target": target, "blocks": blocks,
+        "name": pa.array(sources["source"], pa.string()), "number": np.arange(len(sources)), "source_size": size, "target": target,
+        "words": np.minimum(blocks * BLOCK_WORDS, most * size), "shards": np.maximum(1, np.maximum(-(-size // SHARD_WORDS), -(-rows // SHARD_ROWS))),
     })
     plan = F.broadcast(sized.sparkSession.createDataFrame(plan))
 
-    planned = sized.join(plan, F.col("source").eqNullSafe(F.col("name")), "left").withColumn("shard", F.pmod("lot", F.lit(shards)))
-    shard = Window.partitionBy("name", "shard")
-    running = shard.orderBy("lot", "size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    placed = planned.withColumns({"shard_size": F.sum("size").over(shard), "end": F.sum("size").over(running)})
-    # A shard's part of the source's blocks is rounded up or down by a seeded
-    # draw, so that a small source isn't rounded away in every shard.
-    part = F.col("blocks") * F.col("shard_size") / F.greatest("source_size", F.lit(1))
-    draw = F.pmod(F.xxhash64("name", "shard"), F.lit(1 << 20)) / F.lit(1 << 20)
-    quota = F.floor(part + F.when(part == F.floor(part), 0.0).otherwise(draw)) * BLOCK_WORDS
-    words = F.least(quota, most * F.col("shard_size")).cast("long")
-    rounds = F.coalesce(F.expr("words div shard_size"), F.lit(0))
-    over = F.col("words") - rounds * F.col("shard_size")
-    taken = rounds * F.col("size") + F.least(F.greatest(over - (F.col("end") - F.col("size")), F.lit(0)), F.col("size"))
-    return placed.withColumn("words", words).withColumn("taken", taken.cast("long")).drop("name", "blocks", "shard", "shard_size", "end", "words", "lot")
+    def dealt(documents: DataFrame) -> DataFrame:
+        return documents.join(plan, F.col("source").eqNullSafe(F.col("name")), "left").withColumn("shard", F.pmod("lot", "shards"))
+
+    before = _words_before(dealt(sizes).groupBy("number", "shard").agg(F.sum("size").alias("words")))
+    running = Window.partitionBy("number", "shard").orderBy("lot", "size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = dealt(sized).join(before, ["number", "shard"], "left").withColumn("end", F.sum("size").over(running))
+    # The source's documents stand in a circle, and the part of a round is taken
+    # from a seeded place on.  A document is in it if its first word is, which
+    # is equally likely for short and long ones.
+    circle = F.greatest("source_size", F.lit(1))
+    placed = placed.withColumns({
+        "start": F.pmod(F.col("before") + F.col("end") - F.col("size") + F.pmod(F.xxhash64(F.lit(SEED), "name"), circle), circle),
+        "rounds": F.floor(F.col("words") / circle), "over": F.pmod("words", circle),
+    })
+    ahead = F.least(F.greatest(F.col("over") - F.col("start"), F.lit(0)), F.col("size"))
+    wrapped = F.least(F.greatest(F.col("start") + F.col("size") - circle, F.lit(0)), F.col("over"))
+    return placed.withColumns({
+        "taken": (F.col("rounds") * F.col("size") + ahead + wrapped).cast("long"),
+        "copies": (F.col("rounds") + (F.col("start") < F.col("over")).cast("int")).cast("int"),
+    }).drop("name", "number", "words", "shards", "shard", "before", "end", "start", "rounds", "over", "lot")
 
 
 def _sized(docs: DataFrame, id_column: str, text_column: str, source_column: str, *more: Column) -> DataFrame:
@@ -117,13 +138,13 @@ def mix_report(
 
     ``weigh(n)`` gives the weights of the n sources in code-point order, null last.
     The mix is as large as the corpus.  A source gets blocks of equal size up to
-    its target, dealt to its shards; in each, documents stand in seeded order and
-    are taken from the front, again from the start where the quota exceeds the
-    shard.  Reruns agree.  One row per input row; null texts and texts without
+    its target.  Its documents stand in a circle in seeded order and are taken from
+    a seeded place on, in several rounds where the target exceeds the source.
+    Reruns agree.  One row per input row; null texts and texts without
     words have size 0 and give 0 words.
     """
     sized = saved(_sized(docs, id_column, text_column, source_column), "sizes")
-    return _mixed(sized, sized, weigh, most)
+    return _mixed(sized, sized, weigh, most).drop("copies")
 
 
 def mix(
@@ -132,11 +153,12 @@ def mix(
 ) -> DataFrame:
     """The mixed corpus: each document as many times as the mix takes it, with all its columns.
 
-    Documents stay whole: the one at which a quota ends is taken if at least half
-    of it is due.  Texts without words cost nothing and stay once.
+    Documents stay whole, and long ones are as likely to be taken as short ones; a
+    source may miss its target by part of one document.  Texts without words cost
+    nothing and stay once.
     """
-    sizes = _sized(docs, id_column, text_column, source_column)
+    sizes = saved(_sized(docs, id_column, text_column, source_column), "sizes")
     whole = _sized(docs, id_column, text_column, source_column, F.struct("*").alias("doc"))
-    copies = F.when(F.col("size") == 0, 1).otherwise(F.round(F.col("taken") / F.col("size"))).cast("int")
+    copies = F.when(F.col("size") == 0, 1).otherwise(F.col("copies"))
     mixed = _mixed(whole, sizes, weigh, most)
     return mixed.withColumn("copy", F.explode(F.array_repeat(F.lit(0), copies))).select("doc.*")
