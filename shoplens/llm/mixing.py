@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.tables import GAPS, saved
 
-#: Words in a block, the unit that sources are given.
-BLOCK_WORDS = 64
+#: Words in a block, the unit that sources are given; one, so that no source is too small for a block.
+BLOCK_WORDS = 1
 #: Words, and rows, that a shard holds on average.
 SHARD_WORDS = 1 << 16
 SHARD_ROWS = 1 << 12
@@ -93,10 +93,10 @@ def _mixed(sized: DataFrame, sizes: DataFrame, weigh, most: int) -> DataFrame:
     sources = sizes.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("rows")).orderBy(F.col("source").asc_nulls_last()).toPandas()
     size, rows = sources["size"].to_numpy(np.int64), sources["rows"].to_numpy(np.int64)
     target = targets(size.astype(np.float64), np.asarray(weigh(len(sources)), np.float64), most)
-    blocks = apportion(target, round(target.sum() / BLOCK_WORDS))
+    words = apportion(target, round(target.sum() / BLOCK_WORDS)) * BLOCK_WORDS
     plan = pa.table({
         "name": pa.array(sources["source"], pa.string()), "number": np.arange(len(sources)), "source_size": size, "target": target,
-        "words": np.minimum(blocks * BLOCK_WORDS, most * size), "shards": np.maximum(1, np.maximum(-(-size // SHARD_WORDS), -(-rows // SHARD_ROWS))),
+        "words": np.where(target >= most * size, most * size, words), "shards": np.maximum(1, np.maximum(-(-size // SHARD_WORDS), -(-rows // SHARD_ROWS))),
     })
     plan = F.broadcast(sized.sparkSession.createDataFrame(plan))
 
