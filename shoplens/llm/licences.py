@@ -60,6 +60,8 @@ OTHER = [
     "All rights reserved.",
     "See the license for the specific language governing permissions.",
     "A general public meeting was held under the terms of the contract.",
+    "The record was released under the title of the film.",
+    "This project is licensed under the terms of the agreement.",
 ]
 
 #: Most paragraphs of the corpus that stand for text without a notice in training.
@@ -67,9 +69,12 @@ BACKGROUND = 2000
 VARIANTS = 60
 STEPS = 400
 SEED = 5
-#: Least calibrated probability, and least share of a paragraph's word pairs that its family's templates hold.
+#: Least calibrated probability, and least share of a paragraph's word pairs that its family's templates hold;
+#: a passage of a longer paragraph must hold more than this share of a template's.
 MIN_PROBABILITY = 0.5
 MIN_SIMILARITY = 0.5
+#: Words on both sides of a passage that are classified with it; they tell CC BY from CC BY-NC.
+MARGIN = 2
 
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -100,27 +105,72 @@ class Classifier:
 
     def __post_init__(self) -> None:
         self.all_pairs = set().union(*self.pairs.values())
+        self.templates = [(family, pairs_of(words_of(t))) for family, templates in TEMPLATES.items() for t in templates]
 
-    def identify(self, paragraph: str) -> tuple[str, float, float] | None:
-        """The family of a paragraph, its probability and the templates' similarity; None without a notice.
-
-        A paragraph that all templates together don't confirm needn't be classified.
-        """
-        pairs = pairs_of(words_of(paragraph))
-        if not pairs or len(pairs & self.all_pairs) < MIN_SIMILARITY * len(pairs):
-            return None
-        found = grams(paragraph)
+    def classify(self, words: list[str]) -> tuple[str, float]:
+        """The most likely family of some words, and its probability."""
+        found = grams(" ".join(words))
         known = [self.index[g] for g in found if g in self.index]
         if not known:
-            return None
+            return UNKNOWN, 1.0
         scores = (self.weights[known].sum(0) / np.sqrt(len(found)) + self.bias) / self.temperature
         chances = np.exp(scores - scores.max())
         best = int(chances.argmax())
-        family, chance = self.families[best], float(chances[best] / chances.sum())
-        if family == UNKNOWN or chance < MIN_PROBABILITY:
-            return None
-        similarity = len(pairs & self.pairs[family]) / len(pairs)
-        return (family, chance, similarity) if similarity >= MIN_SIMILARITY else None
+        return self.families[best], float(chances[best] / chances.sum())
+
+    def identify(self, paragraph: str) -> list[tuple[str, float, float]]:
+        """Each family that a paragraph has a notice of, its probability and the templates' similarity.
+
+        The paragraph may be a notice, or part of one, as a whole, or hold notices
+        among other words.  What the templates don't confirm needn't be classified.
+        """
+        words = words_of(paragraph)
+        pairs = pairs_of(words)
+        shared = pairs & self.all_pairs
+        if not shared:
+            return []
+        found = []
+        if len(shared) >= MIN_SIMILARITY * len(pairs):
+            family, chance = self.classify(words)
+            if family != UNKNOWN and (similarity := len(pairs & self.pairs[family]) / len(pairs)) >= MIN_SIMILARITY:
+                found.append((family, chance, similarity))
+        for wanted, template in self.templates:
+            if len(template & shared) > MIN_SIMILARITY * len(template):
+                for start, end, similarity in passages(words, template):
+                    family, chance = self.classify(words[max(start - MARGIN, 0) : end + MARGIN])
+                    if family == wanted:
+                        found.append((family, chance, similarity))
+        best = {}
+        for notice in sorted(found, key=lambda n: n[1:]):
+            if notice[1] >= MIN_PROBABILITY:
+                best[notice[0]] = notice
+        return sorted(best.values())
+
+
+def passages(words: list[str], template: set[tuple[str, str]]) -> list[tuple[int, int, float]]:
+    """Where words hold most of a template's pairs close together: start, end and the share held.
+
+    A passage is at most a quarter longer than the template; passages don't overlap.
+    """
+    places = [i for i, pair in enumerate(zip(words, words[1:], strict=False)) if pair in template]
+    reach = len(template) * 5 // 4 + 1
+    likely = []
+    for k, start in enumerate(places):
+        held, last = set(), start
+        for i in places[k : k + reach]:
+            if i - start >= reach:
+                break
+            if (pair := (words[i], words[i + 1])) not in held:
+                held.add(pair)
+                last = i
+        if len(held) > MIN_SIMILARITY * len(template):
+            likely.append((-len(held), last - start, start))
+    chosen, used = [], set()
+    for held, length, start in sorted(likely):
+        if used.isdisjoint(range(start, start + length + 1)):
+            used.update(range(start, start + length + 1))
+            chosen.append((start, start + length + 2, -held / len(template)))
+    return chosen
 
 
 def train(background: list[str]) -> Classifier:
@@ -169,8 +219,8 @@ def train(background: list[str]) -> Classifier:
 def scan(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", background: int = BACKGROUND) -> DataFrame:
     """Licence notices in all documents: ``doc_id, line, family, probability, similarity``.
 
-    Every line is a paragraph and is judged whole.  ``background`` paragraphs of
-    the corpus, chosen by hash, are the only sample, and serve training alone.
+    Every line is a paragraph, judged whole and by each passage that resembles a
+    template; it has one row for each family found.  ``background`` paragraphs of the corpus, chosen by hash, are the only sample, and serve training alone.
     Null and empty texts have no notice; repeated rows repeat theirs.
     """
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
@@ -189,7 +239,7 @@ def scan(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                 (row, line, *notice)
                 for row, text in enumerate(batch.column(1))
                 for line, paragraph in enumerate((text.as_py() or "").split("\n"))
-                if (notice := model.value.identify(paragraph))
+                for notice in model.value.identify(paragraph)
             ]
             row, line, family, probability, similarity = zip(*found, strict=True) if found else ((),) * 5
             yield pa.RecordBatch.from_arrays(
