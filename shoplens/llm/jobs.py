@@ -7,11 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import exact, licences, mixing, packing, passages, quality, scoring, simhash
+from shoplens.llm import alignment, exact, licences, mixing, packing, passages, quality, scoring, simhash
 from shoplens.llm.tables import read_corpus
 
 #: The rank file of the tokenizer that documents are packed with, in the tokenizers' folder.
 RANKS = "byte_bpe_50k.tiktoken"
+#: The two tokenizers that are aligned, in the same folder.
+BYTE_LEVEL, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 
 def ranks_path(folder: str | None = None) -> str:
@@ -59,3 +61,9 @@ def scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def licences_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices in all documents."""
     return licences.scan(read_corpus(spark, data_dir, "documents"))
+
+
+def alignment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers go together in all documents."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return alignment.align(read_corpus(spark, data_dir, "documents"), os.path.join(folder, BYTE_LEVEL), os.path.join(folder, PIECES))
