@@ -7,6 +7,7 @@ import hashlib
 import json
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,9 @@ _TOGETHER = 2048
 class _ByteLevel:
     """A byte-level BPE read from a tokenizers file, with the bytes of each id."""
 
+    #: It only merges a text's own bytes, so its tokens always spell the text.
+    exact = True
+
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             vocabulary = json.load(file)["model"]["vocab"]
@@ -55,6 +59,8 @@ class _ByteLevel:
 class _Pieces:
     """A sentencepiece model, which puts a space before each text, with the bytes of each id."""
 
+    exact = False
+
     def __init__(self, path: str):
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         pieces = map(model.id_to_piece, range(len(model)))
@@ -70,16 +76,17 @@ class _Cut:
 
     def __init__(self, tokenizer):
         self.tokenizer = tokenizer
-        self.sizes = np.array([len(t) for t in tokenizer.tokens], np.int64)
+        self.lengths = [len(t) for t in tokenizer.tokens]
+        self.sizes = np.array(self.lengths, np.int64)
         self.spaced = np.array([t[:1] == b" " for t in tokenizer.tokens])
 
     def __call__(self, text: str, whole: bytes) -> tuple[tuple, np.ndarray, np.ndarray] | None:
         """Ids, numbers of the tokens that begin with a space, and where those start; None if bytes were changed."""
         ids = self.tokenizer(text)
-        if b"".join(map(self.tokenizer.tokens.__getitem__, ids)) != whole:
-            return None
         array = np.array(ids, np.int64)
         sizes = self.sizes[array]
+        if not self.tokenizer.exact and (sizes.sum() != len(whole) or b"".join(map(self.tokenizer.tokens.__getitem__, ids)) != whole):
+            return None
         spaced = np.flatnonzero(self.spaced[array])
         return tuple(ids), spaced, (np.cumsum(sizes) - sizes)[spaced]
 
@@ -93,19 +100,19 @@ class Aligner:
 
     def window(self, a: tuple, b: tuple) -> tuple[str, tuple[int, ...]]:
         """Groups of a stretch as text, and the pairs of ids that end together, as ``a << 32 | b``."""
-        sizes, others = self.one.sizes, self.other.sizes
-        groups, pairs, i, k, ahead = [], [], 0, 0, 0
-        from_i, from_k = 0, 0
-        while i < len(a):
-            ahead += int(sizes[a[i]])
-            i += 1
-            while ahead > 0 and k < len(b):
-                ahead -= int(others[b[k]])
-                k += 1
-            if ahead == 0:
-                groups.append(f"{','.join(map(str, a[from_i:i]))}|{','.join(map(str, b[from_k:k]))}")
-                pairs.append(a[i - 1] << 32 | b[k - 1])
-                from_i, from_k = i, k
+        groups, pairs = [], []
+        ends = list(accumulate(map(self.other.lengths.__getitem__, b)))
+        i = k = after = end = 0
+        for j, size in enumerate(map(self.one.lengths.__getitem__, a), 1):
+            end += size
+            while ends[after] < end:
+                after += 1
+            if ends[after] == end:
+                after += 1
+                single = j - i == 1 == after - k
+                groups.append(f"{a[i]}|{b[k]}" if single else f"{','.join(map(str, a[i:j]))}|{','.join(map(str, b[k:after]))}")
+                pairs.append(a[j - 1] << 32 | b[after - 1])
+                i, k = j, after
         return ";".join(groups), tuple(pairs)
 
     def __call__(self, text: str | None) -> tuple[int, int, str, np.ndarray] | None:
