@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import alignment, exact, licences, mixing, packing, passages, quality, scoring, simhash
+from shoplens.llm import alignment, exact, licences, mixing, packing, passages, quality, scoring, simhash, suffixes
 from shoplens.llm.tables import read_corpus
 
 #: The rank file of the tokenizer that documents are packed with, in the tokenizers' folder.
@@ -67,3 +67,9 @@ def alignment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of two tokenizers go together in all documents."""
     folder = os.environ["TOKENIZER_DIR"]
     return alignment.align(read_corpus(spark, data_dir, "documents"), os.path.join(folder, BYTE_LEVEL), os.path.join(folder, PIECES))
+
+
+def repeated_bytes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes of every document repeat elsewhere, with a digest of what is left."""
+    cut = suffixes.remove_repeated_bytes(read_corpus(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
