@@ -1,8 +1,7 @@
-"""Removal of long repeated byte strings, found in suffix arrays that are built column by column."""
+"""Removal of long repeated byte strings, found in sorted suffixes that grow by one symbol of each text a round."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 from collections.abc import Iterator
 
@@ -22,177 +21,75 @@ CROWD = 1 << 10
 #: Bytes of stretches whose suffixes are sorted together.
 COLLECTION = 1 << 24
 
-_BLOCK = 1 << 16
-#: Stands for "nothing before": no UTF-8 text has this byte.
-_NONE = 0xFF
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
-_FAR = np.iinfo(np.int32).max
 
 
-class _Column:
-    """One column of a sorted list of suffixes, in a file that is read and written from front to back."""
+def _neighbours(common: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """Bytes that entries in a new order share with the one before them; right where that came earlier in the old order."""
+    after, upto = order[:-1] + 1, order[1:] + 1
+    # From the end on, so that the stretches between two pairs have one entry at most.
+    pairs = np.stack([after, upto], 1)[::-1].ravel()
+    least = np.minimum.reduceat(np.append(common, 0), pairs)[::2][::-1] if len(pairs) else common[:0]
+    return np.append(0, least) if len(order) else least
 
-    def __init__(self, folder: str, name: str, dtype):
-        self.paths = [os.path.join(folder, f"{name}{i}") for i in (0, 1)]
-        self.dtype = np.dtype(dtype)
 
-    def start(self, values: np.ndarray) -> None:
-        with open(self.paths[0], "wb") as file:
-            file.write(values.astype(self.dtype).tobytes())
+def repeated_starts(strings: list[bytes], anchors: list[int], length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where ``length`` bytes start that also start elsewhere, equally far from an anchor: numbers of strings, and places.
 
-    def blocks(self) -> Iterator[np.ndarray]:
-        with open(self.paths[0], "rb") as file:
-            while data := file.read(_BLOCK * self.dtype.itemsize):
-                yield np.frombuffer(data, self.dtype)
-
-    def writer(self):
-        return open(self.paths[1], "wb")
-
-    def turn(self) -> None:
-        self.paths.reverse()
-
-
-def _places(symbols: Iterator[np.ndarray], common: Iterator[np.ndarray], active: np.ndarray, base: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Where the suffixes at ``active``, each with the symbol before it, go in the list, and all prefixes that change.
-
-    A suffix's place follows from how many entries before it have its symbol;
-    what it shares with its new neighbour is one more than the least prefix shared
-    between the two entries that they extend.  Returns the new places of ``active``,
-    and places with their new common prefixes.
-    """
-    seen = np.zeros(256, np.int64)
-    least = np.zeros(256, np.int64)  # common to all entries since the last one with a symbol
-    pending = np.zeros(256, bool)  # the last entry with a symbol was active, so the next one has a new neighbour
-    placed, changed, prefixes, low = [], [], [], 0
-    for before, shared in zip(symbols, common, strict=True):
-        n = len(before)
-        here = active[np.searchsorted(active, low) : np.searchsorted(active, low + n)] - low
-        counts = np.bincount(before, minlength=256)
-        starts = np.cumsum(counts) - counts
-        order = np.argsort(before, kind="stable")
-        rank = np.empty(n, np.int64)
-        rank[order] = np.arange(n)
-        ranks, offset = rank[here], base + seen - starts
-        placed.append(ranks + offset[before[here]])
-        needed = np.zeros(n + 1, bool)
-        needed[ranks] = needed[ranks + 1] = True
-        some = counts > 0
-        firsts = starts[some]
-        needed[firsts] = pending[some]
-        needed[ranks] = True
-        at = np.flatnonzero(needed[:n])[::-1]
-        where = order[at]
-        symbol = before[where]
-        first = at == starts[symbol]
-        after = np.where(first, 0, order[at - 1] + 1)
-        padded = np.append(shared, 0)
-        prefix = np.minimum.reduceat(padded, np.stack([after, where + 1], 1).ravel())[::2].astype(np.int64) if len(at) else np.empty(0, np.int64)
-        prefix = np.where(first, np.where(seen[symbol] > 0, np.minimum(prefix, least[symbol]) + 1, 0), prefix + 1)
-        keep = symbol != _NONE
-        changed.append((at + offset[symbol])[keep])
-        prefixes.append(prefix[keep])
-        behind = np.append(np.minimum.accumulate(shared[::-1])[::-1], _FAR)
-        lasts = order[starts[some] + counts[some] - 1]
-        least = np.minimum(least, behind[0])
-        least[some] = behind[lasts + 1]
-        marked = np.zeros(n, bool)
-        marked[here] = True
-        pending[some] = marked[lasts]
-        seen += counts
-        low += n
-    return np.concatenate(placed), np.concatenate(changed), np.concatenate(prefixes)
-
-
-def repeated_starts(strings: list[bytes], length: int) -> list[np.ndarray]:
-    """For each string, the places where ``length`` bytes start that also start anywhere else in the strings.
-
-    The list of all suffixes grows by one symbol of each string a round, from the
-    strings' ends on.  It has the symbol before each suffix (the collection's
-    Burrows-Wheeler transform), how many bytes the suffix shares with the one before
-    it, and its place, once that is long enough.  Each round reads and writes these three files once.
+    Strings are laid side by side with their anchors in one row.  Each round takes
+    the next symbol of each, from the end on, out of a file that holds the rows one
+    after another.  In the order of the suffixes behind them these symbols are the
+    collection's Burrows-Wheeler transform of this row; sorted, they give the order
+    of the suffixes that are one longer, and what neighbours have in common.
     """
-    sizes = np.array([len(s) for s in strings], np.int64)
-    data = np.frombuffer(b"".join(strings), np.uint8)
-    edges = np.append(0, np.cumsum(sizes))
-    owners = np.flatnonzero(sizes)
-    found = np.zeros(len(data) + 1, bool)
-    if len(owners):
-        with tempfile.TemporaryDirectory() as folder:
-            symbols, common, places = (_Column(folder, name, kind) for name, kind in (("symbols", np.uint8), ("common", np.int32), ("places", np.int64)))
-            symbols.start(data[edges[owners + 1] - 1])
-            common.start(np.zeros(len(owners)))
-            totals = np.bincount(data[edges[owners + 1] - 1], minlength=256)
-            active, m = np.arange(len(owners)), len(owners)
-            entries = m
-            if length > sizes.max():
-                return [np.empty(0, np.int64) for _ in strings]
-            for size in range(1, int(sizes.max()) + 1):
-                base = m + np.cumsum(totals) - totals
-                new, changed, prefixes = _places(symbols.blocks(), common.blocks(), active, base)
-                order = np.argsort(new)
-                active, owners = new[order], owners[order]
-                by_place = np.argsort(changed)
-                changed, prefixes = changed[by_place], prefixes[by_place]
-                at = edges[owners + 1] - size
-                before = np.where(sizes[owners] > size, data[at - 1], _NONE).astype(np.uint8)
-                _insert(symbols, active, before)
-                _insert(common, active, np.zeros(len(active), np.int32), changed, prefixes)
-                if size == length:  # shorter suffixes need no place
-                    places.start(np.full(entries, -1))
-                if size >= length:
-                    _insert(places, active, at)
-                entries += len(active)
-                totals += np.bincount(before[before != _NONE], minlength=256)
-                left = sizes[owners] > size
-                active, owners = active[left], owners[left]
-            last, was_long = -1, False
-            for shared, at in zip(common.blocks(), places.blocks(), strict=True):
-                long = shared >= length
-                found[at[long]] = True
-                found[at[:-1][long[1:]]] = True
-                if long[0]:
-                    found[last] = True
-                last = at[-1]
-    return [np.flatnonzero(found[a:b]) for a, b in zip(edges, edges[1:], strict=False)]
-
-
-def _insert(column: _Column, places: np.ndarray, values: np.ndarray, changed: np.ndarray | None = None, to: np.ndarray | None = None) -> None:
-    """Copy a column with ``values`` put in so that they end up at ``places``, then set the places in ``changed``."""
-    old = places - np.arange(len(places))  # entries of the old column before each new one
-    low = done = 0
-    with column.writer() as file:
-        for block in column.blocks():
-            last = len(block) < _BLOCK
-            upto = len(old) if last else np.searchsorted(old, low + len(block))
-            out = np.empty(len(block) + upto - done, column.dtype)
-            kept = np.ones(len(out), bool)
-            start = low + done
-            kept[places[done:upto] - start] = False
-            out[kept] = block
-            out[~kept] = values[done:upto]
-            if changed is not None:
-                a, b = np.searchsorted(changed, (start, start + len(out)))
-                out[changed[a:b] - start] = to[a:b]
-            file.write(out.tobytes())
-            low, done = low + len(block), upto
-        if done < len(places):  # the old column ended with a full block
-            out = values[done:].astype(column.dtype)
-            if changed is not None:
-                a = np.searchsorted(changed, low + done)
-                out[changed[a:] - low - done] = to[a:]
-            file.write(out.tobytes())
-    column.turn()
+    sizes, before = (np.array(x, np.int64) for x in ([len(s) for s in strings], anchors))
+    behind = sizes - before
+    top, m = int(behind.max()), len(strings)
+    first, end = top - behind, top + before
+    rows = int(end.max())
+    found: list[tuple[np.ndarray, np.ndarray]] = []
+    with tempfile.TemporaryFile() as file:
+        table = np.zeros((rows, m), np.uint8)
+        owners = np.repeat(np.arange(m), sizes)
+        table[np.repeat(end - 1 + np.cumsum(sizes) - sizes, sizes) - np.arange(len(owners)), owners] = np.frombuffer(b"".join(strings), np.uint8)
+        file.write(table)
+        del table, owners
+        file.seek(0)
+        entering = np.argsort(first, kind="stable")
+        borders = np.searchsorted(first[entering], np.arange(rows + 1))
+        who, common = entering[:0], np.empty(0, np.int32)
+        for row in range(rows):
+            symbols = np.frombuffer(file.read(m), np.uint8)
+            if not (stay := end[who] > row).all():
+                left = np.flatnonzero(stay)
+                who, common = who[left], _neighbours(common, left)
+            new = entering[borders[row] : borders[row + 1]]
+            if len(new):  # these end here, and nothing comes before the empty suffix
+                common[:1] = 0
+                who, common = np.append(new, who), np.append(np.zeros(len(new), np.int32), common)
+            transform = symbols[who]
+            order = np.argsort(transform, kind="stable")
+            who, transform = who[order], transform[order]
+            common = _neighbours(common, order) + 1
+            common[np.flatnonzero(np.append(True, transform[1:] != transform[:-1])) if len(who) else []] = 0
+            if row + 1 >= length and len(same := np.flatnonzero(common >= length)):
+                both = np.union1d(who[same], who[same - 1])
+                found.append((both, end[both] - 1 - row))
+    numbers, places = zip(*found, strict=True) if found else ([entering[:0]], [entering[:0]])
+    return np.concatenate(numbers), np.concatenate(places)
 
 
 def _stretches(data: bytes, length: int) -> tuple[np.ndarray, ...]:
-    """Runs of strings of ``length`` bytes that share their lowest-hashed anchor: first string, how many, anchor's hash.
+    """Runs of strings of ``length`` bytes that share their lowest-hashed anchor.
+
+    Returns their first strings, how many there are, how far into the first the anchor is, and its hash.
 
     Equal strings pick their anchor at the same place in them, so they have equal
     anchor hashes and lie equally far from the anchor.
     """
     n = len(data) - length + 1
     if n <= 0:
-        return (np.empty(0, np.int64),) * 3
+        return (np.empty(0, np.int64),) * 4
     hashes, step = np.ndarray(len(data) - 7, "<u8", data, strides=(1,)), 8
     while step < ANCHOR:
         hashes = (hashes[:-step] ^ hashes[:-step] >> np.uint64(32)) * _PRIME + hashes[step:]
@@ -206,7 +103,7 @@ def _stretches(data: bytes, length: int) -> tuple[np.ndarray, ...]:
     behind = np.minimum.accumulate(blocks[:, ::-1], 1)[:, ::-1].ravel()[:n]
     picked = (np.minimum(ahead, behind) & np.uint64(0xFFFFFFFF)).astype(np.int64)
     first = np.flatnonzero(np.append(True, picked[1:] != picked[:-1]))
-    return first, np.diff(np.append(first, n)), hashes[picked[first]].view(np.int64)
+    return first, np.diff(np.append(first, n)), picked[first] - first, hashes[picked[first]].view(np.int64)
 
 
 def _parse(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -219,7 +116,7 @@ def _parse(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Record
                 contexts += [xxhash.xxh64_intdigest(data[a : a + n + length - 1]) for a, n in zip(*(f.tolist() for f in found[-1][:2]), strict=True)]
             keys = np.repeat(some.column("key").to_numpy(), [len(f[0]) for f in found])
             columns = [pa.array(np.concatenate(c)) for c in zip(*found, strict=True)]
-            yield pa.RecordBatch.from_arrays([pa.array(keys), *columns, pa.array(np.array(contexts, np.uint64).view(np.int64))], ["key", "first", "count", "anchor", "context"])
+            yield pa.RecordBatch.from_arrays([pa.array(keys), *columns, pa.array(np.array(contexts, np.uint64).view(np.int64))], ["key", "first", "count", "into", "anchor", "context"])
 
 
 def _shown(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -230,26 +127,26 @@ def _shown(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Record
         for key, text, shows in zip(*(batch.column(c) for c in ("key", "text", "shows")), strict=True):
             if key != last:
                 data, last = text.as_py(), key
-                rows += [(s["anchor"], s["context"], data[s["first"] : s["first"] + s["count"] + length - 1]) for s in shows.as_py()]
-        anchors, contexts, parts = zip(*rows, strict=True) if rows else [()] * 3
-        yield pa.RecordBatch.from_arrays([pa.array(anchors, pa.int64()), pa.array(contexts, pa.int64()), pa.array(parts, pa.binary())], ["anchor", "context", "bytes"])
+                rows += [(s["anchor"], s["context"], s["into"], data[s["first"] : s["first"] + s["count"] + length - 1]) for s in shows.as_py()]
+        *numbers, parts = zip(*rows, strict=True) if rows else [()] * 4
+        yield pa.RecordBatch.from_arrays([*(pa.array(n, pa.int64()) for n in numbers), pa.array(parts, pa.binary())], ["anchor", "context", "into", "bytes"])
 
 
 def _sorted_suffixes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Repeated strings of stretches that come in order of their anchors; an anchor's stretches stay together."""
     def judged() -> pa.RecordBatch:
-        found = repeated_starts([r[2] for r in rows], length)
-        keys = [np.repeat(np.array([r[i] for r in rows], np.int64), [len(f) for f in found]) for i in (0, 1)]
-        return pa.RecordBatch.from_arrays([*map(pa.array, keys), pa.array(np.concatenate(found))], ["anchor", "context", "start"])
+        numbers, starts = repeated_starts([r[3] for r in rows], [r[2] for r in rows], length)
+        keys = [pa.array(np.array([r[i] for r in rows], np.int64)[numbers]) for i in (0, 1)]
+        return pa.RecordBatch.from_arrays([*keys, pa.array(starts)], ["anchor", "context", "start"])
 
     rows, size = [], 0
     for batch in batches:
-        for row in zip(*(batch.column(c).to_pylist() for c in ("anchor", "context", "bytes")), strict=True):
+        for row in zip(*(batch.column(c).to_pylist() for c in ("anchor", "context", "into", "bytes")), strict=True):
             if size >= COLLECTION and row[0] != rows[-1][0]:
                 yield judged()
                 rows, size = [], 0
             rows.append(row)
-            size += len(row[2])
+            size += len(row[3])
     if rows:
         yield judged()
 
@@ -293,25 +190,25 @@ def remove_repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_colum
 
     Equal strings share an anchor, a short string picked by its hash, so only the
     stretches around anchors that occur twice are compared.  Equal stretches are
-    counted before they are compared with others; a suffix list over the different
-    ones around the same anchor shows what they share.  Where more than ``crowd``
+    counted before they are compared with others; sorted suffixes of the different
+    ones around the same anchor show what they share.  Where more than ``crowd``
     meet, as around a passage that very many documents quote, each string is
     counted by its digest.
     """
     text = F.col(text_column).cast("binary")
     texts = docs.select(F.col(id_column).alias("id"), text.alias("text"), F.xxhash64(text).alias("key"))
     id_type = texts.schema["id"].dataType.simpleString()
-    runs = saved(texts.select("key", "text").mapInArrow(lambda b: _parse(b, length), "key long, first long, count long, anchor long, context long"), "stretches")
+    runs = saved(texts.select("key", "text").mapInArrow(lambda b: _parse(b, length), "key long, first long, count long, into long, anchor long, context long"), "stretches")
     # Stored before they are joined back, so that Spark can split an anchor that very many texts share.
     twice = saved(runs.groupBy("anchor").count().where("count > 1").select("anchor"), "shared-anchors")
     shared = saved(runs.join(twice, "anchor"), "shared-stretches")
-    kinds = saved(shared.groupBy("anchor", "context").agg(F.count("*").alias("n"), F.min(F.struct("key", "first", "count")).alias("shown")), "different-stretches")
+    kinds = saved(shared.groupBy("anchor", "context").agg(F.count("*").alias("n"), F.min(F.struct("key", "first", "count", "into")).alias("shown")), "different-stretches")
     sizes = saved(kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1"), "anchors-to-compare")
     compared = kinds.join(sizes, "anchor")
-    shows = compared.groupBy("shown.key").agg(F.collect_list(F.struct("shown.first", "shown.count", "anchor", "context")).alias("shows"))
-    parts = saved(texts.select("key", "text").join(shows, "key").mapInArrow(lambda b: _shown(b, length), "anchor long, context long, bytes binary"), "shown-stretches")
+    shows = compared.groupBy("shown.key").agg(F.collect_list(F.struct("shown.first", "shown.count", "shown.into", "anchor", "context")).alias("shows"))
+    parts = saved(texts.select("key", "text").join(shows, "key").mapInArrow(lambda b: _shown(b, length), "anchor long, context long, into long, bytes binary"), "shown-stretches")
     parts = parts.join(sizes, "anchor")
-    few = parts.where(F.col("kinds") <= crowd).select("anchor", "context", "bytes").repartition("anchor").sortWithinPartitions("anchor")
+    few = parts.where(F.col("kinds") <= crowd).select("anchor", "context", "into", "bytes").repartition("anchor").sortWithinPartitions("anchor")
     found = few.mapInArrow(lambda b: _sorted_suffixes(b, length), "anchor long, context long, start long")
     singles = saved(parts.where(F.col("kinds") > crowd).select("anchor", "context", "bytes").mapInArrow(lambda b: _single_strings(b, length), "anchor long, context long, start long, digest binary"), "single-strings")
     again = saved(singles.groupBy("digest").count().where("count > 1").select("digest"), "repeated-strings")

@@ -17,16 +17,18 @@ def repeats(strings, length):
     return [[i for i in range(len(s) - length + 1) if counts[s[i : i + length]] > 1] for s in strings]
 
 
-@pytest.mark.parametrize("block", [4, 16, 1 << 16])
-def test_suffix_list_finds_all_repeats(monkeypatch, block):
-    """Also where the files have many blocks."""
-    monkeypatch.setattr(suffixes, "_BLOCK", block)
-    rng = random.Random(block)
-    for _ in range(60):
+def test_sorted_suffixes_find_all_repeats():
+    """Strings of few letters, whose repeats count where they lie equally far from the anchor."""
+    rng = random.Random(7)
+    for _ in range(300):
         letters = rng.choice(["a", "ab", "abcd", "abcdefghijklmnop"])
-        strings = ["".join(rng.choices(letters, k=rng.randint(0, 20))).encode() for _ in range(rng.randint(0, 8))]
+        strings = ["".join(rng.choices(letters, k=rng.randint(1, 20))).encode() for _ in range(rng.randint(1, 8))]
+        anchors = [rng.randint(0, len(s) - 1) for s in strings]
         length = rng.randint(1, 6)
-        assert [f.tolist() for f in suffixes.repeated_starts(strings, length)] == repeats(strings, length)
+        counts = Counter((i - at, s[i : i + length]) for s, at in zip(strings, anchors, strict=True) for i in range(len(s) - length + 1))
+        want = {(n, i) for n, (s, at) in enumerate(zip(strings, anchors, strict=True)) for i in range(len(s) - length + 1) if counts[i - at, s[i : i + length]] > 1}
+        got = list(zip(*(x.tolist() for x in suffixes.repeated_starts(strings, anchors, length)), strict=True))
+        assert len(got) == len(set(got)) and set(got) == want
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +46,7 @@ def texts():
 
 @pytest.mark.parametrize("crowd", [1 << 10, 4])
 def test_removed_bytes(spark, texts, crowd):
-    """Also where nearly every anchor is too common for one suffix list."""
+    """Also where nearly every anchor is too common for sorted suffixes."""
     docs = spark.createDataFrame([(i, t, "k", 1) for i, t in enumerate(texts)], SCHEMA).repartition(3)
     got = {r.doc_id: r for r in suffixes.remove_repeated_bytes(docs, crowd=crowd).collect()}
     strings = [(t or "").encode() for t in texts]
