@@ -9,7 +9,7 @@ late for all of their windows go to the late-rows output instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.text import ends_with_any
@@ -28,6 +28,11 @@ OUT_OF_ORDER = 1
 ALLOWED_LATENESS = 60
 
 
+def page_requests() -> Column:
+    """Whether a parsed log line is a GET request for a page."""
+    return F.col("valid") & (F.col("method") == "GET") & ~ends_with_any(F.col("url"), STATIC_SUFFIXES)
+
+
 def timed_requests(log: DataFrame, out_of_order: int = OUT_OF_ORDER, slide: int = SLIDE,
                    lateness: int = ALLOWED_LATENESS) -> DataFrame:
     """Readable page requests with their arrival watermark and first open window.
@@ -37,9 +42,7 @@ def timed_requests(log: DataFrame, out_of_order: int = OUT_OF_ORDER, slide: int
     """
     parsed = parse_lines(log).withColumn("t", F.unix_seconds("ts"))
     marked = arrival_watermark(parsed, ["seq"], "t", delay=out_of_order, counts=F.col("valid"))
-    requests = marked.where(
-        F.col("valid") & (F.col("method") == "GET") & ~ends_with_any(F.col("url"), STATIC_SUFFIXES)
-    )
+    requests = marked.where(page_requests())
     first_pane = F.when(F.col("watermark").isNotNull(),
                         F.floor((F.col("watermark") - lateness) / slide) + 1)
     return requests.select("seq", "ts", "t", "ip", "url", "watermark", first_pane.alias("first_pane"))
@@ -76,7 +79,7 @@ def hot_pages_late_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # DuckDB reference: the same rules written directly (running max in seq order).
-_REQUESTS_DUCKDB = r"""
+PAGE_LINES_DUCKDB = r"""
 WITH p AS (
   SELECT seq, string_split(line, ' ') AS f FROM access_log),
 q AS (
@@ -84,7 +87,10 @@ q AS (
                       THEN try_strptime(f[4], '%d/%m/%Y:%H:%M:%S') END AS ts
   FROM p),
 v AS (SELECT seq, ts IS NOT NULL AS valid, f[1] AS ip, f[6] AS method, f[7] AS url,
-             CAST(epoch(ts) AS BIGINT) AS t, ts FROM q),
+             CAST(epoch(ts) AS BIGINT) AS t, ts FROM q)
+"""
+
+_REQUESTS_DUCKDB = PAGE_LINES_DUCKDB + r""",
 w AS (SELECT *, max(CASE WHEN valid THEN t END) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 1 AS wm
       FROM v),
 r AS (SELECT seq, ts, t, ip, url, wm,
@@ -104,3 +110,18 @@ SELECT make_timestamp(pe * 5 * 1000000) AS window_end, CAST(rk AS INTEGER) AS ra
 HOT_PAGES_LATE_ROWS_DUCKDB = _REQUESTS_DUCKDB + """
 SELECT seq, ts, ip, url, make_timestamp(wm * 1000000) AS watermark FROM r WHERE fp > lp
 """
+
+# The same, after each tenth of the log: rankings of windows that differ from the ones before.
+HOT_PAGES_REVISIONS_DUCKDB = _REQUESTS_DUCKDB + """,
+b AS (SELECT min(seq) AS a, max(seq) AS z FROM access_log),
+e AS (SELECT 1 + (10 * (seq - a)) // (z - a + 1) AS batch, url, pe FROM r, b, range(fp, lp + 1) x(pe) WHERE fp <= lp),
+c AS (SELECT batch, pe, url, count(*) AS n FROM e GROUP BY ALL),
+t AS (SELECT k.batch, pe, url, sum(n) AS view_count FROM (SELECT DISTINCT batch, pe FROM c) k JOIN c USING (pe)
+      WHERE c.batch <= k.batch GROUP BY ALL),
+k AS (SELECT *, row_number() OVER (PARTITION BY batch, pe ORDER BY view_count DESC, url) AS rk FROM t QUALIFY rk <= 3),
+s AS (SELECT batch, pe, string_agg(url || ' ' || view_count, ' ' ORDER BY rk) AS shown FROM k GROUP BY ALL),
+d AS (SELECT batch, pe, shown IS DISTINCT FROM lag(shown) OVER (PARTITION BY pe ORDER BY batch) AS differs FROM s)
+SELECT CAST(batch AS INTEGER) AS batch, make_timestamp(pe * 5 * 1000000) AS window_end, CAST(rk AS INTEGER) AS rank, url,
+       CAST(view_count AS BIGINT) AS view_count
+FROM k JOIN d USING (batch, pe) WHERE differs
+"""

@@ -9,17 +9,23 @@ passed are still open and so not in the output, exactly as on a live stream.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.functions.text import offset_hash
 from shoplens.plans.payments import OUTCOMES
 from shoplens.session import work_dir
-from shoplens.sources.tables import table_path
+from shoplens.sources.tables import read_table, table_path
 from shoplens.streaming import alerts, live
+from shoplens.streaming.arrivals import Outputs, current_rows, final_ranking
 from shoplens.streaming.sinks import KeyedStore, read_batches
 from shoplens.streaming.sources import log_stream
 
 AVAILABLE_NOW = {"availableNow": True}
+#: Micro-batches, with a restart after each, that a stored log is replayed in.
+REPLAYED = 2
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -32,6 +38,83 @@ def _wait(*queries) -> None:
         q.awaitTermination()
 
 
+def in_arrival_order(log: DataFrame, name: str, arrival_col: str, batches: int, run: Callable[[DataFrame, str], list]) -> str:
+    """Replay a stored log as ``batches`` micro-batches of equal spans of ``arrival_col``; returns the job's folder.
+
+    Each span is landed as files once the one before is done, and ``run(stream,
+    folder)`` starts the job's queries again, which go on from their checkpoints.
+    """
+    spark = log.sparkSession
+    base = work_dir(spark, name)
+    arrival = F.unix_micros(arrival_col) if dict(log.dtypes)[arrival_col].startswith("timestamp") else F.col(arrival_col).cast("long")
+    low, high = log.agg(F.min(arrival), F.max(arrival)).first()
+    landed = f"{base}/landed"
+    for i in range(batches):
+        # Whole numbers, so that no row changes its batch by rounding.
+        span = F.expr(f"{batches} * (cast(_at AS decimal(20, 0)) - {low or 0}) div {(high or 0) - (low or 0) + 1}")
+        log.withColumn("_at", arrival).where(span == i).drop("_at").write.mode("append").parquet(landed)
+        _wait(*run(spark.readStream.schema(log.schema).parquet(landed), base))
+    return base
+
+
+def hot_pages_run(spark: SparkSession, data_dir: str, batches: int) -> str:
+    """Run the live hot-pages job over the access log; returns the folder of its outputs."""
+    return in_arrival_order(read_table(spark, data_dir, "access_log"), "hot-pages", "seq", batches, lambda log, base: [
+        live.hot_pages_exact_live(log, f"{base}/out", f"{base}/ck", trigger=AVAILABLE_NOW)]) + "/out"
+
+
+def _hot_items_run(spark: SparkSession, data_dir: str, batches: int) -> str:
+    return in_arrival_order(read_table(spark, data_dir, "behavior_feed"), "hot-items", "broker_ts", batches, lambda feed, base: [
+        live.hot_items_exact_live(feed, f"{base}/out", f"{base}/ck", trigger=AVAILABLE_NOW)]) + "/out"
+
+
+def _visitors_run(spark: SparkSession, data_dir: str, value: Column) -> Outputs:
+    return Outputs(in_arrival_order(read_table(spark, data_dir, "behavior_feed"), "visitors", "broker_ts", REPLAYED, lambda feed, base: [
+        live.visitors_exact_live(feed, f"{base}/out", f"{base}/ck", value, trigger=AVAILABLE_NOW)]) + "/out")
+
+
+def _latest_hours(spark: SparkSession, outputs: Outputs, column: str, name: str) -> DataFrame:
+    """The last count published of every hour."""
+    counts = outputs.read(spark, "counts")
+    return counts.groupBy("window_end").agg(F.max_by(column, "batch_id").alias(name))
+
+
+def hot_pages_revisions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every revision of the top-3 pages, from the live job run over ten tenths of the access log in turn."""
+    changes = Outputs(hot_pages_run(spark, data_dir, 10)).read(spark, "changes").where("op <> '-'")
+    return changes.select((F.col("batch_id") + 1).cast("int").alias("batch"), "window_end", "rank", "url", "view_count")
+
+
+def hot_pages_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top-3 pages that the live job leaves when the access log ends."""
+    return final_ranking(hot_pages_run(spark, data_dir, REPLAYED), spark, "url", 600, 5, 3, 61)
+
+
+def hot_items_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top-5 items that the live job leaves when the broker feed ends."""
+    return final_ranking(_hot_items_run(spark, data_dir, REPLAYED), spark, "item_id", 3600, 300, 5)
+
+
+def hot_items_changelog_final_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top-5 items per sliding hour, rebuilt from the '+' and '-' rows that the live job published."""
+    return current_rows(Outputs(_hot_items_run(spark, data_dir, REPLAYED)).read(spark, "changes").drop("batch_id"))
+
+
+def page_views_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly page views as the live job leaves them when the broker feed ends."""
+    return _latest_hours(spark, _visitors_run(spark, data_dir, F.lit(1)), "n_rows", "pv_count")
+
+
+def unique_visitors_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact hourly visitors as the live job leaves them when the broker feed ends."""
+    return _latest_hours(spark, _visitors_run(spark, data_dir, F.col("user_id")), "n_values", "uv_count")
+
+
+def unique_visitors_bitmap_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly different visitor offsets as the live job leaves them when the broker feed ends."""
+    return _latest_hours(spark, _visitors_run(spark, data_dir, offset_hash(F.col("user_id"), bits=29)), "n_values", "uv_count")
+
+
 def hot_items_changelog_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changelog of the top-5 item ranking as the broker feed's counts change: op '+' or '-'."""
     base = work_dir(spark, "hot-items-changelog")

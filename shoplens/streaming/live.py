@@ -13,7 +13,7 @@ once the watermark passes their end.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,7 +21,9 @@ from shoplens.functions.text import offset_hash
 from shoplens.functions.time import duration_seconds
 from shoplens.operators.ranking import top_n
 from shoplens.operators.windows import cover_counts
+from shoplens.sources.access_log import parse_lines
 from shoplens.sources.behavior_feed import parse_feed
+from shoplens.streaming.arrivals import exact_hours_live, exact_ranking_live
 from shoplens.streaming.sinks import KeyedStore, changelog, write_batch
 
 # Stores that a micro-batch reads back are snapshotted every this many
@@ -138,7 +140,6 @@ def hot_pages_live(log: DataFrame, out: str, checkpoint: str, size: str = "10 mi
     """
     from shoplens.functions.text import ends_with_any
     from shoplens.plans.pages import STATIC_SUFFIXES
-    from shoplens.sources.access_log import parse_lines
     from shoplens.streaming.alerts import late_rows_live
 
     parsed = parse_lines(log)
@@ -159,6 +160,47 @@ def hot_pages_live(log: DataFrame, out: str, checkpoint: str, size: str = "10 mi
     return [ranking, quarantine, late]
 
 
+def hot_pages_exact_live(log: DataFrame, out: str, checkpoint: str, size: str = "10 minutes", slide: str = "5 seconds",
+                         n: int = 3, out_of_order_s: int = 1, lateness_s: int = 60,
+                         trigger: dict | None = None) -> StreamingQuery:
+    """The live hot-pages job with lateness judged line by line, in ``seq`` order (see ``exact_ranking_live``)."""
+    from shoplens.plans.pages import page_requests
+
+    def prepare(lines: DataFrame) -> DataFrame:
+        parsed = parse_lines(lines)
+        return parsed.select("seq", "line", "ip", "url", F.unix_seconds("ts").alias("t"), "valid", page_requests().alias("counts"))
+
+    return exact_ranking_live(log, prepare, "url", ["seq"], out, checkpoint, duration_seconds(size), duration_seconds(slide), n,
+                              out_of_order_s + lateness_s, trigger)
+
+
+FEED_ORDER = ["broker_ts", "msg_partition", "msg_offset"]
+
+
+def _feed_rows(value: Column):
+    """Turns feed messages into rows for the jobs under record watermarks; page views count, by ``value``."""
+    def prepare(messages: DataFrame) -> DataFrame:
+        return parse_feed(messages).select(*FEED_ORDER, "value", F.col("epoch_s").alias("t"), "valid", F.col("behavior").eqNullSafe("pv").alias("counts"), value)
+
+    return prepare
+
+
+def hot_items_exact_live(feed: DataFrame, out: str, checkpoint: str, size: str = "1 hour", slide: str = "5 minutes",
+                         n: int = 5, delay_s: int = 0, trigger: dict | None = None) -> StreamingQuery:
+    """The live hot-items job with lateness judged message by message, in broker order (see ``exact_ranking_live``)."""
+    return exact_ranking_live(feed, _feed_rows(F.col("item_id")), "item_id", FEED_ORDER, out, checkpoint, duration_seconds(size),
+                              duration_seconds(slide), n, delay_s, trigger)
+
+
+def visitors_exact_live(feed: DataFrame, out: str, checkpoint: str, value: Column, delay_s: int = 0,
+                        trigger: dict | None = None) -> StreamingQuery:
+    """Hourly page views, and how many different ``value`` they have, with lateness judged message by message."""
+    def prepare(messages: DataFrame) -> DataFrame:
+        return _feed_rows(value.alias("counted"))(messages).drop("value").withColumnRenamed("counted", "value")
+
+    return exact_hours_live(feed, prepare, FEED_ORDER, out, checkpoint, delay_s, trigger)
+
+
 def page_views_live(feed: DataFrame, out: str, checkpoint: str, delay: str = "0 seconds",
                     trigger: dict | None = None) -> StreamingQuery:
     """Append each UTC hour's page views when the hour closes."""
