@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BLOCK_SECONDS = 3600
+# Chunks, and groups of them, that are joined in one row.
+FAN_IN = 256
 
 
 def with_context(df: DataFrame, t_col: str, block: int, lookback: int = 0,
@@ -127,11 +129,10 @@ def anchored_bursts(df: DataFrame, keys: list[str], t_col: str, seq_col: str,
     split into time chunks of ``block`` seconds anyway.  A chunk can be entered
     in only ``within + 1`` states (no burst open, or a burst open whose
     deadline falls in the chunk's first ``within`` seconds), so every chunk is
-    folded once per possible entry state, in parallel.  A fold over the small
-    chunk summaries then picks each chunk's real entry state and completes the
-    bursts that cross a chunk edge; alerts inside a chunk are taken from the
-    chosen variant.  That fold starts anew wherever no burst can cross from the
-    chunk before, so it holds only the chunks of one unbroken stretch of hits.
+    folded once per possible entry state, in parallel.  What the chunks do to the
+    state is then joined in a tree (``entry_states``), which gives each chunk's real
+    entry state; alerts come from that variant, and bursts that cross a chunk's end
+    are completed from the next chunk's.
     """
     w = within
     size = max(block, w + 1)
@@ -204,56 +205,23 @@ def anchored_bursts(df: DataFrame, keys: list[str], t_col: str, seq_col: str,
         F.array(*[F.aggregate("_ev", initial(j), step, finish) for j in range(w + 1)]).alias("_v"),
     )
 
-    # Walk the chunk summaries in order to find each chunk's entry state.  A
-    # stretch ends where no variant of a chunk leaves a burst open for the next.
-    in_order = Window.partitionBy(*keys).orderBy("_c")
-    summary = variants.select(
-        *keys, "_c", F.exists("_v", lambda v: v["carry"].isNotNull()).alias("_leaves"),
-        F.transform("_v", lambda v: F.struct(v["carry"].alias("carry"), v["cn"].alias("cn"),
-                                             v["clt"].alias("clt"), v["cls"].alias("cls"),
-                                             v["cend"].alias("cend"))).alias("_sv"),
-    )
-    reached = (F.lag("_c").over(in_order) == F.col("_c") - 1) & F.lag("_leaves").over(in_order)
-    summary = summary.withColumn("_new", F.when(reached, 0).otherwise(1))
-    summary = summary.withColumn("_stretch", F.sum("_new").over(in_order))
-    per_stretch = summary.groupBy(*keys, "_stretch").agg(
-        F.array_sort(F.collect_list(F.struct(F.col("_c").alias("c"), F.col("_sv").alias("sv")))).alias("_chunks"))
-    carry_type = "struct<ft:bigint,fs:bigint,lt:bigint,ls:bigint,n:int,dl:bigint>"
-    walk0 = F.struct(
-        F.lit(None).cast(carry_type).alias("carry"),
-        F.array().cast("array<struct<c:bigint,j:int>>").alias("entries"),
-        F.array().cast(alert_type).alias("spans"),
-    )
+    # What a chunk does to the next one's entry state, for each state it may be entered in.
+    leaves = F.exists("_v", lambda v: v["carry"].isNotNull())
+    exits = F.transform("_v", lambda v: F.coalesce(v["carry"]["dl"] - start - size, F.lit(w)).cast("int"))
+    entries = entry_states(variants.where(leaves).select(*keys, "_c", exits.alias("_map")), keys, w)
+    real = variants.join(entries, [*keys, "_c"], "left").select(*keys, "_c", F.element_at("_v", F.coalesce("_entry", F.lit(w)) + 1).alias("_r"))
+    inside = real.select(*keys, F.inline("_r.out"))
 
-    def emit(spans, burst):
-        done = F.struct(burst["ft"].alias("ft"), burst["fs"].alias("fs"), burst["lt"].alias("lt"),
-                        burst["ls"].alias("ls"), burst["n"].alias("n"))
-        return F.when(burst.isNotNull() & (burst["n"] >= min_hits), F.array_append(spans, done)).otherwise(spans)
-
-    def walk(acc, chunk):
-        cstart = chunk["c"] * size
-        carry = acc["carry"]
-        enters_open = carry.isNotNull() & (carry["dl"] >= cstart)
-        j = F.when(enters_open, (carry["dl"] - cstart).cast("int")).otherwise(F.lit(w))
-        spans = F.when(carry.isNotNull() & ~enters_open, emit(acc["spans"], carry)).otherwise(acc["spans"])
-        v = F.element_at(chunk["sv"], j + 1)
-        grown = F.struct(carry["ft"].alias("ft"), carry["fs"].alias("fs"),
-                         F.when(v["cn"] > 0, v["clt"]).otherwise(carry["lt"]).alias("lt"),
-                         F.when(v["cn"] > 0, v["cls"]).otherwise(carry["ls"]).alias("ls"),
-                         (carry["n"] + v["cn"]).alias("n"), carry["dl"].alias("dl"))
-        spans = F.when(enters_open & (v["cend"] == 1), emit(spans, grown)).otherwise(spans)
-        return F.struct(v["carry"].alias("carry"),
-                        F.array_append(acc["entries"], F.struct(chunk["c"].alias("c"), j.alias("j"))).alias("entries"),
-                        spans.alias("spans"))
-
-    walked = per_stretch.select(*keys, F.aggregate("_chunks", walk0, walk,
-                                               lambda acc: F.struct(acc["entries"].alias("entries"),
-                                                                    emit(acc["spans"], acc["carry"]).alias("spans")))
-                            .alias("_w"))
-    spanning = walked.select(*keys, F.inline("_w.spans"))
-    entries = walked.select(*keys, F.inline("_w.entries")).withColumnRenamed("c", "_c")
-    inside = (variants.join(entries, [*keys, "_c"])
-              .select(*keys, F.inline(F.element_at("_v", F.col("j") + 1)["out"])))
+    # A burst that is open at a chunk's end reaches into the next chunk at most.
+    in_order = Window.partitionBy(*keys).orderBy("_c")
+    follows = F.lead("_c").over(in_order) == F.col("_c") + 1
+    after = F.when(follows, F.lead(F.struct("_r.cn", "_r.clt", "_r.cls", "_r.cend")).over(in_order))
+    crossing = real.select(*keys, "_r.carry", after.alias("_a")).where("carry is not null and not coalesce(_a.cend = 2, false)")
+    more = F.coalesce(F.col("_a.cn"), F.lit(0))
+    spanning = crossing.select(
+        *keys, "carry.ft", "carry.fs", F.when(more > 0, F.col("_a.clt")).otherwise(F.col("carry.lt")).alias("lt"),
+        F.when(more > 0, F.col("_a.cls")).otherwise(F.col("carry.ls")).alias("ls"), (F.col("carry.n") + more).alias("n"),
+    ).where(F.col("n") >= min_hits)
     bursts = inside.unionByName(spanning)
     return bursts.select(
         *keys,
@@ -261,3 +229,53 @@ def anchored_bursts(df: DataFrame, keys: list[str], t_col: str, seq_col: str,
         F.col("ft").alias("first_t"), F.col("lt").alias("last_t"),
         F.col("n").alias("hits"),
     )
+
+
+def entry_states(maps: DataFrame, keys: list[str], rest: int, fan: int = FAN_IN, levels: int = 2) -> DataFrame:
+    """The state in which each chunk is entered, from what every chunk before it does to a state.
+
+    ``maps`` has ``keys, _c`` (the chunk's number) and ``_map``, an array with the exit
+    state for each entry state from 0 to ``rest``.  A chunk without a row always
+    leaves ``rest``.  Returns ``keys, _c, _entry`` for chunks entered in another state.
+
+    Maps are joined like a tree: those of ``fan`` chunks in a row become one, and
+    ``fan`` of these again, so no row holds a whole stretch however long it is; then
+    the states are handed down the same way.
+    """
+    def step(state: Column, member: Column) -> Column:
+        """Take the next member; where some are missing before it, it is entered in ``rest``."""
+        entered = F.when(member["c"] == state["next"], state["at"]).otherwise(F.lit(rest))
+        return F.struct((member["c"] + 1).alias("next"), F.element_at(member["map"], entered + 1).alias("at"))
+
+    def joined(rows: DataFrame) -> DataFrame:
+        group = F.floor(F.col("_c") / fan).cast("long")
+        members = F.array_sort(F.collect_list(F.struct(F.col("_c").alias("c"), F.col("_map").alias("map"))))
+        groups = rows.groupBy(*keys, group.alias("_c")).agg(members.alias("_members"))
+
+        def whole(entry: int) -> Column:
+            begin = F.struct((F.col("_c") * fan).alias("next"), F.lit(entry).alias("at"))
+            return F.aggregate("_members", begin, step, lambda s: F.when(s["next"] == (F.col("_c") + 1) * fan, s["at"]).otherwise(F.lit(rest)))
+
+        return groups.withColumn("_map", F.array(*map(whole, range(rest + 1))))
+
+    def handed_down(groups: DataFrame, first: Column) -> DataFrame:
+        """States after each member, for the chunk or group behind it."""
+        begin = F.struct(first.alias("next"), F.coalesce("_entry", F.lit(rest)).alias("at"), F.array().cast("array<struct<_c:bigint,_entry:int>>").alias("out"))
+
+        def record(state: Column, member: Column) -> Column:
+            after = step(state, member)
+            known = F.struct(after["next"].alias("_c"), after["at"].alias("_entry"))
+            return F.struct(after["next"].alias("next"), after["at"].alias("at"), F.when(after["at"] < rest, F.array_append(state["out"], known)).otherwise(state["out"]).alias("out"))
+
+        return groups.select(*keys, F.inline(F.aggregate("_members", begin, record, lambda s: s["out"])))
+
+    tree = [joined(maps)]
+    for _ in range(levels - 1):
+        tree.append(joined(tree[-1]))
+    members = F.array_sort(F.collect_list(F.struct(F.col("_c").alias("c"), F.col("_map").alias("map"))))
+    top = tree[-1].groupBy(*keys).agg(members.alias("_members")).withColumn("_entry", F.lit(rest))
+    states = handed_down(top, F.lit(None).cast("long"))
+    for groups in reversed(tree):
+        states = handed_down(groups.join(states, [*keys, "_c"], "left"), F.col("_c") * fan).unionByName(
+            states.select(*keys, (F.col("_c") * fan).alias("_c"), "_entry")).distinct()
+    return states

@@ -14,7 +14,7 @@ from shoplens.functions.text import offset_hash
 from shoplens.operators.followed_by import next_target
 from shoplens.operators.joins import band_join, numbered, pair_in_order
 from shoplens.operators.lateness import arrival_watermark
-from shoplens.operators.sequences import anchored_bursts, carry_forward, strict_runs
+from shoplens.operators.sequences import anchored_bursts, carry_forward, entry_states, strict_runs
 from shoplens.operators.windows import cover_counts, hopping_counts
 
 
@@ -167,6 +167,38 @@ def test_anchored_bursts_across_blocks(spark, seed, block):
     assert got == brute_bursts(rows, 2, 2)
 
 
+def test_anchored_bursts_over_one_unbroken_run(spark):
+    """An account under attack for hours, with two levels of joined chunks."""
+    rnd = random.Random(6)
+    rows, t = [], 0
+    for seq in range(12_000):
+        rows.append((1, t, seq, "fail" if rnd.random() < 0.999 else "success"))
+        t += rnd.randint(0, 2)
+    df = spark.createDataFrame(rows, "k int, t bigint, seq bigint, state string")
+    got = anchored_bursts(df, ["k"], "t", "seq", F.col("state") == "fail", within=2, min_hits=2, block=5).collect()
+    assert {(r.k, r.first_t, r.first_seq, r.last_t, r.last_seq, r.hits) for r in got} == brute_bursts(rows, 2, 2)
+
+
+@pytest.mark.parametrize("fan,levels", [(2, 1), (2, 3), (3, 2), (256, 2)])
+def test_entry_states(spark, fan, levels):
+    rnd = random.Random(fan)
+    rest, maps = 3, {}
+    for k in range(3):
+        for c in range(60):
+            if rnd.random() < 0.9:
+                maps[k, c] = [rnd.choice([0, 1, 2, 3]) for _ in range(rest + 1)]
+    want = set()
+    for k in range(3):
+        state = rest
+        for c in range(61):
+            if state != rest:
+                want.add((k, c, state))
+            state = maps[k, c][state] if (k, c) in maps else rest
+    df = spark.createDataFrame([(k, c, m) for (k, c), m in maps.items()], "k int, _c long, _map array<int>")
+    got = [tuple(r) for r in entry_states(df, ["k"], rest, fan, levels).collect()]
+    assert len(got) == len(set(got)) and set(got) == want
+
+
 def test_carry_forward_across_blocks(spark):
     rows = [(k, t, s, v) for (k, t, s, v) in
             ((r[0], r[1], r[2], r[2] if r[3] == "success" else None) for r in events(9, n=300, span=100))]
