@@ -10,6 +10,7 @@ passed are still open and so not in the output, exactly as on a live stream.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +20,8 @@ from shoplens.plans.payments import OUTCOMES
 from shoplens.session import work_dir
 from shoplens.sources.tables import read_table, table_path
 from shoplens.streaming import alerts, live
-from shoplens.streaming.arrivals import Outputs, current_rows, final_ranking
-from shoplens.streaming.sinks import KeyedStore, read_batches
+from shoplens.streaming.arrivals import Outputs, current_rows, final_counts, final_ranking
+from shoplens.streaming.sinks import read_batches
 from shoplens.streaming.sources import log_stream
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -60,12 +61,12 @@ def in_arrival_order(log: DataFrame, name: str, arrival_col: str, batches: int,
 def hot_pages_run(spark: SparkSession, data_dir: str, batches: int) -> str:
     """Run the live hot-pages job over the access log; returns the folder of its outputs."""
     return in_arrival_order(read_table(spark, data_dir, "access_log"), "hot-pages", "seq", batches, lambda log, base: [
-        live.hot_pages_exact_live(log, f"{base}/out", f"{base}/ck", trigger=AVAILABLE_NOW)]) + "/out"
+        live.hot_pages_live(log, f"{base}/out", f"{base}/ck", trigger=AVAILABLE_NOW)]) + "/out"
 
 
 def _hot_items_run(spark: SparkSession, data_dir: str, batches: int) -> str:
     return in_arrival_order(read_table(spark, data_dir, "behavior_feed"), "hot-items", "broker_ts", batches, lambda feed, base: [
-        live.hot_items_exact_live(feed, f"{base}/out", f"{base}/ck", trigger=AVAILABLE_NOW)]) + "/out"
+        live.hot_items_changelog_live(feed, f"{base}/out", f"{base}/ck", trigger=AVAILABLE_NOW)]) + "/out"
 
 
 def _visitors_run(spark: SparkSession, data_dir: str, value: Column) -> Outputs:
@@ -87,12 +88,12 @@ def hot_pages_revisions_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hot_pages_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top-3 pages that the live job leaves when the access log ends."""
-    return final_ranking(hot_pages_run(spark, data_dir, REPLAYED), spark, "url", 600, 5, 3, 61)
+    return final_ranking(hot_pages_run(spark, data_dir, REPLAYED), spark, live.HOT_PAGES)
 
 
 def hot_items_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top-5 items that the live job leaves when the broker feed ends."""
-    return final_ranking(_hot_items_run(spark, data_dir, REPLAYED), spark, "item_id", 3600, 300, 5)
+    return final_ranking(_hot_items_run(spark, data_dir, REPLAYED), spark, live.HOT_ITEMS)
 
 
 def hot_items_changelog_final_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,39 +118,36 @@ def unique_visitors_bitmap_stream_job(spark: SparkSession, data_dir: str) -> Dat
 
 def hot_items_changelog_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changelog of the top-5 item ranking as the broker feed's counts change: op '+' or '-'."""
-    base = work_dir(spark, "hot-items-changelog")
-    _wait(live.hot_items_changelog_live(_stream(spark, data_dir, "behavior_feed"), f"{base}/out", f"{base}/ck",
-                                        trigger=AVAILABLE_NOW))
-    return read_batches(spark, f"{base}/out/changelog")
+    return Outputs(_hot_items_run(spark, data_dir, REPLAYED)).read(spark, "changes").where("op <> '='")
 
 
 def hot_items_from_file_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top-5 items per sliding hour, streaming the action log's files; the last hours' windows are still open."""
+    """Top-5 items per sliding hour, streaming the action log's files."""
     base = work_dir(spark, "hot-items-files")
-    actions = _stream(spark, data_dir, "user_behavior")
-    views = (actions.where((F.col("behavior") == "pv") & F.col("epoch_s").isNotNull())
-             .withColumn("ts", F.timestamp_seconds("epoch_s")).withWatermark("ts", "0 seconds"))
-    _wait(live.revised_ranking_live(views, "item_id", f"{base}/out", f"{base}/ck", "1 hour", "5 minutes", 5,
-                                    trigger=AVAILABLE_NOW))
-    return KeyedStore(f"{base}/out/ranking", ["window_end", "rank"]).read(spark)
+    _wait(live.hot_items_files_live(_stream(spark, data_dir, "user_behavior"), f"{base}/out", f"{base}/ck", trigger=AVAILABLE_NOW))
+    return final_ranking(f"{base}/out", spark, live.HOT_ITEMS)
 
 
 def marketing_by_channel_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current marketing counts per channel, behavior and sliding hour, kept by the live job's store."""
+    """Marketing counts per channel, behavior and sliding hour, as the live job published them last."""
     base = work_dir(spark, "marketing-channel")
-    _wait(live.marketing_live(_stream(spark, data_dir, "marketing_events"), f"{base}/store", f"{base}/ck",
-                              trigger=AVAILABLE_NOW))
-    return KeyedStore(f"{base}/store/windows", ["window_end", "channel", "behavior"]).read(spark)
+    _wait(live.marketing_live(_stream(spark, data_dir, "marketing_events"), f"{base}/out", f"{base}/ck", trigger=AVAILABLE_NOW))
+    return final_counts(f"{base}/out", spark, live.MARKETING)
 
 
 def marketing_total_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current total marketing events per sliding hour, kept by the live job's store."""
-    base = work_dir(spark, "marketing-total")
-    _wait(live.marketing_live(_stream(spark, data_dir, "marketing_events"), f"{base}/store", f"{base}/ck", keys=(),
-                              trigger=AVAILABLE_NOW))
-    totals = KeyedStore(f"{base}/store/windows", ["window_end"]).read(spark)
-    return totals.select("window_end", F.lit("total").alias("channel"), F.lit("total").alias("behavior"),
-                         "event_count")
+    """Total marketing events per sliding hour, as the live job published them last."""
+    base, total = work_dir(spark, "marketing-total"), replace(live.MARKETING, keys=())
+    _wait(live.marketing_live(_stream(spark, data_dir, "marketing_events"), f"{base}/out", f"{base}/ck", total, trigger=AVAILABLE_NOW))
+    named = (F.lit("total").alias(c) for c in ("channel", "behavior"))
+    return final_counts(f"{base}/out", spark, total).select("window_end", *named, "event_count")
+
+
+def marketing_by_channel_final_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Marketing counts as the live job leaves them when the event feed ends, lateness judged event by event."""
+    base = in_arrival_order(read_table(spark, data_dir, "marketing_feed"), "marketing-feed", "seq", REPLAYED, lambda feed, base: [
+        live.marketing_live(feed, f"{base}/out", f"{base}/ck", order=["seq"], trigger=AVAILABLE_NOW)])
+    return final_counts(f"{base}/out", spark, live.MARKETING)
 
 
 def order_status_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,9 @@ written last, and readers take only batches up to the last one that has it.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -66,12 +67,15 @@ class Outputs:
         return read_batches(spark, f"{self.path}/{name}").where(F.col(BATCH_COL) <= last[0])
 
 
-def with_watermark(batch: DataFrame, order: list[str], event_col: str, latest: int | None, delay: int, counts) -> DataFrame:
-    """Add the ``watermark`` each row meets: the largest event time of all earlier rows, of this and of earlier batches, minus ``delay``."""
-    marked = arrival_watermark(batch, order, event_col, delay=delay, counts=counts)
-    if latest is None:
-        return marked
-    return marked.withColumn("watermark", F.greatest("watermark", F.lit(latest - delay)))
+def with_watermark(batch: DataFrame, order: list[str] | None, event_col: str, latest: int | None, delay: int, counts: Column) -> DataFrame:
+    """Add the ``watermark`` each row meets: the largest event time of all earlier rows, of this and of earlier batches, minus ``delay``.
+
+    Where rows have no ``order`` of arrival, only those of earlier batches are earlier.
+    """
+    carried = F.lit(None if latest is None else latest - delay).cast("long")
+    if order is None:
+        return batch.withColumn("watermark", carried)
+    return arrival_watermark(batch, order, event_col, delay=delay, counts=counts).withColumn("watermark", F.greatest("watermark", carried))
 
 
 def ranking_changes(before: DataFrame, after: DataFrame, group: str) -> DataFrame:
@@ -97,55 +101,66 @@ def current_rows(changes: DataFrame, op_col: str = "op") -> DataFrame:
     return left.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_times")))).drop("_times", "_copy")
 
 
-def _window_counts(ranges: DataFrame, key: str, size_s: int, slide_s: int, first_open: int | None) -> DataFrame:
-    """Rows per key and window that is still open, from rows that count from ``first_end`` to ``last_end``."""
-    counts = cover_counts(ranges, [key], "first_end", "last_end", max(size_s // slide_s, 256), weight=F.col("n"), out_point="pane", out_count="view_count")
-    if first_open is not None:
-        counts = counts.where(F.col("pane") >= first_open)
-    return counts.select(F.timestamp_seconds(F.col("pane") * slide_s).alias("window_end"), key, "view_count")
+@dataclass(frozen=True)
+class Sliding:
+    """What a job counts: rows by ``keys`` in windows of ``size`` that slide by ``slide``, and the top ``n`` of each.
 
+    Times are whole numbers, ``per_second`` of them a second.  A window stays open
+    until the watermark, the largest time of earlier rows minus ``delay``, reaches
+    its end.
+    """
 
-def _ranked(counts: DataFrame, key: str, n: int) -> DataFrame:
-    top = top_n(counts, ["window_end"], [F.col("view_count").desc(), F.col(key)], n)
-    return top.select("window_end", F.col("rank").cast("int").alias("rank"), key, "view_count")
+    keys: tuple[str, ...]
+    size: int
+    slide: int
+    n: int | None = None
+    delay: int = 0
+    per_second: int = 1
+    count: str = "view_count"
 
+    def first_open(self, latest: int | None) -> int:
+        """Number of the first window that is open once ``latest`` has been seen; windows are numbered by their ends."""
+        return -(1 << 62) if latest is None else (latest - self.delay) // self.slide + 1
 
-def exact_ranking_live(rows: DataFrame, prepare: Callable[[DataFrame], DataFrame], key: str, order: list[str], out: str,
-                       checkpoint: str, size_s: int, slide_s: int, n: int, delay_s: int = 0,
-                       trigger: dict | None = None) -> StreamingQuery:
-    """Top ``n`` keys of each sliding window, revised in every micro-batch, under record watermarks.
+    def window_end(self, pane: Column) -> Column:
+        return F.timestamp_micros(pane.cast("long") * (self.slide * 1_000_000 // self.per_second))
 
-    ``prepare`` turns a batch of ``rows`` into rows with the columns of ``order``, ``t``
-    (epoch seconds), ``valid`` (false for unreadable rows, which go to
-    ``quarantine``), ``counts`` (whether the row is to be counted) and ``key``.  A row
-    counts in each window that holds it and ends after its watermark, the largest
-    time of earlier valid rows minus ``delay_s``; one too late for all of them goes to
-    ``late``.
-
-    Written to ``out`` (see ``Outputs``): ``counts``, revised counts to upsert by
-    window end and key; ``changes`` of the ranking (see ``ranking_changes``); and
-    ``closed``, the final ranking of each window that closed in this batch.
-    ``open`` is the job's state: one row per key and slide-long pane, as long as a
-    window of it is open.  Windows are summed from it, so twelve or more of them
-    share a row, and closed ones cost nothing.
-    """
-    per_window = size_s // slide_s
-    outputs = Outputs(out)
+    def counts(self, ranges: DataFrame, first_open: int) -> DataFrame:
+        """Rows per key and open window, from rows that count in the windows from ``first_end`` to ``last_end``."""
+        counted = cover_counts(ranges, list(self.keys), "first_end", "last_end", max(self.size // self.slide, 256), weight=F.col("n"), out_point="pane", out_count=self.count)
+        return counted.where(F.col("pane") >= first_open).select(self.window_end(F.col("pane")).alias("window_end"), *self.keys, self.count)
 
-    def windows(ranges: DataFrame, first_open: int | None) -> DataFrame:
-        return _window_counts(ranges, key, size_s, slide_s, first_open)
+    def ranked(self, counts: DataFrame) -> DataFrame:
+        top = top_n(counts, ["window_end"], [F.col(self.count).desc(), *map(F.col, self.keys)], self.n)
+        return top.select("window_end", F.col("rank").cast("int").alias("rank"), *self.keys, self.count)
 
-    def ranked(counts: DataFrame) -> DataFrame:
-        return _ranked(counts, key, n)
+
+def exact_windows_live(rows: DataFrame, prepare: Callable[[DataFrame], DataFrame], what: Sliding, order: list[str] | None, out: str,
+                       checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Counts, and rankings if asked for, of sliding windows, revised in every micro-batch under record watermarks.
+
+    ``prepare`` turns a batch of ``rows`` into rows with the columns of ``order``, ``t``
+    (the time), ``valid`` (false for unreadable rows, which go to ``quarantine``),
+    ``counts`` (whether the row is to be counted) and the keys.  A row counts in each
+    window that holds it and ends after its watermark; one too late for all of them
+    goes to ``late``.
+
+    Written to ``out`` (see ``Outputs``): ``counts``, revised counts to upsert by window
+    end and keys; with a ranking also its ``changes`` (see ``ranking_changes``) and
+    ``closed``, the final ranking of each window that closed in this batch.  ``open`` is
+    the job's state: one row per key and slide-long pane, as long as a window of it
+    is open.  Windows are summed from it, so hundreds of them may share a row, and
+    closed ones cost nothing.
+    """
+    outputs, keys = Outputs(out), what.keys
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         latest = outputs.latest(spark, batch_id)
-        # The first window that was open when the last batch ended, and is now.
-        first_open = None if latest is None else (latest - delay_s) // slide_s + 1
-        marked = with_watermark(prepare(batch), order, "t", latest, delay_s, F.col("valid"))
-        last_end = pane_of(F.col("t"), slide_s) + per_window
-        first_end = F.greatest(pane_of(F.col("t"), slide_s) + 1, F.floor(F.col("watermark") / slide_s) + 1)
+        first_open = what.first_open(latest)
+        marked = with_watermark(prepare(batch), order, "t", latest, what.delay, F.col("valid"))
+        last_end = pane_of(F.col("t"), what.slide) + what.size // what.slide
+        first_end = F.greatest(pane_of(F.col("t"), what.slide) + 1, F.floor(F.col("watermark") / what.slide) + 1)
         marked = marked.withColumns({"first_end": first_end, "last_end": last_end}).persist()
         seen = marked.where("valid").agg(F.max("t")).first()[0]
         latest = max((t for t in (latest, seen) if t is not None), default=None)
@@ -153,40 +168,48 @@ def exact_ranking_live(rows: DataFrame, prepare: Callable[[DataFrame], DataFrame
         counted = marked.where("valid and counts")
         outputs.write("late", counted.where("first_end > last_end").drop("valid", "counts", "first_end", "last_end"), batch_id)
 
-        schema = f"{key} {dict(marked.dtypes)[key]}, first_end long, last_end long, n long"
+        types = dict(marked.dtypes)
+        schema = ", ".join([*(f"{k} {types[k]}" for k in keys), "first_end long, last_end long, n long"])
         before = outputs.state(spark, "open", schema, batch_id)
-        new = counted.where("first_end <= last_end").groupBy(key, "first_end", "last_end").agg(F.count(F.lit(1)).alias("n"))
+        new = counted.where("first_end <= last_end").groupBy(*keys, "first_end", "last_end").agg(F.count(F.lit(1)).alias("n"))
         ranges = before.unionByName(new).persist()
-        counts = windows(ranges, first_open).persist()
+        counts = what.counts(ranges, first_open).persist()
         outputs.write("counts", counts, batch_id)
-        ranking = ranked(counts).persist()
-        outputs.write("changes", ranking_changes(ranked(windows(before, first_open)), ranking, "window_end"), batch_id)
-        still_open = 0 if latest is None else (latest - delay_s) // slide_s + 1
-        outputs.write("closed", ranking.where(F.unix_seconds("window_end") < still_open * slide_s), batch_id)
+        still_open = what.first_open(latest)
+        if what.n:
+            ranking = what.ranked(counts).persist()
+            outputs.write("changes", ranking_changes(what.ranked(what.counts(before, first_open)), ranking, "window_end"), batch_id)
+            outputs.write("closed", ranking.where(F.col("window_end") < what.window_end(F.lit(still_open))) if latest is not None else ranking.where("false"), batch_id)
+            ranking.unpersist()
         outputs.write("open", ranges.where(F.col("last_end") >= still_open), batch_id)
         outputs.commit(spark, batch_id, latest)
-        for kept in (ranking, counts, ranges, marked):
+        for kept in (counts, ranges, marked):
             kept.unpersist()
 
     writer = rows.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
     return (writer.trigger(**trigger) if trigger else writer).start()
 
 
-def final_ranking(out: str, spark: SparkSession, key: str, size_s: int, slide_s: int, n: int, delay_s: int = 0) -> DataFrame:
-    """What ``exact_ranking_live`` leaves once its stream has ended: closed windows as published, then those still open."""
+def final_counts(out: str, spark: SparkSession, what: Sliding) -> DataFrame:
+    """The last count that ``exact_windows_live`` published of every window and key."""
+    counts = Outputs(out).read(spark, "counts")
+    return counts.groupBy("window_end", *what.keys).agg(F.max_by(what.count, BATCH_COL).alias(what.count))
+
+
+def final_ranking(out: str, spark: SparkSession, what: Sliding) -> DataFrame:
+    """What ``exact_windows_live`` leaves once its stream has ended: closed windows as published, then those still open."""
     outputs = Outputs(out)
-    closed = outputs.read(spark, "closed")
-    last = closed.sparkSession.read.parquet(f"{outputs.path}/{PROGRESS}").agg(F.max(BATCH_COL), F.max("latest")).first()
+    last = spark.read.parquet(f"{outputs.path}/{PROGRESS}").agg(F.max(BATCH_COL), F.max("latest")).first()
     ranges = spark.read.parquet(f"{outputs.path}/open/{BATCH_COL}={last[0]}")
-    first_open = None if last[1] is None else (last[1] - delay_s) // slide_s + 1
-    return closed.drop(BATCH_COL).unionByName(_ranked(_window_counts(ranges, key, size_s, slide_s, first_open), key, n))
+    still_open = what.ranked(what.counts(ranges, what.first_open(last[1])))
+    return outputs.read(spark, "closed").drop(BATCH_COL).unionByName(still_open)
 
 
 def exact_hours_live(rows: DataFrame, prepare: Callable[[DataFrame], DataFrame], order: list[str], out: str, checkpoint: str,
                      delay_s: int = 0, trigger: dict | None = None) -> StreamingQuery:
     """Rows and different values per UTC hour, under record watermarks.
 
-    ``prepare`` gives rows as for ``exact_ranking_live``, with ``value`` in place of a key.  A
+    ``prepare`` gives rows as for ``exact_windows_live``, with ``value`` in place of a key.  A
     row counts if its hour ends after the watermark it meets.  After every batch
     the hours it changed are in ``counts`` (``window_end, n_rows, n_values``), to be
     upserted by window end; an hour is appended to ``closed`` when it closes.  The

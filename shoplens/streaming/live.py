@@ -18,13 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.functions.text import offset_hash
-from shoplens.functions.time import duration_seconds
 from shoplens.operators.ranking import top_n
-from shoplens.operators.windows import cover_counts
 from shoplens.sources.access_log import parse_lines
 from shoplens.sources.behavior_feed import parse_feed
-from shoplens.streaming.arrivals import exact_hours_live, exact_ranking_live
-from shoplens.streaming.sinks import KeyedStore, changelog, write_batch
+from shoplens.streaming.arrivals import Sliding, exact_hours_live, exact_windows_live
+from shoplens.streaming.sinks import KeyedStore, write_batch
 
 # Stores that a micro-batch reads back are snapshotted every this many
 # batches, so a read never scans more than this many batches of changes.
@@ -77,119 +75,53 @@ def hot_items_live(feed: DataFrame, out: str, checkpoint: str, size: str = "1 ho
     return [ranking, bad]
 
 
-def revised_ranking_live(views: DataFrame, key_col: str, out: str, checkpoint: str, size: str, slide: str,
-                         n: int, trigger: dict | None = None) -> StreamingQuery:
-    """Top ``n`` keys per window, revised as late rows arrive, with a changelog of the revisions.
+FEED_ORDER = ["broker_ts", "msg_partition", "msg_offset"]
 
-    ``views`` is a watermarked stream with ``ts`` and ``key_col``.  Counts
-    run in update mode (Spark drops a row only from windows the watermark has
-    already passed, and drops a window's state once it can no longer change).
-    Each micro-batch upserts the changed counts (``out/counts``, keyed by
-    window end and key), re-ranks only the windows it touched (``out/ranking``,
-    keyed by window end and rank) and writes the difference to the previous
-    ranking as '-'/'+' rows (``out/changelog``).
 
-    Counts only grow, so a window's new top ``n`` lies within its previous
-    top ``n`` and the keys whose counts changed in this batch: an unchanged
-    key outside the old top ``n`` still has ``n`` keys above it.  Re-ranking
-    therefore reads ``n`` rows per touched window, never the count history.
-    """
-    counts = views.groupBy(F.window("ts", size, slide), key_col).agg(F.count(F.lit(1)).alias("view_count"))
-    count_store = KeyedStore(f"{out}/counts", ["window_end", key_col])
-    rank_store = KeyedStore(f"{out}/ranking", ["window_end", "rank"], snapshot_every=SNAPSHOT_EVERY)
-    cols = ["window_end", "rank", key_col, "view_count"]
+def _feed_rows(value: Column):
+    """Turns feed messages into rows for the jobs under record watermarks; page views count, by ``value``."""
+    def prepare(messages: DataFrame) -> DataFrame:
+        return parse_feed(messages).select(*FEED_ORDER, "value", F.col("epoch_s").alias("t"), "valid", F.col("behavior").eqNullSafe("pv").alias("counts"), value)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        changed = batch.select(F.col("window.end").alias("window_end"), key_col, "view_count").persist()
-        count_store.upsert(changed, batch_id)
-        touched = changed.select("window_end").distinct()
-        before = rank_store.read(spark, before_batch=batch_id)
-        if before is not None:
-            before = before.join(touched, "window_end", "left_semi").select(*cols)
-            candidates = (changed.unionByName(before.select("window_end", key_col, "view_count"))
-                          .groupBy("window_end", key_col).agg(F.max("view_count").alias("view_count")))
-        else:
-            candidates = changed
-        ranked = top_n(candidates, ["window_end"], [F.col("view_count").desc(), F.col(key_col)], n)
-        ranked = ranked.select("window_end", F.col("rank").cast("int"), key_col, "view_count").persist()
-        write_batch(changelog(before, ranked, ["window_end"], cols), f"{out}/changelog", batch_id)
-        rank_store.upsert(ranked, batch_id)
-        ranked.unpersist()
-        changed.unpersist()
-
-    return _start(counts.writeStream.outputMode("update").foreachBatch(publish), checkpoint, trigger)
-
-
-def hot_items_changelog_live(feed: DataFrame, out: str, checkpoint: str, size: str = "1 hour",
-                             slide: str = "5 minutes", n: int = 5, delay: str = "0 seconds",
-                             trigger: dict | None = None) -> StreamingQuery:
-    """The hot-items ranking published as a changelog of '+' and '-' rank rows."""
-    return revised_ranking_live(feed_page_views(feed, delay), "item_id", out, checkpoint, size, slide, n, trigger)
-
-
-def hot_pages_live(log: DataFrame, out: str, checkpoint: str, size: str = "10 minutes", slide: str = "5 seconds",
-                   n: int = 3, out_of_order_s: int = 1, lateness_s: int = 60,
-                   trigger: dict | None = None) -> list[StreamingQuery]:
-    """The live hot-pages job on access-log lines.
-
-    Unreadable lines go to ``out/quarantine``; GET requests for non-static
-    pages are ranked per window with revisions (``revised_ranking_live``),
-    under a watermark of the out-of-order bound plus the allowed lateness;
-    requests too late for all of their windows go to ``out/late``.
-    """
-    from shoplens.functions.text import ends_with_any
-    from shoplens.plans.pages import STATIC_SUFFIXES
-    from shoplens.streaming.alerts import late_rows_live
-
-    parsed = parse_lines(log)
-    bad = parsed.where(~F.col("valid")).select("seq", "line")
-    quarantine = _start(bad.writeStream.format("parquet").option("path", f"{out}/quarantine").outputMode("append"),
-                        f"{checkpoint}/quarantine", trigger)
-    requests = parsed.where(F.col("valid") & (F.col("method") == "GET")
-                            & ~ends_with_any(F.col("url"), STATIC_SUFFIXES))
-    delay = out_of_order_s + lateness_s
-    ranking = revised_ranking_live(requests.withWatermark("ts", f"{delay} seconds"), "url", out,
-                                   f"{checkpoint}/ranking", size, slide, n, trigger)
-    slide_s, size_s = duration_seconds(slide), duration_seconds(size)
-    timed = parsed.where(F.col("valid")).withColumn("t", F.unix_seconds("ts")).withColumn(
-        "_last_end", F.floor(F.col("t") / slide_s) * slide_s + size_s)
-    late_requests = timed.where((F.col("method") == "GET") & ~ends_with_any(F.col("url"), STATIC_SUFFIXES))
-    late = late_rows_live(late_requests.select("seq", "ts", "ip", "url", "t", "_last_end"), "t", delay,
-                          f"{out}/late", f"{checkpoint}/late", trigger, compare_col="_last_end")
-    return [ranking, quarantine, late]
-
-
-def hot_pages_exact_live(log: DataFrame, out: str, checkpoint: str, size: str = "10 minutes", slide: str = "5 seconds",
-                         n: int = 3, out_of_order_s: int = 1, lateness_s: int = 60,
-                         trigger: dict | None = None) -> StreamingQuery:
-    """The live hot-pages job with lateness judged line by line, in ``seq`` order (see ``exact_ranking_live``)."""
-    from shoplens.plans.pages import page_requests
+    return prepare
 
-    def prepare(lines: DataFrame) -> DataFrame:
-        parsed = parse_lines(lines)
-        return parsed.select("seq", "line", "ip", "url", F.unix_seconds("ts").alias("t"), "valid", page_requests().alias("counts"))
 
-    return exact_ranking_live(log, prepare, "url", ["seq"], out, checkpoint, duration_seconds(size), duration_seconds(slide), n,
-                              out_of_order_s + lateness_s, trigger)
+HOT_ITEMS = Sliding(("item_id",), 3600, 300, 5)
+HOT_PAGES = Sliding(("url",), 600, 5, 3, delay=61)  # 1 s of disorder and 60 s of lateness
+MARKETING = Sliding(("channel", "behavior"), 3_600_000, 5000, per_second=1000, count="event_count")
 
 
-FEED_ORDER = ["broker_ts", "msg_partition", "msg_offset"]
+def hot_items_changelog_live(feed: DataFrame, out: str, checkpoint: str, what: Sliding = HOT_ITEMS, trigger: dict | None = None) -> StreamingQuery:
+    """The hot-items ranking with its revisions, lateness judged message by message in broker order (see ``exact_windows_live``)."""
+    return exact_windows_live(feed, _feed_rows(F.col("item_id")), what, FEED_ORDER, out, checkpoint, trigger)
 
 
-def _feed_rows(value: Column):
-    """Turns feed messages into rows for the jobs under record watermarks; page views count, by ``value``."""
-    def prepare(messages: DataFrame) -> DataFrame:
-        return parse_feed(messages).select(*FEED_ORDER, "value", F.col("epoch_s").alias("t"), "valid", F.col("behavior").eqNullSafe("pv").alias("counts"), value)
+def hot_items_files_live(actions: DataFrame, out: str, checkpoint: str, what: Sliding = HOT_ITEMS, trigger: dict | None = None) -> StreamingQuery:
+    """The hot-items ranking over files of the action log, which don't say in which order their rows arrived."""
+    def prepare(rows: DataFrame) -> DataFrame:
+        return rows.select("user_id", "item_id", F.col("epoch_s").alias("t"), F.col("epoch_s").isNotNull().alias("valid"), F.col("behavior").eqNullSafe("pv").alias("counts"))
+
+    return exact_windows_live(actions, prepare, what, None, out, checkpoint, trigger)
 
-    return prepare
 
+def hot_pages_live(log: DataFrame, out: str, checkpoint: str, what: Sliding = HOT_PAGES, trigger: dict | None = None) -> StreamingQuery:
+    """The live hot-pages job, lateness judged line by line in ``seq`` order (see ``exact_windows_live``)."""
+    from shoplens.plans.pages import page_requests
+
+    def prepare(lines: DataFrame) -> DataFrame:
+        return parse_lines(lines).select("seq", "line", "ip", "url", F.unix_seconds("ts").alias("t"), "valid", page_requests().alias("counts"))
 
-def hot_items_exact_live(feed: DataFrame, out: str, checkpoint: str, size: str = "1 hour", slide: str = "5 minutes",
-                         n: int = 5, delay_s: int = 0, trigger: dict | None = None) -> StreamingQuery:
-    """The live hot-items job with lateness judged message by message, in broker order (see ``exact_ranking_live``)."""
-    return exact_ranking_live(feed, _feed_rows(F.col("item_id")), "item_id", FEED_ORDER, out, checkpoint, duration_seconds(size),
-                              duration_seconds(slide), n, delay_s, trigger)
+    return exact_windows_live(log, prepare, what, ["seq"], out, checkpoint, trigger)
+
+
+def marketing_live(events: DataFrame, out: str, checkpoint: str, what: Sliding = MARKETING, order: list[str] | None = None,
+                   trigger: dict | None = None) -> StreamingQuery:
+    """Marketing events (uninstalls excluded) per sliding window, by any of channel and behavior."""
+    def prepare(rows: DataFrame) -> DataFrame:
+        counts = ~F.col("behavior").eqNullSafe("UNINSTALL")
+        return rows.select(*(order or []), "channel", "behavior", F.col("epoch_ms").alias("t"), F.col("epoch_ms").isNotNull().alias("valid"), counts.alias("counts"))
+
+    return exact_windows_live(events, prepare, what, order, out, checkpoint, trigger)
 
 
 def visitors_exact_live(feed: DataFrame, out: str, checkpoint: str, value: Column, delay_s: int = 0,
@@ -258,60 +190,6 @@ def visitors_bitmap_live(feed: DataFrame, store_path: str, checkpoint: str, dela
     return _start(chunks.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, trigger)
 
 
-def sliding_counts_live(events: DataFrame, keys: list[str], ts_col: str, size_s: int, slide_s: int,
-                        store_path: str, checkpoint: str, delay: str = "0 seconds",
-                        trigger: dict | None = None) -> StreamingQuery:
-    """Keep sliding-window counts current in a store keyed by (window end, keys).
-
-    Events are counted per slide-long pane in update mode, so each event costs
-    one state update however many windows overlap.  Each micro-batch upserts
-    the changed panes and recounts only the windows those panes belong to,
-    with the same sweep as the batch jobs.  Replaying a micro-batch rewrites
-    the same rows.
-
-    Panes are kept for a window's size beyond ``delay``, so an event too late for
-    some of its windows still counts in those that are open.  A window is closed
-    once an earlier micro-batch had an event ``delay`` or more after its end.
-    """
-    per_window = size_s // slide_s
-    panes = (events.withWatermark(ts_col, f"{delay} {size_s} seconds")
-             .groupBy(F.window(ts_col, f"{slide_s} seconds").alias("pane"), *keys)
-             .agg(F.count(F.lit(1)).alias("n"), F.max(ts_col).alias("latest")))
-    pane_store = KeyedStore(f"{store_path}/panes", [*keys, "p"], snapshot_every=SNAPSHOT_EVERY)
-    window_store = KeyedStore(f"{store_path}/windows", ["window_end", *keys])
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        changed = batch.select(*keys, (F.unix_seconds("pane.start") / slide_s).cast("long").alias("p"), "n", "latest")
-        earlier = pane_store.read(spark, before_batch=batch_id)
-        closed = None if earlier is None else earlier.agg(
-            F.unix_micros(F.max("latest") - F.expr(f"INTERVAL '{delay}'"))).first()[0]
-        pane_store.upsert(changed, batch_id)
-        lo, hi = changed.agg(F.min("p"), F.max("p")).first()
-        if lo is None:
-            return
-        near = pane_store.read(spark).where(F.col("p").between(lo - per_window + 1, hi + per_window - 1))
-        ranges = near.withColumn("_f", F.col("p") + 1).withColumn("_l", F.col("p") + per_window)
-        counts = cover_counts(ranges, keys, "_f", "_l", max(per_window, 256), weight=F.col("n"),
-                              out_point="_e", out_count="event_count")
-        counts = counts.where(F.col("_e").between(lo + 1, hi + per_window))
-        if closed is not None:
-            counts = counts.where(F.col("_e") * slide_s * 1_000_000 > closed)
-        window_store.upsert(counts.select(F.timestamp_seconds(F.col("_e") * slide_s).alias("window_end"), *keys,
-                                          "event_count"), batch_id)
-
-    return _start(panes.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, trigger)
-
-
-def marketing_live(events: DataFrame, store_path: str, checkpoint: str,
-                   keys: tuple[str, ...] = ("channel", "behavior"), size_s: int = 3600, slide_s: int = 5,
-                   delay: str = "0 seconds", trigger: dict | None = None) -> StreamingQuery:
-    """Marketing events (uninstalls excluded) per sliding window, kept current in a keyed store."""
-    ev = (events.where(~F.col("behavior").eqNullSafe("UNINSTALL") & F.col("epoch_ms").isNotNull())
-          .withColumn("ts", F.timestamp_millis("epoch_ms")))
-    return sliding_counts_live(ev, list(keys), "ts", size_s, slide_s, store_path, checkpoint, delay, trigger)
-
-
 def tx_pay_match_live(orders: DataFrame, receipts: DataFrame, out: str, checkpoint: str,
                       lower: int = -3, upper: int = 5, delay: str = "10 seconds",
                       trigger: dict | None = None) -> StreamingQuery:

@@ -1,4 +1,4 @@
-"""Idempotent micro-batch sinks: per-batch files, a keyed upsert store, and changelogs.
+"""Idempotent micro-batch sinks: per-batch files and a keyed upsert store.
 
 ``foreachBatch`` may run a micro-batch again after a failure.  Every writer
 here overwrites the folder of its own batch id, so a replayed batch leaves the
@@ -98,17 +98,3 @@ class KeyedStore:
         newest = Window.partitionBy(*self.keys).orderBy(F.col(BATCH_COL).desc())
         return (raw.withColumn("_rn", F.row_number().over(newest))
                 .where("_rn = 1").drop("_rn", BATCH_COL))
-
-
-def changelog(old: DataFrame | None, new: DataFrame, group_keys: list[str], cols: list[str]) -> DataFrame:
-    """Rows to retract ('-') and add ('+') so the groups in ``new`` go from ``old`` to ``new``.
-
-    Only groups (e.g. windows) present in ``new`` are compared; untouched
-    groups produce no change rows.
-    """
-    if old is None:
-        return new.select(F.lit("+").alias("op"), *cols)
-    old = old.join(new.select(*group_keys).distinct(), group_keys, "left_semi")
-    removed = old.select(*cols).exceptAll(new.select(*cols)).select(F.lit("-").alias("op"), *cols)
-    added = new.select(*cols).exceptAll(old.select(*cols)).select(F.lit("+").alias("op"), *cols)
-    return removed.unionByName(added)

@@ -8,6 +8,7 @@ from helpers import assert_same_rows, duckdb_rows, spark_rows
 from shoplens.plans import pages, replay, streams
 from shoplens.session import work_dir
 from shoplens.sources.tables import read_table
+from shoplens.streaming import live
 from shoplens.streaming.arrivals import Outputs, current_rows, final_ranking, ranking_changes
 
 CHANGES = "op string, window_end long, rank int, item_id long"
@@ -18,6 +19,7 @@ CHANGES = "op string, window_end long, rank int, item_id long"
     (streams.hot_pages_stream_job, pages.HOT_PAGES_DUCKDB),
     (streams.hot_items_stream_job, replay.HOT_ITEMS_STREAM_DUCKDB),
     (streams.hot_items_changelog_final_job, replay.HOT_ITEMS_STREAM_DUCKDB),
+    (streams.marketing_by_channel_final_job, replay.MARKETING_BY_CHANNEL_FINAL_DUCKDB),
     (streams.page_views_stream_job, replay.PAGE_VIEWS_STREAM_DUCKDB),
     (streams.unique_visitors_stream_job, replay.UNIQUE_VISITORS_STREAM_DUCKDB),
     (streams.unique_visitors_bitmap_stream_job, replay.UNIQUE_VISITORS_BITMAP_STREAM_DUCKDB),
@@ -34,7 +36,7 @@ def test_late_and_unreadable_lines_go_aside_once(spark, odd_dir):
     unreadable = Outputs(out).read(spark, "quarantine").select("seq")
     valid = duckdb_rows(pages.PAGE_LINES_DUCKDB + " SELECT seq FROM v WHERE NOT valid", odd_dir)
     assert spark_rows(unreadable) == valid
-    assert_same_rows(final_ranking(out, spark, "url", 600, 5, 3, 61), pages.HOT_PAGES_DUCKDB, odd_dir)
+    assert_same_rows(final_ranking(out, spark, live.HOT_PAGES), pages.HOT_PAGES_DUCKDB, odd_dir)
 
 
 def test_upserted_counts_are_those_of_all_windows(spark, sf_small):
@@ -83,5 +85,5 @@ def test_a_changelog_gives_the_last_table(spark):
 def test_an_empty_log_leaves_no_ranking(spark, sf_small):
     log = read_table(spark, sf_small, "access_log").where("false")
     base = streams.in_arrival_order(log, "no-lines", "seq", 2, lambda lines, base: [
-        streams.live.hot_pages_exact_live(lines, f"{base}/out", f"{base}/ck", trigger=streams.AVAILABLE_NOW)])
-    assert final_ranking(f"{base}/out", spark, "url", 600, 5, 3, 61).count() == 0
+        live.hot_pages_live(lines, f"{base}/out", f"{base}/ck", trigger=streams.AVAILABLE_NOW)])
+    assert final_ranking(f"{base}/out", spark, live.HOT_PAGES).count() == 0

@@ -10,6 +10,7 @@ import datetime as dt
 import os
 import random
 import tempfile
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from shoplens.plans import ads, items, logins, orders, traffic
 from shoplens.sources.behavior_feed import parse_feed
 from shoplens.sources.schemas import AD_CLICK_LOG, BEHAVIOR_FEED, LOGIN_LOG, ORDER_LOG
 from shoplens.streaming import alerts, live
+from shoplens.streaming.arrivals import final_counts, final_ranking
 from shoplens.streaming.live import visitors_bitmap_live
 from shoplens.streaming.sinks import KeyedStore, read_batches
 from shoplens.streaming.sources import log_stream
@@ -198,7 +200,7 @@ def test_late_rows_side_output(spark):
 def test_marketing_live_store_matches_batch(spark):
     from shoplens.plans import marketing
     from shoplens.sources.schemas import MARKETING_EVENTS
-    from shoplens.streaming.live import marketing_live
+    from shoplens.streaming.live import MARKETING, marketing_live
 
     rnd = random.Random(13)
     rows, t = [], T0 * 1000
@@ -209,9 +211,9 @@ def test_marketing_live_store_matches_batch(spark):
     base = tempfile.mkdtemp(prefix="stream-")
     write_files(spark, rows, MARKETING_EVENTS, f"{base}/src", 5)
     stream = log_stream(spark, f"{base}/src/*", "marketing_events", max_files_per_trigger=1)
-    marketing_live(stream, f"{base}/store", f"{base}/ck", size_s=60, slide_s=5,
-                   trigger={"availableNow": True}).awaitTermination()
-    got = KeyedStore(f"{base}/store/windows", ["window_end", "channel", "behavior"]).read(spark)
+    minute = replace(MARKETING, size=60_000)
+    marketing_live(stream, f"{base}/out", f"{base}/ck", minute, trigger={"availableNow": True}).awaitTermination()
+    got = final_counts(f"{base}/out", spark, minute)
     got = {(r.window_end, r.channel, r.behavior, r.event_count) for r in got.collect()}
     want = marketing.marketing_by_channel(spark.createDataFrame(rows, MARKETING_EVENTS), 60_000, 5_000)
     assert got == {(r.window_end, r.channel, r.behavior, r.event_count) for r in want.collect()}
@@ -220,7 +222,7 @@ def test_marketing_live_store_matches_batch(spark):
 def test_hot_pages_live_matches_batch_and_routes_late_lines(spark):
     from shoplens.plans import pages
     from shoplens.sources.schemas import ACCESS_LOG
-    from shoplens.streaming.live import hot_pages_live
+    from shoplens.streaming.live import HOT_PAGES, hot_pages_live
 
     fmt = "%d/%m/%Y:%H:%M:%S"
 
@@ -239,13 +241,12 @@ def test_hot_pages_live_matches_batch_and_routes_late_lines(spark):
     write_files(spark, rows, ACCESS_LOG, f"{base}/src", 4)
     write_files(spark, [late_row], ACCESS_LOG, f"{base}/src", 1, prefix="zlate")
     stream = log_stream(spark, f"{base}/src/*", "access_log", max_files_per_trigger=1)
-    for q in hot_pages_live(stream, f"{base}/out", f"{base}/ck", trigger={"availableNow": True}):
-        q.awaitTermination()
-    got = KeyedStore(f"{base}/out/ranking", ["window_end", "rank"]).read(spark)
+    hot_pages_live(stream, f"{base}/out", f"{base}/ck", trigger={"availableNow": True}).awaitTermination()
+    got = final_ranking(f"{base}/out", spark, HOT_PAGES)
     got = {(r.window_end, r.rank, r.url, r.view_count) for r in got.collect()}
     want = pages.hot_pages(spark.createDataFrame(rows + [late_row], ACCESS_LOG))
     assert got == {(r.window_end, r.rank, r.url, r.view_count) for r in want.collect()}
-    assert {r.seq for r in read_batches(spark, f"{base}/out/late/rows").collect()} == {502}
+    assert {r.seq for r in read_batches(spark, f"{base}/out/late").collect()} == {502}
     assert {r.seq for r in spark.read.parquet(f"{base}/out/quarantine").collect()} == {500}
 
 
@@ -254,7 +255,7 @@ def test_hot_items_changelog_nets_to_batch_ranking(spark):
 
     from shoplens.plans import items
     from shoplens.sources.behavior_feed import parse_feed
-    from shoplens.streaming.live import hot_items_changelog_live
+    from shoplens.streaming.live import HOT_ITEMS, hot_items_changelog_live
 
     rnd = random.Random(29)
     rows, t = [], T0
@@ -270,7 +271,7 @@ def test_hot_items_changelog_nets_to_batch_ranking(spark):
 
     flush = (1000, 0, dt.datetime.fromtimestamp(FAR, dt.timezone.utc), f"1,99,3,pv,{FAR}")
     base = run_in_two_halves(spark, rows, BEHAVIOR_FEED, "behavior_feed", start, flush)
-    log = read_batches(spark, f"{base}/out/changelog").collect()
+    log = read_batches(spark, f"{base}/out/changes").where("op <> '='").collect()
     assert {r.op for r in log} == {"+", "-"} and len({r.batch_id for r in log}) > 2
     net = {}
     for r in log:
@@ -278,7 +279,7 @@ def test_hot_items_changelog_nets_to_batch_ranking(spark):
         net[row] = net.get(row, 0) + (1 if r.op == "+" else -1)
     assert set(net.values()) <= {0, 1}
     got = {row for row, k in net.items() if k == 1}
-    ranking = KeyedStore(f"{base}/out/ranking", ["window_end", "rank"]).read(spark)
+    ranking = final_ranking(f"{base}/out", spark, HOT_ITEMS)
     assert got == {(r.window_end, r.rank, r.item_id, r.view_count) for r in ranking.collect()}
     feed = spark.createDataFrame(rows + [flush], BEHAVIOR_FEED)
     actions = parse_feed(feed).where(F.col("valid"))
@@ -309,7 +310,7 @@ def test_province_counts_live_chain_matches_batch(spark):
 
 def test_late_marketing_events_count_in_windows_still_open(spark):
     from shoplens.sources.schemas import MARKETING_EVENTS
-    from shoplens.streaming.live import marketing_live
+    from shoplens.streaming.live import MARKETING, marketing_live
 
     batches = [[0, 20, 40], [45, 22, 90], [95, 41, 27]]
     base = tempfile.mkdtemp(prefix="stream-")
@@ -323,9 +324,9 @@ def test_late_marketing_events_count_in_windows_still_open(spark):
     rows = [(1, "Click", "wechat", (T0 + s) * 1000) for seconds in batches for s in seconds]
     write_files(spark, rows, MARKETING_EVENTS, f"{base}/src", 3)
     stream = log_stream(spark, f"{base}/src/*", "marketing_events", max_files_per_trigger=1)
-    marketing_live(stream, f"{base}/store", f"{base}/ck", size_s=60, slide_s=5,
-                   trigger={"availableNow": True}).awaitTermination()
-    got = KeyedStore(f"{base}/store/windows", ["window_end", "channel", "behavior"]).read(spark)
+    minute = replace(MARKETING, size=60_000)
+    marketing_live(stream, f"{base}/out", f"{base}/ck", minute, trigger={"availableNow": True}).awaitTermination()
+    got = final_counts(f"{base}/out", spark, minute)
     got = got.select(F.unix_seconds("window_end").alias("end"), "event_count").collect()
     assert {r.end - T0: r.event_count for r in got} == want
 
