@@ -10,9 +10,9 @@ collects them in a side output.
 from __future__ import annotations
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shoplens.functions.time import duration_seconds, epoch_day_at_offset
 from shoplens.streaming import processors as P
@@ -25,9 +25,23 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 cloudpickle.register_pickle_by_value(P)
 
 
-def _use_rocksdb(df: DataFrame) -> None:
-    # transformWithState keeps its state in RocksDB.
-    df.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+def _begin(writer: DataStreamWriter, spark: SparkSession, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    """Start a query whose state is in RocksDB, as transformWithState needs it.
+
+    A query takes the session's settings when it starts, so the session gets its own
+    state store back at once.
+    """
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, ROCKSDB)
+    try:
+        writer = writer.option("checkpointLocation", checkpoint).outputMode("append")
+        return (writer.trigger(**trigger) if trigger else writer).start()
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
 
 
 def run_pattern(events: DataFrame, keys: list[str], pattern: P.Pattern, delay: str | None,
@@ -38,7 +52,6 @@ def run_pattern(events: DataFrame, keys: list[str], pattern: P.Pattern, delay: s
     With ``chained``, the output's ``event_ts`` carries the watermark on, so a
     windowed aggregation can follow in the same query.
     """
-    _use_rocksdb(events)
     staged = events if delay is None else _timed(events, delay)
     return (staged.groupBy(*keys)
             .transformWithState(P.OrderedPatternProcessor(pattern), P.OUTPUT_SCHEMA, "append", "EventTime",
@@ -56,11 +69,7 @@ def _events(df: DataFrame, kind: Column, a: Column | None = None, b: Column | No
 
 
 def _sink(df: DataFrame, path: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
-    writer = df.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint) \
-        .outputMode("append")
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start()
+    return _begin(df.writeStream.format("parquet").option("path", path), df.sparkSession, checkpoint, trigger)
 
 
 def login_alerts(logins: DataFrame, pattern: P.Pattern, delay: str = "3 seconds") -> DataFrame:
@@ -105,8 +114,7 @@ def order_pay_timeout_live(orders: DataFrame, out: str, checkpoint: str, within:
         write_batch(batch.where("result = 'timeout'"), f"{out}/timeout", batch_id)
         batch.unpersist()
 
-    writer = rows.writeStream.foreachBatch(route).option("checkpointLocation", checkpoint).outputMode("append")
-    return (writer.trigger(**trigger) if trigger else writer).start()
+    return _begin(rows.writeStream.foreachBatch(route), rows.sparkSession, checkpoint, trigger)
 
 
 def order_status_live(orders: DataFrame, out: str, checkpoint: str, timeout: int = 900, grace: int = 900,
@@ -122,18 +130,21 @@ def order_status_live(orders: DataFrame, out: str, checkpoint: str, timeout: int
 
 
 def tx_pay_reconcile_live(orders: DataFrame, receipts: DataFrame, out: str, checkpoint: str, lower: int = -5,
-                          upper: int = 3, delay: str = "10 seconds", remember: str = "1 day",
+                          upper: int = 3, delay: str = "10 seconds", remember: str | None = None,
                           trigger: dict | None = None) -> StreamingQuery:
     """One-to-one reconciliation: matches, unmatched pays and unmatched receipts to a folder of ``out`` each.
 
     The k-th pay of a transaction meets its k-th receipt.  An unmatched row is
-    reported when its wait has ended, by the slower log's watermark.
+    reported when its wait has ended, by the slower log's watermark.  A transaction
+    with an unmatched row keeps a small count, so that a partner that comes days
+    later still meets the right row; ``remember`` frees it after such a time without
+    new rows, for logs whose transactions surely don't return.
     """
     pays = orders.where(F.col("tx_id").isNotNull() & (F.col("tx_id") != "") & F.col("epoch_s").isNotNull())
     sides = [_events(pays, F.lit("pay"), a=F.col("order_id")),
              _events(receipts.where(F.col("epoch_s").isNotNull()), F.lit("receipt"), a=F.col("pay_channel"))]
     both = [_timed(s.select("tx_id", "t", "seq", "kind", "a", "b"), delay) for s in sides]
-    pattern = P.OneToOne(lower, upper, duration_seconds(remember))
+    pattern = P.OneToOne(lower, upper, None if remember is None else duration_seconds(remember))
     found = run_pattern(both[0].unionByName(both[1]), ["tx_id"], pattern, None)
     notes = F.from_json("note", "array<string>")
     rows = found.select(F.col("key").alias("tx_id"), F.get(notes, 0).cast("long").alias("order_id"),
@@ -147,8 +158,7 @@ def tx_pay_reconcile_live(orders: DataFrame, receipts: DataFrame, out: str, chec
             write_batch(batch.where(F.col("outcome") == outcome), f"{out}/{outcome}", batch_id)
         batch.unpersist()
 
-    writer = rows.writeStream.foreachBatch(route).option("checkpointLocation", checkpoint).outputMode("append")
-    return (writer.trigger(**trigger) if trigger else writer).start()
+    return _begin(rows.writeStream.foreachBatch(route), rows.sparkSession, checkpoint, trigger)
 
 
 def click_cap_live(clicks: DataFrame, out: str, checkpoint: str, limit: int = 100, offset_hours: int = 8,
@@ -177,8 +187,7 @@ def click_cap_live(clicks: DataFrame, out: str, checkpoint: str, limit: int = 10
                                                             F.col("note").alias("message")), f"{out}/warnings", batch_id)
         batch.unpersist()
 
-    writer = rows.writeStream.foreachBatch(route).option("checkpointLocation", checkpoint).outputMode("append")
-    return (writer.trigger(**trigger) if trigger else writer).start()
+    return _begin(rows.writeStream.foreachBatch(route), rows.sparkSession, checkpoint, trigger)
 
 
 def late_rows_live(log: DataFrame, t_col: str, delay_s: int, out: str, checkpoint: str,

@@ -311,10 +311,10 @@ class OneToOne(Pattern):
     A pair is 'matched' if the receipt comes ``lower`` to ``upper`` seconds after the
     pay, otherwise both are unmatched.  A row whose partner can no longer come in
     time is reported at once, and only counted until its partner has passed by.
-    That count is forgotten after ``remember`` seconds without a new row.
+    That count is kept, or forgotten after ``remember`` seconds without a new row.
     """
 
-    def __init__(self, lower: int, upper: int, remember: int):
+    def __init__(self, lower: int, upper: int, remember: int | None = None):
         self.lower, self.upper, self.remember = lower, upper, remember
 
     def start(self):
@@ -355,11 +355,11 @@ class OneToOne(Pattern):
         while memo["waiting"] and memo["waiting"][0][0] + self._wait(memo) < watermark:
             out.append(self._alone(memo["side"], memo["waiting"].pop(0)))
             memo["reported"] += 1
-        if memo["reported"] and not memo["waiting"] and memo["last_t"] + self.remember < watermark:
+        if self.remember is not None and memo["reported"] and not memo["waiting"] and memo["last_t"] + self.remember < watermark:
             memo.update(self.start())
         return out
 
     def deadline(self, memo):
         if memo["waiting"]:
             return memo["waiting"][0][0] + self._wait(memo) + 1
-        return memo["last_t"] + self.remember + 1 if memo["reported"] else None
+        return memo["last_t"] + self.remember + 1 if memo["reported"] and self.remember is not None else None

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shoplens.plans import ads, items, logins, orders, traffic
 from shoplens.sources.behavior_feed import parse_feed
 from shoplens.sources.schemas import AD_CLICK_LOG, BEHAVIOR_FEED, LOGIN_LOG, ORDER_LOG
-from shoplens.streaming import alerts, live
+from shoplens.streaming import alerts, live, processors
 from shoplens.streaming.arrivals import final_counts, final_ranking
 from shoplens.streaming.live import visitors_bitmap_live
 from shoplens.streaming.sinks import KeyedStore, read_batches
@@ -394,6 +394,16 @@ def test_live_reconciliation_is_one_to_one(spark):
     assert {r[-1] for r in want} == set(payments.OUTCOMES)
 
 
+def test_a_receipt_days_late_meets_its_own_pay():
+    """Made-up events: the second pay is matched with its own receipt, not with the late one of the first."""
+    pairs = processors.OneToOne(-5, 3)
+    memo, out, day = pairs.start(), [], 86_400
+    for t, kind, seq in [(0, "pay", 1), (2 * day, "receipt", 1), (2 * day + 60, "pay", 2), (2 * day + 61, "receipt", 2)]:
+        out += pairs.expire(memo, t) + pairs.step(memo, {"t": t, "seq": seq, "kind": kind, "a": None})
+    assert [r[0] for r in out] == ["unmatched_pay", "unmatched_receipt", "matched"]
+    assert memo == pairs.start()
+
+
 def test_file_stream_ranks_the_last_windows_too(spark, sf_small):
     from shoplens.plans import items, streams
 
