@@ -12,47 +12,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "unknown"
-#: Notices and opening sentences of common licences, by family.
-TEMPLATES = {
-    "MIT": [
-        "Released under the MIT License.",
-        "This project is licensed under the terms of the MIT license.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
-    ],
-    "Apache": [
-        "Licensed under the Apache License, Version 2.0.",
-        "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License.",
-    ],
-    "GPL": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
-        "Released under the GPL, version 2 or later.",
-    ],
-    "LGPL": [
-        "This library is licensed under the GNU Lesser General Public License, version 2.1.",
-        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",
-    ],
-    "BSD": [
-        "Released under the BSD 3-Clause License.",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-    ],
-    "MPL": [
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-        "Licensed under the Mozilla Public License, version 2.0.",
-    ],
-    "CC BY": [
-        "Licensed under CC BY 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    ],
-    "CC BY-NC": [
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-    ],
-    "Public domain": [
-        "This is free and unencumbered software released into the public domain.",
-        "Dedicated to the public domain under CC0 1.0 Universal.",
-    ],
+#: Names of common licences, by family.
+NAMES = {
+    "MIT": ["MIT License", "MIT"],
+    "ISC": ["ISC License", "ISC"],
+    "Apache": ["Apache License, Version 2.0", "Apache-2.0"],
+    "GPL": ["GNU General Public License, version 3", "GPL, version 2 or later", "GPL-3.0-only"],
+    "LGPL": ["GNU Lesser General Public License, version 2.1", "LGPL-2.1-or-later"],
+    "AGPL": ["GNU Affero General Public License, version 3", "AGPL-3.0-only"],
+    "BSD": ["BSD 3-Clause License", "BSD-2-Clause"],
+    "MPL": ["Mozilla Public License, version 2.0", "MPL-2.0"],
+    "EPL": ["Eclipse Public License, Version 2.0", "EPL-2.0"],
+    "BSL": ["Boost Software License, Version 1.0", "BSL-1.0"],
+    "CC BY": ["CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
+    "CC BY-SA": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
+    "CC BY-ND": ["CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0 International License"],
+    "CC BY-NC": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "CC BY-NC-SA": ["CC BY-NC-SA 4.0", "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"],
+    "CC BY-NC-ND": ["CC BY-NC-ND 4.0", "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"],
+    "Public domain": ["CC0 1.0 Universal", "Unlicense"],
 }
+#: How a notice names its licence.
+NOTICES = [
+    "Released under the {}.", "Licensed under the {}.", "Licensed under {}.", "This work is licensed under a {}.",
+    "This project is licensed under the terms of the {}.", "License: {}", "SPDX-License-Identifier: {}",
+]
+#: Opening sentences of licences and of the notices that they ask for.
+OPENINGS = {
+    "MIT": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"],
+    "ISC": ["Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted"],
+    "Apache": ["Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License."],
+    "GPL": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"],
+    "LGPL": ["This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License"],
+    "AGPL": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License"],
+    "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"],
+    "MPL": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "EPL": ["This program and the accompanying materials are made available under the terms of the Eclipse Public License"],
+    "Public domain": ["This is free and unencumbered software released into the public domain.", "Dedicated to the public domain under CC0 1.0 Universal."],
+}
+TEMPLATES = {family: [*(n.format(name) for name in names for n in NOTICES), *OPENINGS.get(family, [])] for family, names in NAMES.items()}
+#: Made up: what other licences are called; notices of these and of names of ordinary words belong to no family.
+OTHER_NAMES = ["{} License", "{} Public License, version 1.0", "{} Software License", "{} General License", "{}-1.0", "{} agreement", "{}"]
 #: Sentences with a licence's words that grant none.
 OTHER = [
     "He renewed his driving license at the public office.",
@@ -67,12 +67,16 @@ OTHER = [
 #: Most paragraphs of the corpus that stand for text without a notice in training.
 BACKGROUND = 2000
 VARIANTS = 60
+#: Worn copies of each template in training, and notices of other licences for each way to write one.
+COPIES, OTHERS = 12, 300
 STEPS = 400
 SEED = 5
 #: Least calibrated probability, and least share of a paragraph's word pairs that its family's templates hold;
 #: a passage of a longer paragraph must hold more than this share of a template's.
 MIN_PROBABILITY = 0.5
 MIN_SIMILARITY = 0.5
+#: The same for a line that holds no whole notice, as where a licence's sentence is broken into lines.
+MIN_LINE_SIMILARITY = 0.75
 #: Words on both sides of a passage that are classified with it; they tell CC BY from CC BY-NC.
 MARGIN = 2
 
@@ -105,6 +109,8 @@ class Classifier:
 
     def __post_init__(self) -> None:
         self.all_pairs = set().union(*self.pairs.values())
+        # What tells a family from the others: word pairs that only its own templates have.
+        self.own = {f: p - set().union(*(q for g, q in self.pairs.items() if g != f)) for f, p in self.pairs.items()}
         self.templates = [(family, pairs_of(words_of(t))) for family, templates in TEMPLATES.items() for t in templates]
 
     def classify(self, words: list[str]) -> tuple[str, float]:
@@ -130,20 +136,25 @@ class Classifier:
         if not shared:
             return []
         found = []
-        if len(shared) >= MIN_SIMILARITY * len(pairs):
-            family, chance = self.classify(words)
-            if family != UNKNOWN and (similarity := len(pairs & self.pairs[family]) / len(pairs)) >= MIN_SIMILARITY:
-                found.append((family, chance, similarity))
         for wanted, template in self.templates:
             if len(template & shared) > MIN_SIMILARITY * len(template):
+                own = template & self.own[wanted]
                 for start, end, similarity in passages(words, template):
+                    if 2 * len(own & pairs_of(words[start:end])) < len(own):
+                        continue
                     family, chance = self.classify(words[max(start - MARGIN, 0) : end + MARGIN])
-                    if family == wanted:
-                        found.append((family, chance, similarity))
-        best = {}
-        for notice in sorted(found, key=lambda n: n[1:]):
-            if notice[1] >= MIN_PROBABILITY:
-                best[notice[0]] = notice
+                    if family == wanted and chance >= MIN_PROBABILITY:
+                        found.append((-similarity, start - end, start, end, family, chance))
+        if not found and len(shared) >= MIN_SIMILARITY * len(pairs):
+            family, chance = self.classify(words)
+            if family != UNKNOWN and chance >= MIN_PROBABILITY and pairs & self.own[family] and (similarity := len(pairs & self.pairs[family]) / len(pairs)) >= MIN_LINE_SIMILARITY:
+                found.append((-similarity, -len(words), 0, len(words), family, chance))
+        # Where passages of several families overlap, the one most like its template is the notice.
+        best, used = {}, {}
+        for similarity, _, start, end, family, chance in sorted(found):
+            if all(used.get(i, family) == family for i in range(start, end)):
+                used.update(dict.fromkeys(range(start, end), family))
+                best.setdefault(family, (family, chance, -similarity))
         return sorted(best.values())
 
 
@@ -184,9 +195,17 @@ def train(background: list[str]) -> Classifier:
     for family, templates in enumerate(TEMPLATES.values()):
         for template in templates:
             words = template.split()
-            for _ in range(VARIANTS):
-                kept = [w for w in words if rng.random() > 0.05]
-                examples.append((" ".join(kept), family))
+            named = len(words) < 12  # in a short notice every word may matter
+            for _ in range(COPIES):
+                examples.append((" ".join(w for w in words if named or rng.random() > 0.05), family))
+                if not named:  # such sentences are often broken into lines
+                    start = rng.integers(len(words) - 6)
+                    examples.append((" ".join(words[start : start + rng.integers(6, 12)]), family))
+    # Any word may name a licence that has no family, so the wording around a name proves nothing.
+    names = sorted({w for p in background for w in words_of(p) if len(w) > 2}) or ["own", "company", "proprietary", "house"]
+    for notice in NOTICES:
+        for name in rng.choice(names, OTHERS):
+            examples.append((notice.format(OTHER_NAMES[rng.integers(len(OTHER_NAMES))].format(name)), len(TEMPLATES)))
     known = sorted({g for t in [*sum(TEMPLATES.values(), []), *OTHER] for g in grams(t)})
     index = {g: i for i, g in enumerate(known)}
     inputs = np.zeros((len(examples), len(known)))
