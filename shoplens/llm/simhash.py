@@ -195,10 +195,12 @@ def near_duplicates(
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(codes.view(np.int64))], ["doc_id", "code"])
 
     prints = saved(columns.mapInArrow(fingerprints, f"doc_id {id_type}, code long"), "fingerprints")
-    codes = prints.groupBy("code").agg(F.min("doc_id").alias("first"))
+    codes = saved(prints.groupBy("code").agg(F.min("doc_id").alias("first")), "codes")
     roots = components(fingerprint_links(codes, radius))
     grouped = codes.join(roots, codes.code == roots.node, "left").select("code", "first", F.coalesce("root", "code").alias("root"))
-    heads = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
+    # Stored, so that Spark deals out both sides of the join and can split a large group.
+    grouped = saved(grouped, "grouped-codes")
+    heads = saved(grouped.groupBy("root").agg(F.min("first").alias("component_id")), "heads")
     named = grouped.join(heads, "root").select("code", "component_id")
     return prints.join(named, "code").select(
         "doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id"
