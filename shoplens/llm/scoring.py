@@ -15,9 +15,14 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.tables import saved
 
-#: Words that the model predicts one by one; all others share a class by their ending.
+#: Words that are classes of their own; all others share a class by their ending.
 HEADS = 768
 ENDINGS = 256
+CLASSES = HEADS + ENDINGS
+#: Occurrences from which on a word has a vector of its own within its class.
+LEARNABLE = 32
+#: Pull of such a word's vector towards zero, where only its frequency counts.
+RIDGE = 4.0
 #: Words whose counts every task holds; only rarer ones are looked up by a join.
 FREQUENT = 1 << 17
 DIMENSIONS = 32
@@ -26,6 +31,9 @@ NOISE = 20
 SEED = 11
 
 _COUNTED = 1 << 19  # distinct words that a task counts before passing them on
+_PAIRED = 1 << 21  # words whose contexts a task counts before passing them on
+_PART = 1 << 16  # words whose vectors are looked up at once
+_RARE = pa.list_(pa.struct([("code", pa.int64()), ("context", pa.int64())]))
 _END = b""  # stands for the end of a text, before which any text begins
 
 
@@ -57,7 +65,8 @@ class Lexicon:
     codes: np.ndarray  # of frequent words, sorted
     counts: np.ndarray
     classes: np.ndarray  # a head's own class, else that of its ending
-    class_logs: np.ndarray  # log10 of the smoothed mass of each ending's words
+    masses: np.ndarray  # smoothed number of occurrences of each ending's words
+    least: int  # magnitude of the rarest word that is held
 
     def find(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The class of each token, and its place among the frequent words or -1."""
@@ -65,6 +74,11 @@ class Lexicon:
         known = self.codes[at] == codes
         return np.where(known, self.classes[at], HEADS + (codes & (ENDINGS - 1))), np.where(known, at, -1)
 
+    def learnable(self, classes: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Whether each token may be a word with a vector of its own."""
+        unknown = self.least > 64 * np.log2(LEARNABLE)
+        return (classes >= HEADS) & np.where(at >= 0, self.counts[at] >= LEARNABLE, unknown)
+
 
 @dataclass
 class Model:
@@ -112,6 +126,35 @@ def train(pairs: np.ndarray, dimensions: int = DIMENSIONS, steps: int = STEPS, n
     return Model(*values)
 
 
+def context_features(model: Model) -> np.ndarray:
+    """What the words within a class are predicted from: the vectors of the classes before them, and a constant."""
+    spread = np.maximum(model.contexts.std(0), 1e-6)
+    return np.column_stack([(model.contexts - model.contexts.mean(0)) / spread, np.ones(len(model.contexts))]).astype(np.float32)
+
+
+def fit_words(seen: np.ndarray, expected: np.ndarray, features: np.ndarray, noise: int = NOISE, steps: int = 12) -> np.ndarray:
+    """One vector for each word, from how often it was seen and expected in each context.
+
+    A word is told from ``noise`` times as many words drawn by frequency in its
+    class.  With the contexts' vectors given, no word's loss depends on another
+    word's vector, so each word is a small convex problem of its own, solved by
+    Newton steps of bounded length.
+    """
+    width = features.shape[1]
+    squares = (features[:, :, None] * features[:, None, :]).reshape(len(features), -1)
+    total, vectors = seen + noise * expected, np.zeros((len(seen), width), np.float32)
+    for _ in range(steps):
+        is_data = 1 / (1 + noise * np.exp(-np.clip(vectors @ features.T, -30, 30)))
+        slope = (seen - total * is_data) @ features - RIDGE * vectors
+        bend = ((total * is_data * (1 - is_data)) @ squares).reshape(-1, width, width) + RIDGE * np.eye(width, dtype=np.float32)
+        step = np.linalg.solve(bend, slope[:, :, None])[:, :, 0]
+        reach = np.abs(step @ features.T).max(1, keepdims=True)
+        vectors += step * np.minimum(1, 2 / np.maximum(reach, 1e-9))
+        if reach.max(initial=0) < 0.01:
+            break
+    return vectors
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def out() -> pa.RecordBatch:
         codes = np.fromiter(map(_codes.__getitem__, counts), np.int64, len(counts))
@@ -134,27 +177,98 @@ def _class_ids(text: str | None, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarr
 
 
 def _count_pairs(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iterator[pa.RecordBatch]:
-    n = HEADS + ENDINGS
-    counts = np.zeros(n * n, np.int64)
+    """Counts of (context, class) without a code, and of (context, word) for words that may have a vector."""
+    def of_words() -> pa.RecordBatch:
+        codes, contexts = (np.concatenate(part) for part in zip(*words, strict=True))
+        order = np.lexsort((contexts, codes))
+        codes, contexts = codes[order], contexts[order]
+        first = np.flatnonzero(np.append(True, (codes[1:] != codes[:-1]) | (contexts[1:] != contexts[:-1]))[: len(codes)])
+        n = np.diff(np.append(first, len(codes)))
+        return out(codes[first], contexts[first], codes[first] & (ENDINGS - 1), n)
+
+    def out(codes, contexts: np.ndarray, classes: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        codes = pa.nulls(len(n), pa.int64()) if codes is None else pa.array(codes)
+        return pa.RecordBatch.from_arrays([codes, *(pa.array(a.astype(np.int64)) for a in (contexts, classes, n))], ["code", "context", "class", "n"])
+
+    counts = np.zeros(CLASSES * CLASSES, np.int64)
+    words, held = [], 0
     for batch in batches:
-        for at in range(0, len(batch), 512):
-            ids = [_class_ids(t.as_py(), lexicon)[1] for t in batch.column(0)[at : at + 512]]
+        for start in range(0, len(batch), 512):
+            found = [_class_ids(t.as_py(), lexicon) for t in batch.column(0)[start : start + 512]]
+            codes, classes, at = (np.concatenate(part) for part in zip(*found, strict=True))
             # The end of each text is the context of the next one's first word.
-            ids = np.concatenate([ids[-1][-1:], *ids])
-            counts += np.bincount(ids[:-1] * n + ids[1:], minlength=n * n)
+            contexts = np.append(classes[-1], classes[:-1])
+            counts += np.bincount(contexts * CLASSES + classes, minlength=CLASSES * CLASSES)
+            own = lexicon.learnable(classes, at)
+            words.append((codes[own], contexts[own]))
+            held += int(own.sum())
+            if held >= _PAIRED:
+                yield of_words()
+                words, held = [], 0
+    if held:
+        yield of_words()
     pairs = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts[pairs])], ["pair", "n"])
+    yield out(None, pairs // CLASSES, pairs % CLASSES, counts[pairs])
+
+
+def _word_vectors(pairs: DataFrame, counts: DataFrame, table: np.ndarray, features: np.ndarray) -> DataFrame:
+    """``code, n, vector`` of every word outside the heads that occurs often enough, fitted where its counts meet."""
+    seen = pairs.where("code is not null").groupBy("code", "context").agg(F.sum("n").alias("times"))
+    # At most one entry for each class.
+    seen = seen.groupBy("code").agg(F.collect_list("context").alias("contexts"), F.collect_list("times").alias("times"))
+    # Expected in each context: the class's occurrences there, by the word's share in the class.
+    given = pairs.sparkSession.sparkContext.broadcast((features, (table[:, HEADS:] / np.maximum(table[:, HEADS:].sum(0), 1)).T.astype(np.float32)))
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        features, shares = given.value
+        for batch in batches:
+            for some in (batch.slice(i, 256) for i in range(0, len(batch), 256)):
+                codes, n = some.column("code").to_numpy(), some.column("n").to_numpy()
+                times = np.zeros((len(some), CLASSES), np.float32)
+                rows = np.repeat(np.arange(len(some)), some.column("contexts").value_lengths().to_numpy())
+                times[rows, some.column("contexts").flatten().to_numpy()] = some.column("times").flatten().to_numpy()
+                vectors = fit_words(times, shares[codes & (ENDINGS - 1)] * n[:, None].astype(np.float32), features)
+                yield pa.RecordBatch.from_arrays([some.column("code"), some.column("n"), pa.array(list(vectors), pa.list_(pa.float32()))], ["code", "n", "vector"])
+
+    often = counts.where(F.col("n") >= LEARNABLE)
+    return saved(often.join(seen, "code").select("code", "n", "contexts", "times").mapInArrow(fit, "code long, n long, vector array<float>"), "word-vectors")
+
+
+def _class_logs(vectors: DataFrame, lexicon: Lexicon, features: np.ndarray) -> np.ndarray:
+    """Log10 of what the words of each ending (column) add up to after each class (row)."""
+    shared = vectors.sparkSession.sparkContext.broadcast(features)
+
+    def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gained = np.zeros((ENDINGS, CLASSES))
+        for batch in batches:
+            for some in (batch.slice(i, 1024) for i in range(0, len(batch), 1024)):
+                factors = np.expm1(_matrix(some.column("vector"), shared.value.shape[1]) @ shared.value.T)
+                np.add.at(gained, some.column("code").to_numpy() & (ENDINGS - 1), factors * (some.column("n").to_numpy()[:, None] + 0.5))
+        cells = np.flatnonzero(gained)
+        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(gained.ravel()[cells])], ["cell", "gain"])
+
+    gained = vectors.mapInArrow(gains, "cell long, gain double").groupBy("cell").agg(F.sum("gain").alias("gain")).toPandas()
+    gained = np.bincount(gained["cell"].to_numpy(np.int64), gained["gain"].to_numpy(np.float64), ENDINGS * CLASSES).reshape(ENDINGS, CLASSES)
+    return np.log10(lexicon.masses + gained.T)
+
+
+def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, width).astype(np.float64)
+
+
+def _magnitude(n: str) -> Column:
+    return F.floor(F.log2(n) * 64)
 
 
 def _lexicon(counts: DataFrame) -> tuple[Lexicon, int, int]:
     """The lexicon, the number of tokens and the number of distinct ones."""
     end = _codes[_END]
     # The least count of a frequent word, from how many words have each magnitude.
-    size = F.floor(F.log2("n") * 64)
+    size = _magnitude("n")
     magnitudes = sorted(counts.where("n > 0").groupBy(size.alias("size")).count().collect(), reverse=True)
     held = np.cumsum([m["count"] for m in magnitudes]) <= FREQUENT
-    least = magnitudes[int(held.sum()) - 1]["size"] if held.any() else np.iinfo(np.int64).max
-    top = counts.where((F.col("code") == end) | ((F.col("n") > 0) & (size >= F.lit(int(least))))).toPandas()
+    least = int(magnitudes[int(held.sum()) - 1]["size"]) if held.any() else np.iinfo(np.int64).max
+    top = counts.where((F.col("code") == end) | ((F.col("n") > 0) & (size >= F.lit(least)))).toPandas()
     # The end of a text is always a head.
     top = top.assign(first=top["code"] != end).sort_values(["first", "n", "code"], ascending=[True, False, True])
     codes, n = top["code"].to_numpy(np.int64), top["n"].to_numpy(np.int64)
@@ -169,7 +283,7 @@ def _lexicon(counts: DataFrame) -> tuple[Lexicon, int, int]:
     mass -= np.bincount(heads & (ENDINGS - 1), n[:HEADS][n[:HEADS] > 0], ENDINGS)
     kinds -= np.bincount(heads & (ENDINGS - 1), minlength=ENDINGS)
     order = np.argsort(codes)
-    return Lexicon(codes[order], n[order], classes[order], np.log10(mass + 0.5 * (kinds + 1))), n_tokens, n_kinds
+    return Lexicon(codes[order], n[order], classes[order], mass + 0.5 * (kinds + 1), least), n_tokens, n_kinds
 
 
 def score(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -180,10 +294,11 @@ def score(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text_col
     base_score, score``.  A null or empty text is its end alone.  Without any
     document to learn from, all words are unknown and equally likely.
 
-    The model predicts a word's class from the word before it, and the word from
-    its frequency in its class; frequent words are classes of their own.  Counts
-    of words and of class pairs cover the whole corpus; the pairs' table has at
-    most (HEADS + ENDINGS)^2 cells and is all that training needs.
+    The model predicts a word's class from the class before it; the most frequent
+    words are classes of their own.  Within a class, every word that occurs
+    ``LEARNABLE`` times has a vector that tells how well it fits the context; their
+    number grows with the corpus, and they are fitted in Spark tasks.  Rarer words
+    go by their frequency.  All probabilities are normalised.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text_column).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
@@ -193,14 +308,22 @@ def score(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text_col
     counts = saved(learned.mapInArrow(_count_words, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")), "word-counts")
     lexicon, n_tokens, n_kinds = _lexicon(counts)
     shared = context.broadcast(lexicon)
-    pairs = learned.mapInArrow(lambda b: _count_pairs(b, shared.value), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
-    n_classes = HEADS + ENDINGS
-    table = np.bincount(pairs["pair"].to_numpy(np.int64), pairs["n"].to_numpy(np.float64), n_classes**2).reshape(n_classes, n_classes)
-    model = context.broadcast(train(table))
+    pairs = saved(learned.mapInArrow(lambda b: _count_pairs(b, shared.value), "code long, context long, class long, n long"), "word-pairs")
+    of_classes = pairs.where("code is null").groupBy("context", "class").agg(F.sum("n").alias("n")).toPandas()
+    cells = of_classes["context"].to_numpy(np.int64) * CLASSES + of_classes["class"].to_numpy(np.int64)
+    table = np.bincount(cells, of_classes["n"].to_numpy(np.float64), CLASSES**2).reshape(CLASSES, CLASSES)
+    trained = train(table)
+    features = context_features(trained)
+    vectors = _word_vectors(pairs, counts, table, features)
+    listed = vectors.where(_magnitude("n") >= F.lit(lexicon.least)).select("code", "vector").toArrow().combine_chunks()
+    held = np.zeros((len(lexicon.codes), features.shape[1]), np.float32)
+    if len(listed):
+        held[np.searchsorted(lexicon.codes, listed["code"].to_numpy())] = _matrix(listed["vector"].combine_chunks(), features.shape[1])
+    model = context.broadcast((trained.log10_table(), features, held, _class_logs(vectors, lexicon, features)))
     smoothed = float(np.log10(n_tokens + 0.5 * (n_kinds + 1)))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon, logs = shared.value, model.value.log10_table()
+        lexicon, (logs, features, vectors, class_logs) = shared.value, model.value
         count_logs = np.log10(lexicon.counts + 0.5)
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
@@ -209,23 +332,33 @@ def score(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text_col
                 for text in some.column("text"):
                     codes, classes, at = _class_ids(text.as_py(), lexicon)
                     counted = np.where(at >= 0, count_logs[at], 0.0)
-                    tail = classes >= HEADS
-                    inner = counted[tail].sum() - lexicon.class_logs[classes[tail] - HEADS].sum()
-                    rows.append((len(codes), (lexicon.counts[at[at >= 0]] > 0).sum(), counted.sum() - len(codes) * smoothed, logs[np.append(classes[-1], classes[:-1]), classes].sum() + inner))
-                    rare.append(codes[at < 0])
+                    before, tail = np.append(classes[-1], classes[:-1]), classes >= HEADS
+                    inner = counted[tail].sum() - class_logs[before[tail], classes[tail] - HEADS].sum()
+                    own = lexicon.learnable(classes, at) & (at >= 0)
+                    for part in np.array_split(np.flatnonzero(own), own.sum() // _PART + 1):
+                        inner += np.einsum("ij,ij->", features[before[part]], vectors[at[part]], dtype=np.float64) / np.log(10)
+                    rows.append((len(codes), (lexicon.counts[at[at >= 0]] > 0).sum(), counted.sum() - len(codes) * smoothed, logs[before, classes].sum() + inner))
+                    rare.append([{"code": c, "context": b} for c, b in zip(codes[at < 0].tolist(), before[at < 0].tolist(), strict=True)])
                 size, known, base, value = zip(*rows, strict=True)
                 yield pa.RecordBatch.from_arrays(
                     [some.column("id"), some.column("held_out"), pa.array(np.arange(row, row + len(some))), pa.array(size, pa.int64()),
-                     pa.array(np.array(known, np.int64)), pa.array(base, pa.float64()), pa.array(value, pa.float64()), pa.array(rare, pa.list_(pa.int64()))],
+                     pa.array(np.array(known, np.int64)), pa.array(base, pa.float64()), pa.array(value, pa.float64()), pa.array(rare, _RARE)],
                     ["doc_id", "held_out", "row", "n_tokens", "known", "base", "value", "rare"],
                 )
                 row += len(some)
 
-    partly = saved(texts.mapInArrow(scored, f"doc_id {id_type}, held_out boolean, row long, n_tokens long, known long, base double, value double, rare array<long>"), "partly-scored")
-    rare = partly.select("row", F.explode("rare").alias("code")).join(counts, "code", "left")
-    rare = rare.groupBy("row").agg(F.count("n").alias("more"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("logs"))
+    partly = saved(texts.mapInArrow(scored, f"doc_id {id_type}, held_out boolean, row long, n_tokens long, known long, base double, value double, rare array<struct<code: long, context: long>>"), "partly-scored")
+    # Words that tasks don't hold: their counts, and how well those with a vector fit their context.
+    known = counts.join(vectors.where(_magnitude("n") < F.lit(lexicon.least)).select("code", "vector"), "code", "left")
+    rows = pa.table({"context": np.arange(CLASSES), "features": pa.array(list(features), pa.list_(pa.float32()))})
+    rows = F.broadcast(docs.sparkSession.createDataFrame(rows))
+    rare = partly.select("row", F.inline("rare")).join(known, "code", "left").join(rows, "context")
+    fit = F.aggregate(F.zip_with("vector", "features", lambda a, b: a.cast("double") * b), F.lit(0.0), lambda a, b: a + b)
+    rare = rare.groupBy("row").agg(
+        F.count("n").alias("more"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("logs"), F.sum(fit / F.lit(float(np.log(10)))).alias("fit"),
+    )
     logs = F.coalesce("logs", F.lit(0.0))
     return partly.join(rare, "row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"),
-        F.lit(n_tokens).cast("long").alias("train_tokens"), (F.col("base") + logs).alias("base_score"), (F.col("value") + logs).alias("score"),
+        F.lit(n_tokens).cast("long").alias("train_tokens"), (F.col("base") + logs).alias("base_score"), (F.col("value") + logs + F.coalesce("fit", F.lit(0.0))).alias("score"),
     )
