@@ -10,8 +10,6 @@ from shoplens.llm.tables import GAPS, saved
 #: The filter has 2^FILTER_BITS cells, packed into words of 64; it is broadcast,
 #: and takes at most 16 bytes a word: 2^20 words, 16 MB, whatever the input.
 FILTER_BITS = 26
-#: Cells that each digest sets within its word.
-CELLS = 3
 
 
 def normal_digest(text: Column) -> Column:
@@ -28,24 +26,17 @@ def _word(digest: Column) -> Column:
     return _bits(digest, 1, 8).bitwiseAND(F.lit((1 << (FILTER_BITS - 6)) - 1))
 
 
-def _cells(digest: Column) -> list[Column]:
-    return [_bits(digest, 9 + 2 * i, 2).bitwiseAND(F.lit(63)).cast("int") for i in range(CELLS)]
-
-
-def _mask(digest: Column) -> Column:
-    mask = F.lit(0).cast("long")
-    for cell in _cells(digest):
-        mask = mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), cell))
-    return mask
+def _cell(digest: Column) -> Column:
+    return _bits(digest, 9, 2).bitwiseAND(F.lit(63)).cast("int")
 
 
 def repeat_filter(digests: DataFrame) -> DataFrame:
     """First pass: the filter's words, with a bit set for each cell that two or more digests hit.
 
-    Cell hits are summed before the shuffle, so a digest that a third of all
-    rows share sends one row per task.
+    A digest has one cell, and hits are summed before the shuffle: a task sends at
+    most one short row for each digest, and one for all copies of a text.
     """
-    hits = digests.select(_word(F.col("digest")).alias("word"), F.explode(F.array_distinct(F.array(*_cells(F.col("digest"))))).alias("cell"))
+    hits = digests.select(_word(F.col("digest")).alias("word"), _cell(F.col("digest")).alias("cell"))
     twice = hits.groupBy("word", "cell").count().where("count > 1")
     return twice.groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, cell)")).alias("repeated"))
 
@@ -53,8 +44,8 @@ def repeat_filter(digests: DataFrame) -> DataFrame:
 def _probed(digests: DataFrame, cells: DataFrame) -> DataFrame:
     """Second pass: ``digests`` with ``maybe`` true wherever the filter can't rule out a repeat."""
     word = digests.withColumn("word", _word(F.col("digest"))).join(F.broadcast(cells), "word", "left")
-    mask = _mask(F.col("digest"))
-    return word.withColumn("maybe", F.coalesce(F.col("repeated").bitwiseAND(mask) == mask, F.lit(False))).drop("word", "repeated")
+    hit = F.call_function("shiftright", F.col("repeated"), _cell(F.col("digest"))).bitwiseAND(F.lit(1)) == 1
+    return word.withColumn("maybe", F.coalesce(hit, F.lit(False))).drop("word", "repeated")
 
 
 def _first(*columns: str) -> Column:
