@@ -8,7 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.tables import GAPS
+from shoplens.llm.tables import GAPS, saved
 
 #: Words that name a credential, and words that name other long strings.
 SECRET_NAMES = "token|secret|passw|pwd|api.?key|access.?key|private.?key|auth(?!or)|bearer|credential"
@@ -111,7 +111,9 @@ def _vectors(found: DataFrame, known_words: list[str]) -> DataFrame:
 
 def train(labelled: DataFrame, known_words: list[str]) -> RandomForestClassificationModel:
     """Fit the forest to labelled findings: ``value, before, is_secret``; the caller bounds their number."""
-    rows = _vectors(labelled.where("value is not null and is_secret is not null"), known_words)
+    # Training reads its rows several times.
+    labelled = saved(labelled.where("value is not null and is_secret is not null"), "labelled-findings")
+    rows = _vectors(labelled, known_words)
     forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=SEED)
     return forest.fit(rows.select("features", F.col("is_secret").cast("double").alias("label")))
 
