@@ -141,16 +141,22 @@ def fit_words(seen: np.ndarray, expected: np.ndarray, features: np.ndarray, nois
     Newton steps of bounded length.
     """
     width = features.shape[1]
-    squares = (features[:, :, None] * features[:, None, :]).reshape(len(features), -1)
-    total, vectors = seen + noise * expected, np.zeros((len(seen), width), np.float32)
+    left, right = np.triu_indices(width)
+    squares = features[:, left] * features[:, right]
+    total, vectors, fits = seen + noise * expected, np.zeros((len(seen), width), np.float32), np.zeros_like(seen)
+    bend = np.empty((len(seen), width, width), np.float32)
     for _ in range(steps):
-        is_data = 1 / (1 + noise * np.exp(-np.clip(vectors @ features.T, -30, 30)))
-        slope = (seen - total * is_data) @ features - RIDGE * vectors
-        bend = ((total * is_data * (1 - is_data)) @ squares).reshape(-1, width, width) + RIDGE * np.eye(width, dtype=np.float32)
-        step = np.linalg.solve(bend, slope[:, :, None])[:, :, 0]
-        reach = np.abs(step @ features.T).max(1, keepdims=True)
-        vectors += step * np.minimum(1, 2 / np.maximum(reach, 1e-9))
-        if reach.max(initial=0) < 0.01:
+        is_data = 1 / (1 + noise * np.exp(-np.clip(fits, -30, 30)))
+        taken = total * is_data
+        bend[:, left, right] = bend[:, right, left] = (taken * (1 - is_data)) @ squares
+        bend[:, np.arange(width), np.arange(width)] += RIDGE
+        step = np.linalg.solve(bend, ((seen - taken) @ features - RIDGE * vectors)[:, :, None])[:, :, 0]
+        change = step @ features.T
+        reach = np.abs(change).max(1, keepdims=True)
+        scale = np.minimum(1, 2 / np.maximum(reach, 1e-9))
+        vectors += step * scale
+        fits += change * scale
+        if reach.max(initial=0) < 0.05:
             break
     return vectors
 
@@ -213,7 +219,8 @@ def _count_pairs(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iterato
 
 def _word_vectors(pairs: DataFrame, counts: DataFrame, table: np.ndarray, features: np.ndarray) -> DataFrame:
     """``code, n, vector`` of every word outside the heads that occurs often enough, fitted where its counts meet."""
-    seen = pairs.where("code is not null").groupBy("code", "context").agg(F.sum("n").alias("times"))
+    # Dealt out by word once, for both groupings and the join.
+    seen = pairs.where("code is not null").repartition("code").groupBy("code", "context").agg(F.sum("n").alias("times"))
     # At most one entry for each class.
     seen = seen.groupBy("code").agg(F.collect_list("context").alias("contexts"), F.collect_list("times").alias("times"))
     # Expected in each context: the class's occurrences there, by the word's share in the class.
