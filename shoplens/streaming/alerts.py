@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shoplens.functions.time import duration_seconds, epoch_day_at_offset
 from shoplens.streaming import processors as P
+from shoplens.streaming.settled import tx_pay_reconcile_live
 from shoplens.streaming.sinks import read_batches, write_batch
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -129,38 +130,6 @@ def order_status_live(orders: DataFrame, out: str, checkpoint: str, timeout: int
     return _sink(rows, out, checkpoint, trigger)
 
 
-def tx_pay_reconcile_live(orders: DataFrame, receipts: DataFrame, out: str, checkpoint: str, lower: int = -5,
-                          upper: int = 3, delay: str = "10 seconds", remember: str | None = None,
-                          trigger: dict | None = None) -> StreamingQuery:
-    """One-to-one reconciliation: matches, unmatched pays and unmatched receipts to a folder of ``out`` each.
-
-    The k-th pay of a transaction meets its k-th receipt.  An unmatched row is
-    reported when its wait has ended, by the slower log's watermark.  A transaction
-    with an unmatched row keeps a small count, so that a partner that comes days
-    later still meets the right row; ``remember`` frees it after such a time without
-    new rows, for logs whose transactions surely don't return.
-    """
-    pays = orders.where(F.col("tx_id").isNotNull() & (F.col("tx_id") != "") & F.col("epoch_s").isNotNull())
-    sides = [_events(pays, F.lit("pay"), a=F.col("order_id")),
-             _events(receipts.where(F.col("epoch_s").isNotNull()), F.lit("receipt"), a=F.col("pay_channel"))]
-    both = [_timed(s.select("tx_id", "t", "seq", "kind", "a", "b"), delay) for s in sides]
-    pattern = P.OneToOne(lower, upper, None if remember is None else duration_seconds(remember))
-    found = run_pattern(both[0].unionByName(both[1]), ["tx_id"], pattern, None)
-    notes = F.from_json("note", "array<string>")
-    rows = found.select(F.col("key").alias("tx_id"), F.get(notes, 0).cast("long").alias("order_id"),
-                        F.col("first_seq").alias("pay_seq"), F.timestamp_seconds("first_t").alias("pay_ts"),
-                        F.col("last_seq").alias("receipt_seq"), F.timestamp_seconds("last_t").alias("receipt_ts"),
-                        F.get(notes, 1).alias("pay_channel"), F.col("label").alias("outcome"))
-
-    def route(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()  # three outputs, one run of the stateful step
-        for outcome in ("matched", "unmatched_pay", "unmatched_receipt"):
-            write_batch(batch.where(F.col("outcome") == outcome), f"{out}/{outcome}", batch_id)
-        batch.unpersist()
-
-    return _begin(rows.writeStream.foreachBatch(route), rows.sparkSession, checkpoint, trigger)
-
-
 def click_cap_live(clicks: DataFrame, out: str, checkpoint: str, limit: int = 100, offset_hours: int = 8,
                    delay: str = "0 seconds", trigger: dict | None = None) -> StreamingQuery:
     """Accepted clicks to ``out/accepted`` and blacklist warnings to ``out/warnings`` as they occur.

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -59,12 +59,15 @@ class KeyedStore:
         self.keys = keys
         self.snapshot_every = snapshot_every
 
-    def upsert(self, df: DataFrame, batch_id: int) -> None:
+    def upsert(self, df: DataFrame, batch_id: int, keep: Column | None = None) -> None:
+        """Write a batch's rows; a snapshot leaves out rows without ``keep``, which are then gone from the store."""
         k = self.snapshot_every
         if k and batch_id > 0 and batch_id % k == 0:
             prior = self.read(df.sparkSession, before_batch=batch_id)
             if prior is not None:
                 df = _having_keys(prior, df, self.keys, "left_anti").unionByName(df)
+            if keep is not None:
+                df = df.where(keep)
         write_batch(df, self.path, batch_id)
 
     def _start_batch(self, raw: DataFrame, before_batch: int | None) -> int:
