@@ -155,7 +155,7 @@ def order_status_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     base = work_dir(spark, "order-status")
     _wait(alerts.order_status_live(_stream(spark, data_dir, "order_log"), f"{base}/out", f"{base}/ck",
                                    trigger=AVAILABLE_NOW))
-    return spark.read.parquet(f"{base}/out")
+    return read_batches(spark, f"{base}/out").drop("batch_id")
 
 
 def tx_pay_match_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:

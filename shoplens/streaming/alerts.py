@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shoplens.functions.time import duration_seconds, epoch_day_at_offset
 from shoplens.streaming import processors as P
-from shoplens.streaming.settled import tx_pay_reconcile_live
+from shoplens.streaming.settled import order_status_live, tx_pay_reconcile_live
 from shoplens.streaming.sinks import read_batches, write_batch
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -118,18 +118,6 @@ def order_pay_timeout_live(orders: DataFrame, out: str, checkpoint: str, within:
     return _begin(rows.writeStream.foreachBatch(route), rows.sparkSession, checkpoint, trigger)
 
 
-def order_status_live(orders: DataFrame, out: str, checkpoint: str, timeout: int = 900, grace: int = 900,
-                      delay: str = "0 seconds", trigger: dict | None = None) -> StreamingQuery:
-    """Order outcomes as revisions: the latest row per order is its status."""
-    ev = _events(orders.where(F.col("epoch_s").isNotNull() & F.col("event_type").isin("create", "pay")),
-                 F.col("event_type"))
-    res = run_pattern(ev.select("order_id", "t", "seq", "kind", "a", "b"), ["order_id"],
-                      P.OrderStatus(timeout, grace), delay)
-    rows = res.select(F.col("key").cast("long").alias("order_id"), F.col("label").alias("status"),
-                      F.timestamp_seconds("first_t").alias("create_ts"), F.timestamp_seconds("last_t").alias("pay_ts"))
-    return _sink(rows, out, checkpoint, trigger)
-
-
 def click_cap_live(clicks: DataFrame, out: str, checkpoint: str, limit: int = 100, offset_hours: int = 8,
                    delay: str = "0 seconds", trigger: dict | None = None) -> StreamingQuery:
     """Accepted clicks to ``out/accepted`` and blacklist warnings to ``out/warnings`` as they occur.

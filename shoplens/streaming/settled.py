@@ -1,4 +1,4 @@
-"""Live payment reconciliation, settled by grouping and joining whole micro-batches.
+"""Live order outcomes and payment reconciliation, settled by grouping and joining whole micro-batches.
 
 Rows are taken once the watermark has passed them: the largest event time seen
 so far, of the slower log where there are two, minus the allowed delay.  Rows at or
@@ -18,6 +18,8 @@ from shoplens.operators.joins import numbered
 from shoplens.streaming.arrivals import Outputs
 from shoplens.streaming.sinks import KeyedStore, write_batch
 
+# Statuses that a later create or pay revises come first.
+STATUSES = ("timeout", "pay_without_create", "paid", "paid_late")
 #: Counts of reported rows are written as a whole every this many micro-batches.
 SNAPSHOT_EVERY = 20
 
@@ -49,6 +51,48 @@ def _each_batch(rows: DataFrame, settle, checkpoint: str, trigger: dict | None)
     return (writer.trigger(**trigger) if trigger else writer).start()
 
 
+def order_status_live(orders: DataFrame, out: str, checkpoint: str, timeout: int = 900, grace: int = 900,
+                      delay: str = "0 seconds", trigger: dict | None = None) -> StreamingQuery:
+    """Order outcomes as revisions: the latest row per order is its status.
+
+    'timeout' is published once the watermark passes create + ``timeout``; a later pay
+    revises it to 'paid_late'.  A pay with no create waits ``grace`` seconds before
+    'pay_without_create' is published, and a later create revises it.  An order is
+    forgotten ``timeout + grace`` seconds after its last event.
+    """
+    outputs = Outputs(f"{out.rstrip('/')}/_state")
+    events = orders.where(F.col("epoch_s").isNotNull() & F.col("event_type").isin("create", "pay")).select(
+        F.lit("order").alias("side"), "order_id", "event_type", F.col("epoch_s").alias("t"))
+
+    def settle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist()
+        late, now = _watermarks(outputs, batch, batch_id, ("order",), duration_seconds(delay))
+        rows = outputs.state(spark, "ahead", _schema(batch), batch_id).unionByName(batch.where(~_passed(F.col("t"), late)))
+        outputs.write("ahead", rows.where(~_passed(F.col("t"), now)), batch_id)
+
+        known = outputs.state(spark, "orders", "order_id long, created long, paid long, last long, sent int", batch_id)
+        new = rows.where(_passed(F.col("t"), now)).select(
+            "order_id", F.when(F.col("event_type") == "create", F.col("t")).alias("created"),
+            F.when(F.col("event_type") == "pay", F.col("t")).alias("paid"), F.col("t").alias("last"), F.lit(None).cast("int").alias("sent"))
+        found = known.unionByName(new).groupBy("order_id").agg(
+            F.min("created").alias("created"), F.min("paid").alias("paid"), F.max("last").alias("last"), F.max("sent").alias("sent"))
+        created, paid = F.col("created"), F.col("paid")
+        status = (F.when(paid < created + timeout, 2).when(paid.isNotNull() & created.isNotNull(), 3)
+                  .when(paid.isNull() & _passed(created + timeout, now), 0).when(created.isNull() & _passed(paid + grace, now), 1))
+        found = found.withColumn("status", status).persist()
+        revised = found.where(F.col("status").isNotNull() & ~F.col("status").eqNullSafe(F.col("sent")))
+        label = F.get(F.array(*map(F.lit, STATUSES)), F.col("status"))
+        write_batch(revised.select("order_id", label.alias("status"), F.timestamp_seconds("created").alias("create_ts"),
+                                   F.timestamp_seconds("paid").alias("pay_ts")), out, batch_id)
+        kept = found.where(~_passed(F.col("last") + timeout + grace, now))
+        outputs.write("orders", kept.select("order_id", "created", "paid", "last", F.coalesce("status", "sent").alias("sent")), batch_id)
+        found.unpersist()
+        batch.unpersist()
+
+    return _each_batch(events, settle, checkpoint, trigger)
+
+
 def tx_pay_reconcile_live(orders: DataFrame, receipts: DataFrame, out: str, checkpoint: str, lower: int = -5,
                           upper: int = 3, delay: str = "10 seconds", remember: str | None = None,
                           trigger: dict | None = None) -> StreamingQuery:

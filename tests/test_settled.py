@@ -17,6 +17,16 @@ def land(spark, rows, schema, folder):
     spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
 
 
+def test_no_order_costs_a_call_of_its_own(spark):
+    """Orders are settled by grouping, so there is no keyed state operator that is called order by order."""
+    base = tempfile.mkdtemp(prefix="settled-")
+    land(spark, [(1, 1, "create", "", T0), (2, 1, "pay", "a", T0 + 5), (3, 2, "create", "", T0), (4, 3, "create", "", T0 + 2000)], ORDER_LOG, f"{base}/orders")
+    query = alerts.order_status_live(log_stream(spark, f"{base}/orders", "order_log"), f"{base}/out", f"{base}/ck", trigger=NOW)
+    query.awaitTermination()
+    assert not query.lastProgress["stateOperators"]
+    assert {(r.order_id, r.status) for r in spark.read.parquet(f"{base}/out").collect()} == {(1, "paid"), (2, "timeout")}
+
+
 def test_reconciliation_over_many_batches_settles_as_event_by_event(spark, monkeypatch):
     """Made-up transactions with late partners; the counts of reported rows live through a snapshot."""
     monkeypatch.setattr(settled, "SNAPSHOT_EVERY", 2)
