@@ -21,17 +21,29 @@ Two plans are offered:
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Measured: the sweep plan beat copying rows already at 12 windows per row.
 EXPLODE_MAX_WINDOWS = 1
+#: Rows, each taken once per window that holds it, that one task sorts in well under 1 GB.
+ROWS_PER_TASK = 8_000_000
 
 
 def pane_of(t: Column, slide: int) -> Column:
     return F.floor(t / F.lit(slide)).cast("long")
 
 
+def tasks_for(rows: DataFrame, per_row: int = 1) -> int:
+    """Tasks for work that makes ``per_row`` rows of each of ``rows``, so that a task's share doesn't grow with them.
+
+    Counting a stored table reads no more than its files' footers.
+    """
+    return max(rows.sparkSession.sparkContext.defaultParallelism, ceil(rows.count() * per_row / ROWS_PER_TASK))
+
+
 def tumbling_end(t: Column, size: int) -> Column:
     """End of the tumbling window ``[end - size, end)`` holding t (same unit)."""
     return (F.floor(t / F.lit(size)) + 1).cast("long") * F.lit(size)
@@ -39,13 +51,14 @@ def tumbling_end(t: Column, size: int) -> Column:
 
 def cover_counts(df: DataFrame, keys: list[str], first_col: str, last_col: str,
                  block: int, weight: Column | None = None, out_point: str = "point",
-                 out_count: str = "count") -> DataFrame:
+                 out_count: str = "count", tasks: int | None = None) -> DataFrame:
     """For every integer point, how many rows' ``[first, last]`` ranges cover it.
 
     Returns (keys..., point, count) for points with a count above zero.  Ranges
     are cut at multiples of ``block``; each piece becomes two change points,
     the change points are summed per (keys, block, point) with map-side partial
     aggregation, and a running sum within each (keys, block) gives the count.
+    With ``tasks``, the pieces are dealt to so many tasks by (keys, block), which then do all the rest.
     """
     w = F.lit(1).cast("long") if weight is None else weight.cast("long")
     first, last = F.col(first_col), F.col(last_col)
@@ -56,6 +69,8 @@ def cover_counts(df: DataFrame, keys: list[str], first_col: str, last_col: str,
         .withColumn("_s", F.greatest(F.col("_f"), F.col("_b") * block))
         .withColumn("_e", F.least(F.col("_l"), (F.col("_b") + 1) * block - 1))
     )
+    if tasks:
+        pieces = pieces.select(*keys, "_b", "_s", "_e", "_w").repartition(tasks, *keys, "_b")
     changes = pieces.select(
         *keys, "_b",
         F.explode(F.array(
@@ -79,12 +94,13 @@ def cover_counts(df: DataFrame, keys: list[str], first_col: str, last_col: str,
 
 def hopping_counts(df: DataFrame, keys: list[str], t_col: str, size: int, slide: int,
                    first_end_pane: Column | None = None, method: str = "auto",
-                   out_count: str = "count") -> DataFrame:
+                   out_count: str = "count", tasks: int | None = None) -> DataFrame:
     """Rows per (keys, window end) for windows of ``size`` sliding by ``slide``.
 
     ``t_col`` is an integer epoch time in the same unit as ``size`` and
     ``slide``.  ``first_end_pane`` optionally drops a row's windows ending
-    before that pane (a per-row lateness cut).  Returns (keys..., ``end``,
+    before that pane (a per-row lateness cut).  ``tasks`` (see ``tasks_for``) is
+    for keys that are as many as the rows, of which few can be counted before a shuffle.  Returns (keys..., ``end``,
     ``out_count``) with ``end`` in the time unit.
     """
     if size % slide:
@@ -98,6 +114,8 @@ def hopping_counts(df: DataFrame, keys: list[str], t_col: str, size: int, slide:
     if method == "auto":
         method = "explode" if per_row <= EXPLODE_MAX_WINDOWS else "sweep"
     staged = df.select(*keys, first.alias("_first"), last.alias("_last")).where(F.col("_first") <= F.col("_last"))
+    if tasks:
+        staged = staged.repartition(tasks, *keys, "_first")
     # Rows sharing keys and window range collapse to one weighted row before
     # any copying, so a busy key costs one row per pane, not one per event.
     panes = staged.groupBy(*keys, "_first", "_last").agg(F.count(F.lit(1)).alias("_w"))
@@ -107,7 +125,7 @@ def hopping_counts(df: DataFrame, keys: list[str], t_col: str, size: int, slide:
     elif method == "sweep":
         block = max(per_row, 256)
         counted = cover_counts(panes, keys, "_first", "_last", block, weight=F.col("_w"),
-                               out_point="_pe", out_count=out_count)
+                               out_point="_pe", out_count=out_count, tasks=tasks)
     else:
         raise ValueError(f"unknown method {method!r}")
     return counted.select(*keys, (F.col("_pe") * slide).alias("end"), F.col(out_count))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators.ranking import top_n
-from shoplens.operators.windows import hopping_counts
+from shoplens.operators.windows import hopping_counts, tasks_for
 from shoplens.plans.common import page_views, with_day_of, write_table
 from shoplens.sources.tables import read_table
 
@@ -25,7 +25,8 @@ def item_view_counts(actions: DataFrame, size: int = HOUR, slide: int = FIVE_MIN
     views = page_views(actions)
     for k in keys:
         views = views.where(F.col(k).isNotNull())
-    counts = hopping_counts(views, list(keys), "epoch_s", size, slide, out_count="view_count")
+    counts = hopping_counts(views, list(keys), "epoch_s", size, slide, out_count="view_count",
+                            tasks=tasks_for(actions, size // slide))
     return counts.select(F.timestamp_seconds("end").alias("window_end"), *keys, "view_count")
 
 
