@@ -54,15 +54,17 @@ def hot_categories(actions: DataFrame, size: int = HOUR, slide: int = FIVE_MINUT
 
 # The per-window item counts, as SQL over a view of page-view rows: views are
 # first counted per slide-long pane, and each pane then adds its count to the
-# size / slide windows it belongs to (ends are multiples of the slide).
+# size / slide windows it belongs to (ends are multiples of the slide).  An item's
+# panes are dealt to one task first, so that its windows need no further shuffle.
 ITEM_COUNTS_SQL = """
 WITH panes AS (
   SELECT item_id, CAST(floor(epoch_s / {slide}) AS BIGINT) AS pane, count(*) AS n
   FROM {views}
   GROUP BY item_id, CAST(floor(epoch_s / {slide}) AS BIGINT)
-)
+),
+dealt AS (SELECT /*+ REPARTITION({tasks}, item_id) */ * FROM panes)
 SELECT timestamp_seconds((pane + k) * {slide}) AS window_end, item_id, sum(n) AS view_count
-FROM panes LATERAL VIEW explode(sequence(1, {per_window})) w AS k
+FROM dealt LATERAL VIEW explode(sequence(1, {per_window})) w AS k
 GROUP BY pane + k, item_id
 """
 
@@ -85,7 +87,8 @@ def hot_items_sql(spark: SparkSession, actions: DataFrame, size: int = HOUR, sli
         raise ValueError("size must be a multiple of slide")
     views_name = f"{counts_view}_views"
     page_views(actions).createOrReplaceTempView(views_name)
-    counts_sql = ITEM_COUNTS_SQL.format(views=views_name, slide=slide, per_window=size // slide)
+    counts_sql = ITEM_COUNTS_SQL.format(views=views_name, slide=slide, per_window=size // slide,
+                                        tasks=tasks_for(actions, 2 * size // slide))  # grouped, then sorted
     spark.sql(counts_sql).createOrReplaceTempView(counts_view)
     return spark.sql(RANKING_SQL.format(counts=counts_view, n=n))
 

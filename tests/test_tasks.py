@@ -26,3 +26,7 @@ def dealt(monkeypatch, capsys):
 
 def test_item_ranking_is_dealt_by_its_rows(spark, dealt):
     assert dealt(items.hot_items(spark.createDataFrame(ACTIONS, USER_BEHAVIOR))) == {48}
+
+
+def test_sql_ranking_is_dealt_by_its_rows(spark, dealt):
+    assert dealt(items.hot_items_sql(spark, spark.createDataFrame(ACTIONS, USER_BEHAVIOR))) == {96}
