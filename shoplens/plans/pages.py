@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.text import ends_with_any
 from shoplens.operators.lateness import arrival_watermark
 from shoplens.operators.ranking import top_n
-from shoplens.operators.windows import hopping_counts
+from shoplens.operators.windows import hopping_counts, tasks_for
 from shoplens.sources.access_log import parse_lines
 from shoplens.sources.tables import read_table
 
@@ -53,7 +53,7 @@ def hot_pages(log: DataFrame, size: int = SIZE, slide: int = SLIDE, n: int = 3,
     """(window_end, rank, url, view_count): top ``n`` pages per window."""
     requests = timed_requests(log, out_of_order, slide, lateness)
     counts = hopping_counts(requests, ["url"], "t", size, slide, first_end_pane=F.col("first_pane"),
-                            out_count="view_count")
+                            out_count="view_count", tasks=tasks_for(log, size // slide))
     counts = counts.select(F.timestamp_seconds("end").alias("window_end"), "url", "view_count")
     ranked = top_n(counts, ["window_end"], [F.col("view_count").desc(), F.col("url")], n)
     return ranked.select("window_end", F.col("rank").cast("int"), "url", "view_count")

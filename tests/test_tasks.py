@@ -5,8 +5,8 @@ import re
 import pytest
 
 from shoplens.operators import windows
-from shoplens.plans import items
-from shoplens.sources.schemas import USER_BEHAVIOR
+from shoplens.plans import items, pages
+from shoplens.sources.schemas import ACCESS_LOG, USER_BEHAVIOR
 
 ACTIONS = [(i % 7, i, i % 3, "pv", 1741000000 + 60 * i) for i in range(40)]
 
@@ -30,3 +30,7 @@ def test_item_ranking_is_dealt_by_its_rows(spark, dealt):
 
 def test_sql_ranking_is_dealt_by_its_rows(spark, dealt):
     assert dealt(items.hot_items_sql(spark, spark.createDataFrame(ACTIONS, USER_BEHAVIOR))) == {96}
+
+
+def test_pages_are_dealt_by_their_lines(spark, dealt):
+    assert 480 in dealt(pages.hot_pages(spark.createDataFrame([(i, "made up") for i in range(40)], ACCESS_LOG)))
