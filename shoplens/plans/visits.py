@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators.sessions import session_starts
+from shoplens.operators.windows import tasks_for
 from shoplens.sources.tables import read_table
 
 PAUSE = 1800
+#: An action is sorted and grouped with all its columns, so it weighs as much as this many window counts.
+WEIGHT = 8
 
 
 def user_sessions(actions: DataFrame, pause: int = PAUSE) -> DataFrame:
@@ -17,13 +20,18 @@ def user_sessions(actions: DataFrame, pause: int = PAUSE) -> DataFrame:
     Every action with a time counts, repeated rows too.
     """
     timed = actions.where(F.col("epoch_s").isNotNull()).select("user_id", "item_id", "behavior", "epoch_s")
-    visits = session_starts(timed, ["user_id"], "epoch_s", pause, "_start").groupBy("user_id", "_start").agg(
+    tasks = tasks_for(actions, WEIGHT)
+    started = session_starts(timed, ["user_id"], "epoch_s", pause, "_start", tasks=tasks)
+    # Per item first, so that a session without end is counted by many tasks.
+    per_item = started.repartition(tasks, "user_id", "_start", "item_id").groupBy("user_id", "_start", "item_id").agg(
         F.max("epoch_s").alias("_end"),
         F.count(F.lit(1)).alias("actions"),
         F.count(F.when(F.col("behavior") == "pv", 1)).alias("views"),
         F.count(F.when(F.col("behavior") == "buy", 1)).alias("purchases"),
-        F.countDistinct("item_id").alias("items"),
     )
+    visits = per_item.repartition(tasks, "user_id", "_start").groupBy("user_id", "_start").agg(
+        F.max("_end").alias("_end"), *(F.sum(c).alias(c) for c in ("actions", "views", "purchases")),
+        F.count("item_id").alias("items"))
     return visits.select("user_id", F.timestamp_seconds("_start").alias("session_start"),
                          F.timestamp_seconds("_end").alias("session_end"), "actions", "views", "purchases", "items")
 

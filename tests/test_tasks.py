@@ -5,7 +5,7 @@ import re
 import pytest
 
 from shoplens.operators import windows
-from shoplens.plans import items, pages
+from shoplens.plans import items, pages, visits
 from shoplens.sources.schemas import ACCESS_LOG, USER_BEHAVIOR
 
 ACTIONS = [(i % 7, i, i % 3, "pv", 1741000000 + 60 * i) for i in range(40)]
@@ -34,3 +34,7 @@ def test_sql_ranking_is_dealt_by_its_rows(spark, dealt):
 
 def test_pages_are_dealt_by_their_lines(spark, dealt):
     assert 480 in dealt(pages.hot_pages(spark.createDataFrame([(i, "made up") for i in range(40)], ACCESS_LOG)))
+
+
+def test_sessions_are_dealt_by_their_actions(spark, dealt):
+    assert dealt(visits.user_sessions(spark.createDataFrame(ACTIONS, USER_BEHAVIOR))) == {32}
