@@ -38,3 +38,8 @@ def test_pages_are_dealt_by_their_lines(spark, dealt):
 
 def test_sessions_are_dealt_by_their_actions(spark, dealt):
     assert dealt(visits.user_sessions(spark.createDataFrame(ACTIONS, USER_BEHAVIOR))) == {32}
+
+
+def test_item_counts_are_dealt_by_their_rows(spark, dealt):
+    counts = items.item_view_counts(spark.createDataFrame(ACTIONS, USER_BEHAVIOR))
+    assert dealt(counts) == {48} and counts.rdd.getNumPartitions() == 48
