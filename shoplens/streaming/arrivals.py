@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shoplens.functions.time import hour_end_seconds
 from shoplens.operators.lateness import arrival_watermark
 from shoplens.operators.ranking import top_n
-from shoplens.operators.windows import cover_counts, pane_of
+from shoplens.operators.windows import cover_counts, pane_of, tasks_for
 from shoplens.streaming.sinks import BATCH_COL, read_batches, write_batch
 
 PROGRESS = "progress"
@@ -41,6 +41,11 @@ class Outputs:
     def write(self, name: str, rows: DataFrame, batch_id: int) -> None:
         write_batch(rows, f"{self.path}/{name}", batch_id)
 
+    def written(self, name: str, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Write ``rows`` and return them as read back, so that later steps don't make or cache them again."""
+        self.write(name, rows, batch_id)
+        return rows.sparkSession.read.schema(rows.schema).parquet(f"{self.path}/{name}/{BATCH_COL}={batch_id}")
+
     def commit(self, spark: SparkSession, batch_id: int, latest: int | None) -> None:
         """Make a batch's outputs visible, and keep the largest event time seen so far."""
         rows = spark.range(1).select(F.lit(latest).cast("long").alias("latest"))
@@ -127,7 +132,8 @@ class Sliding:
 
     def counts(self, ranges: DataFrame, first_open: int) -> DataFrame:
         """Rows per key and open window, from rows that count in the windows from ``first_end`` to ``last_end``."""
-        counted = cover_counts(ranges, list(self.keys), "first_end", "last_end", max(self.size // self.slide, 256), weight=F.col("n"), out_point="pane", out_count=self.count)
+        counted = cover_counts(ranges, list(self.keys), "first_end", "last_end", max(self.size // self.slide, 256), weight=F.col("n"), out_point="pane", out_count=self.count,
+                               tasks=tasks_for(ranges, self.size // self.slide) if self.n else None)
         return counted.where(F.col("pane") >= first_open).select(self.window_end(F.col("pane")).alias("window_end"), *self.keys, self.count)
 
     def ranked(self, counts: DataFrame) -> DataFrame:
@@ -173,8 +179,7 @@ def exact_windows_live(rows: DataFrame, prepare: Callable[[DataFrame], DataFrame
         before = outputs.state(spark, "open", schema, batch_id)
         new = counted.where("first_end <= last_end").groupBy(*keys, "first_end", "last_end").agg(F.count(F.lit(1)).alias("n"))
         ranges = before.unionByName(new).persist()
-        counts = what.counts(ranges, first_open).persist()
-        outputs.write("counts", counts, batch_id)
+        counts = outputs.written("counts", what.counts(ranges, first_open), batch_id)
         still_open = what.first_open(latest)
         if what.n:
             ranking = what.ranked(counts).persist()
@@ -183,7 +188,7 @@ def exact_windows_live(rows: DataFrame, prepare: Callable[[DataFrame], DataFrame
             ranking.unpersist()
         outputs.write("open", ranges.where(F.col("last_end") >= still_open), batch_id)
         outputs.commit(spark, batch_id, latest)
-        for kept in (counts, ranges, marked):
+        for kept in (ranges, marked):
             kept.unpersist()
 
     writer = rows.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
