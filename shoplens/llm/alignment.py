@@ -6,6 +6,7 @@ import functools
 import hashlib
 import json
 import re
+from array import array
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -21,8 +22,11 @@ from shoplens.llm.tables import saved
 
 #: Pairs whose counts every task gets, the most frequent ones: 24 bytes each.  All others are joined.
 FREQUENT = 1 << 16
-#: Alignments of short stretches that a worker remembers.
+#: Spaces between words: both tokenizers start a token there, whatever comes before.
+_WORDS = re.compile(r" (?<=[^ ] )(?=\S)")
+#: Words whose alignments a worker remembers, and the most characters of such a word.
 _REMEMBERED = 1 << 19
+_SHORT = 64
 #: Texts whose pairs are summed together.
 _TOGETHER = 2048
 
@@ -30,9 +34,6 @@ _TOGETHER = 2048
 class _ByteLevel:
     """A byte-level BPE read from a tokenizers file, with the bytes of each id."""
 
-    #: It only merges a text's own bytes, so its tokens always spell the text.
-    exact = True
-
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             vocabulary = json.load(file)["model"]["vocab"]
@@ -59,51 +60,61 @@ class _ByteLevel:
 class _Pieces:
     """A sentencepiece model, which puts a space before each text, with the bytes of each id."""
 
-    exact = False
-
     def __init__(self, path: str):
         model = sentencepiece.SentencePieceProcessor(model_file=path)
-        pieces = map(model.id_to_piece, range(len(model)))
+        pieces = list(map(model.id_to_piece, range(len(model))))
         self.tokens = [bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+        #: Whether every space after another character begins a token.
+        self.by_words = not any("▁" in p.lstrip("▁") for p in pieces)
         self.encode = model.encode
 
     def __call__(self, text: str) -> list[int]:
         return self.encode(text)
 
 
-class _Cut:
-    """One tokenizer's tokens of a text."""
-
-    def __init__(self, tokenizer):
-        self.tokenizer = tokenizer
-        self.lengths = [len(t) for t in tokenizer.tokens]
-        self.sizes = np.array(self.lengths, np.int64)
-        self.spaced = np.array([t[:1] == b" " for t in tokenizer.tokens])
-
-    def __call__(self, text: str, whole: bytes) -> tuple[tuple, np.ndarray, np.ndarray] | None:
-        """Ids, numbers of the tokens that begin with a space, and where those start; None if bytes were changed."""
-        ids = self.tokenizer(text)
-        array = np.array(ids, np.int64)
-        sizes = self.sizes[array]
-        if not self.tokenizer.exact and (sizes.sum() != len(whole) or b"".join(map(self.tokenizer.tokens.__getitem__, ids)) != whole):
-            return None
-        spaced = np.flatnonzero(self.spaced[array])
-        return tuple(ids), spaced, (np.cumsum(sizes) - sizes)[spaced]
-
-
 class Aligner:
-    """Cuts texts with both tokenizers and groups the tokens between places where both cut."""
+    """Cuts texts with both tokenizers and groups the tokens between places where both cut.
 
-    def __init__(self, bytes_path: str, pieces_path: str):
-        self.one, self.other = _Cut(_ByteLevel(bytes_path)), _Cut(_Pieces(pieces_path))
-        self.known: dict = {}
+    ``known`` has for each word, as ``_WORDS`` divides texts, its numbers of tokens, its
+    groups as text and the pairs of ids that end together, each ``a << 32 | b`` in
+    eight bytes; None if a tokenizer changes it.
+    """
 
-    def window(self, a: tuple, b: tuple) -> tuple[str, tuple[int, ...]]:
-        """Groups of a stretch as text, and the pairs of ids that end together, as ``a << 32 | b``."""
+    def __init__(self, bytes_path: str, pieces_path: str):
+        self.one, self.other = _ByteLevel(bytes_path), _Pieces(pieces_path)
+        self.lengths = [[len(t) for t in tokenizer.tokens] for tokenizer in (self.one, self.other)]
+        self.sizes = [np.array(lengths, np.int64) for lengths in self.lengths]
+        self.known: dict[str, tuple[int, int, str, bytes] | None] = {}
+
+    def learn(self, words: list[str]) -> None:
+        """Align words that, joined by spaces, are divided by ``_WORDS`` into the same words."""
+        text = " ".join(words)
+        whole = b" " + text.encode()
+        a, b = self.one(" " + text), self.other(text)
+        # The byte-level BPE only merges a text's own bytes, so its tokens always spell the text.
+        if b"".join(map(self.other.tokens.__getitem__, b)) != whole:
+            if len(words) == 1:
+                self.known[text] = None
+            else:
+                for half in (words[: len(words) // 2], words[len(words) // 2 :]):
+                    self.learn(half)
+            return
+        ends = np.cumsum([len(w.encode()) + 1 for w in words])
+        cuts = ((np.searchsorted(np.cumsum(sizes[ids]), ends) + 1).tolist() for sizes, ids in zip(self.sizes, (a, b), strict=True))
+        i = k = 0
+        for word, j, m in zip(words, *cuts, strict=True):
+            self.known[word] = (j - i, m - k, *self.groups(a[i:j], b[k:m]))
+            i, k = j, m
+
+    def groups(self, a: list[int], b: list[int]) -> tuple[str, bytes]:
+        """Groups of tokens that spell the same bytes, and the pairs that end together."""
+        if len(a) == 1 or len(b) == 1:
+            return f"{','.join(map(str, a))}|{','.join(map(str, b))}", array("q", (a[-1] << 32 | b[-1],)).tobytes()
         groups, pairs = [], []
-        ends = list(accumulate(map(self.other.lengths.__getitem__, b)))
+        a_lengths, b_lengths = self.lengths
+        ends = list(accumulate(map(b_lengths.__getitem__, b)))
         i = k = after = end = 0
-        for j, size in enumerate(map(self.one.lengths.__getitem__, a), 1):
+        for j, size in enumerate(map(a_lengths.__getitem__, a), 1):
             end += size
             while ends[after] < end:
                 after += 1
@@ -113,38 +124,33 @@ class Aligner:
                 groups.append(f"{a[i]}|{b[k]}" if single else f"{','.join(map(str, a[i:j]))}|{','.join(map(str, b[k:after]))}")
                 pairs.append(a[j - 1] << 32 | b[after - 1])
                 i, k = j, after
-        return ";".join(groups), tuple(pairs)
+        return ";".join(groups), array("q", pairs).tobytes()
 
     def __call__(self, text: str | None) -> tuple[int, int, str, np.ndarray] | None:
         """Numbers of tokens of both, all groups as text and all pairs; None for a text without tokens.
 
-        Both tokenizers cut the whole text.  Where both start a token with a
-        space at the same byte, the text is divided; most of these stretches are
-        words that were aligned before.
+        No token of either goes on past the start of a word, so only words that
+        weren't met before are cut.
         """
         if not text:
             return None
-        whole = b" " + text.encode()
-        if (one := self.one(" " + text, whole)) is None or (other := self.other(text, whole)) is None:
+        if len(self.known) >= _REMEMBERED:
+            self.known.clear()
+        words = _WORDS.split(text) if self.other.by_words else [text]
+        new = set(words).difference(self.known)
+        # Only a text's first and last word may have white space outside, which joining would change.
+        for edge in {words[0], words[-1]} & new:
+            self.learn([edge])
+        if inner := list(new.difference((words[0], words[-1]))):
+            self.learn(inner)
+        found = list(map(self.known.__getitem__, words))
+        for word in new:
+            if len(word) > _SHORT:
+                del self.known[word]
+        if None in found:
             return None
-        (a, a_spaced, a_starts), (b, b_spaced, b_starts) = one, other
-        shared = np.zeros(len(whole), np.int8)
-        shared[a_starts] += 1
-        shared[b_starts] += 1
-        a_cuts = [*a_spaced[shared[a_starts] == 2].tolist(), len(a)]
-        b_cuts = [*b_spaced[shared[b_starts] == 2].tolist(), len(b)]
-        known, found, i, k = self.known, [], 0, 0
-        for j, m in zip(a_cuts, b_cuts, strict=True):
-            if j:
-                key = (a[i:j], b[k:m])
-                if (window := known.get(key)) is None:
-                    if len(known) >= _REMEMBERED:
-                        known.clear()
-                    window = known[key] = self.window(*key)
-                found.append(window)
-                i, k = j, m
-        pairs = [p for _, some in found for p in some]
-        return len(a), len(b), ";".join([groups for groups, _ in found]), np.array(pairs, np.int64)
+        n_a, n_b, groups, pairs = zip(*found, strict=True)
+        return sum(n_a), sum(n_b), ";".join(groups), np.frombuffer(b"".join(pairs), np.int64)
 
 
 _aligner = functools.cache(Aligner)

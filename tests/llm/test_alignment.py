@@ -35,7 +35,7 @@ def expected(texts):
     aligned = []
     for text in texts:
         a, b = one.encode(" " + (text or ""), add_special_tokens=False).ids, other.encode(text or "")
-        a_bytes = [alignment._aligner(*PATHS).one.tokenizer.tokens[i] for i in a]
+        a_bytes = [alignment._aligner(*PATHS).one.tokens[i] for i in a]
         b_bytes = [bytes([int(p[3:5], 16)]) if other.is_byte(i) else p.replace("▁", " ").encode() for i, p in zip(b, map(other.id_to_piece, b), strict=True)]
         if not text or b"".join(b_bytes) != (" " + text).encode() or b"".join(a_bytes) != (" " + text).encode():
             aligned.append(None)
@@ -78,3 +78,17 @@ def test_no_texts_and_repeated_ids(spark):
     assert alignment.align(spark.createDataFrame([], schema), *PATHS).count() == 0
     rows = alignment.align(spark.createDataFrame([(None, "one"), (None, "one"), (1, "one"), (1, "two")], schema), *PATHS).collect()
     assert sorted((r.doc_id or 0, r.count_sum) for r in rows) == [(0, 3), (0, 3), (1, 1), (1, 3)]
+
+
+def test_words_met_before_are_not_cut_again(monkeypatch):
+    aligner = alignment.Aligner(*PATHS)
+    first = aligner("one word, another word")
+    monkeypatch.setattr(aligner, "one", None)
+    again = aligner("one word, another word")
+    assert first[:3] == again[:3] and first[3].tolist() == again[3].tolist()
+
+
+def test_a_changed_word_leaves_the_others_known():
+    aligner = alignment.Aligner(*PATHS)
+    assert aligner("first has▁inside second last") is None
+    assert aligner("first second last")[:3] == alignment.Aligner(*PATHS)("first second last")[:3]
