@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
@@ -33,7 +35,6 @@ SEED = 11
 _COUNTED = 1 << 19  # distinct words that a task counts before passing them on
 _PAIRED = 1 << 21  # words whose contexts a task counts before passing them on
 _PART = 1 << 16  # words whose vectors are looked up at once
-_RARE = pa.list_(pa.struct([("code", pa.int64()), ("context", pa.int64())]))
 _END = b""  # stands for the end of a text, before which any text begins
 
 
@@ -176,43 +177,57 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield out()
 
 
-def _class_ids(text: str | None, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    words = tokens(text)
-    codes = np.fromiter(map(_codes.__getitem__, words), np.int64, len(words))
-    return codes, *lexicon.find(codes)
+def _pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """A batch in pieces of about a megabyte of text, so that arrays are long but long texts don't add up."""
+    megabytes = np.cumsum(pc.binary_length(batch.column("text")).fill_null(0).to_numpy(), dtype=np.int64) >> 20
+    for start, end in pairwise([0, *(np.flatnonzero(np.diff(megabytes)) + 1).tolist(), len(batch)]):
+        if end > start:
+            yield batch.slice(start, end - start)
+
+
+def _class_ids(texts: pa.Array, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's number of tokens; the code, class and place of every token, and the class before it."""
+    words = [tokens(t) for t in texts.to_pylist()]
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
+    codes = np.fromiter(map(_codes.__getitem__, chain.from_iterable(words)), np.int64, sizes.sum())
+    classes, at = lexicon.find(codes)
+    # The end of each text is the context of the next one's first word.
+    return sizes, codes, classes, at, np.append(classes[-1], classes[:-1])
 
 
 def _count_pairs(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iterator[pa.RecordBatch]:
     """Counts of (context, class) without a code, and of (context, word) for words that may have a vector."""
-    def of_words() -> pa.RecordBatch:
-        codes, contexts = (np.concatenate(part) for part in zip(*words, strict=True))
+    def of_words() -> Iterator[pa.RecordBatch]:
+        """Frequent words by their places, which one sort takes together with the contexts; others by their codes."""
+        keys, n = np.unique(np.concatenate(frequent), return_counts=True)
+        codes = lexicon.codes[keys // CLASSES]
+        yield out(codes, keys % CLASSES, codes & (ENDINGS - 1), n)
+        codes, contexts = (np.concatenate(part) for part in zip(*others, strict=True))
         order = np.lexsort((contexts, codes))
         codes, contexts = codes[order], contexts[order]
         first = np.flatnonzero(np.append(True, (codes[1:] != codes[:-1]) | (contexts[1:] != contexts[:-1]))[: len(codes)])
-        n = np.diff(np.append(first, len(codes)))
-        return out(codes[first], contexts[first], codes[first] & (ENDINGS - 1), n)
+        yield out(codes[first], contexts[first], codes[first] & (ENDINGS - 1), np.diff(np.append(first, len(codes))))
 
     def out(codes, contexts: np.ndarray, classes: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
         codes = pa.nulls(len(n), pa.int64()) if codes is None else pa.array(codes)
         return pa.RecordBatch.from_arrays([codes, *(pa.array(a.astype(np.int64)) for a in (contexts, classes, n))], ["code", "context", "class", "n"])
 
     counts = np.zeros(CLASSES * CLASSES, np.int64)
-    words, held = [], 0
+    frequent, others, held = [], [], 0
     for batch in batches:
-        for start in range(0, len(batch), 512):
-            found = [_class_ids(t.as_py(), lexicon) for t in batch.column(0)[start : start + 512]]
-            codes, classes, at = (np.concatenate(part) for part in zip(*found, strict=True))
-            # The end of each text is the context of the next one's first word.
-            contexts = np.append(classes[-1], classes[:-1])
+        for some in _pieces(batch):
+            _, codes, classes, at, contexts = _class_ids(some.column("text"), lexicon)
             counts += np.bincount(contexts * CLASSES + classes, minlength=CLASSES * CLASSES)
             own = lexicon.learnable(classes, at)
-            words.append((codes[own], contexts[own]))
+            known, other = own & (at >= 0), own & (at < 0)
+            frequent.append(at[known] * CLASSES + contexts[known])
+            others.append((codes[other], contexts[other]))
             held += int(own.sum())
             if held >= _PAIRED:
-                yield of_words()
-                words, held = [], 0
+                yield from of_words()
+                frequent, others, held = [], [], 0
     if held:
-        yield of_words()
+        yield from of_words()
     pairs = np.flatnonzero(counts)
     yield out(None, pairs // CLASSES, pairs % CLASSES, counts[pairs])
 
@@ -334,22 +349,21 @@ def score(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text_col
         count_logs = np.log10(lexicon.counts + 0.5)
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
-            for some in (batch.slice(i, 512) for i in range(0, len(batch), 512)):
-                rows, rare = [], []
-                for text in some.column("text"):
-                    codes, classes, at = _class_ids(text.as_py(), lexicon)
-                    counted = np.where(at >= 0, count_logs[at], 0.0)
-                    before, tail = np.append(classes[-1], classes[:-1]), classes >= HEADS
-                    inner = counted[tail].sum() - class_logs[before[tail], classes[tail] - HEADS].sum()
-                    own = lexicon.learnable(classes, at) & (at >= 0)
-                    for part in np.array_split(np.flatnonzero(own), own.sum() // _PART + 1):
-                        inner += np.einsum("ij,ij->", features[before[part]], vectors[at[part]], dtype=np.float64) / np.log(10)
-                    rows.append((len(codes), (lexicon.counts[at[at >= 0]] > 0).sum(), counted.sum() - len(codes) * smoothed, logs[before, classes].sum() + inner))
-                    rare.append([{"code": c, "context": b} for c, b in zip(codes[at < 0].tolist(), before[at < 0].tolist(), strict=True)])
-                size, known, base, value = zip(*rows, strict=True)
+            for some in _pieces(batch):
+                sizes, codes, classes, at, before = _class_ids(some.column("text"), lexicon)
+                ends = np.cumsum(sizes)
+                held, tail = at >= 0, classes >= HEADS
+                counted = np.where(held, count_logs[at], 0.0)
+                value = logs[before, classes]
+                value[tail] += counted[tail] - class_logs[before[tail], classes[tail] - HEADS]
+                own = np.flatnonzero(lexicon.learnable(classes, at) & held)
+                for part in np.array_split(own, len(own) // _PART + 1):
+                    value[part] += np.einsum("ij,ij->i", features[before[part]], vectors[at[part]], dtype=np.float64) / np.log(10)
+                base, value, known = (np.add.reduceat(v, ends - sizes) for v in (counted, value, (held & (lexicon.counts[at] > 0)).astype(np.int64)))
+                rare = pa.StructArray.from_arrays([pa.array(codes[~held]), pa.array(before[~held])], ["code", "context"])
+                rare = pa.ListArray.from_arrays(np.append(0, np.cumsum(~held)[ends - 1]).astype(np.int32), rare)
                 yield pa.RecordBatch.from_arrays(
-                    [some.column("id"), some.column("held_out"), pa.array(np.arange(row, row + len(some))), pa.array(size, pa.int64()),
-                     pa.array(np.array(known, np.int64)), pa.array(base, pa.float64()), pa.array(value, pa.float64()), pa.array(rare, _RARE)],
+                    [some.column("id"), some.column("held_out"), pa.array(np.arange(row, row + len(some))), *map(pa.array, (sizes, known, base - sizes * smoothed, value)), rare],
                     ["doc_id", "held_out", "row", "n_tokens", "known", "base", "value", "rare"],
                 )
                 row += len(some)
