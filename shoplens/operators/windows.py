@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 # Measured: the sweep plan beat copying rows already at 12 windows per row.
 EXPLODE_MAX_WINDOWS = 1
 #: Rows, each taken once per window that holds it, that one task sorts in well under 1 GB.
-ROWS_PER_TASK = 8_000_000
+ROWS_PER_TASK = 4_000_000
 
 
 def pane_of(t: Column, slide: int) -> Column:

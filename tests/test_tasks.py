@@ -43,3 +43,7 @@ def test_sessions_are_dealt_by_their_actions(spark, dealt):
 def test_item_counts_are_dealt_by_their_rows(spark, dealt):
     counts = items.item_view_counts(spark.createDataFrame(ACTIONS, USER_BEHAVIOR))
     assert dealt(counts) == {48} and counts.rdd.getNumPartitions() == 48
+
+
+def test_a_task_takes_four_million_rows(spark):
+    assert windows.tasks_for(spark.range(1_000_000), 40) == 10
