@@ -39,8 +39,14 @@ def hot_items(actions: DataFrame, size: int = HOUR, slide: int = FIVE_MINUTES, n
 
 def hot_items_per_category(actions: DataFrame, size: int = HOUR, slide: int = FIVE_MINUTES,
                            n: int = 3) -> DataFrame:
-    """Top ``n`` items inside each category per window."""
+    """Top ``n`` items inside each category per window.
+
+    A task holds few items of a category and window, so ranking them before the
+    shuffle would drop next to none: the counts are dealt to as many tasks as they
+    need, and ranked there.
+    """
     counts = item_view_counts(actions, size, slide, keys=("category_id", "item_id"))
+    counts = counts.repartition(tasks_for(actions, size // slide), "window_end", "category_id")
     ranked = top_n(counts, ["window_end", "category_id"], [F.col("view_count").desc(), F.col("item_id")], n)
     return ranked.select("window_end", "category_id", F.col("rank").cast("int"), "item_id", "view_count")
 

@@ -45,5 +45,12 @@ def test_item_counts_are_dealt_by_their_rows(spark, dealt):
     assert dealt(counts) == {48} and counts.rdd.getNumPartitions() == 48
 
 
+def test_category_ranking_is_dealt_by_its_rows(spark, dealt, capsys):
+    ranked = items.hot_items_per_category(spark.createDataFrame(ACTIONS, USER_BEHAVIOR))
+    assert dealt(ranked) == {48}
+    ranked.explain()
+    assert "ENSURE_REQUIREMENTS" not in capsys.readouterr().out
+
+
 def test_a_task_takes_four_million_rows(spark):
     assert windows.tasks_for(spark.range(1_000_000), 40) == 10
