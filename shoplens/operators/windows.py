@@ -26,6 +26,8 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.operators.ranking import top_n
+
 # Measured: the sweep plan beat copying rows already at 12 windows per row.
 EXPLODE_MAX_WINDOWS = 1
 #: Rows, each taken once per window that holds it, that one task sorts in well under 1 GB.
@@ -49,12 +51,11 @@ def tumbling_end(t: Column, size: int) -> Column:
     return (F.floor(t / F.lit(size)) + 1).cast("long") * F.lit(size)
 
 
-def cover_counts(df: DataFrame, keys: list[str], first_col: str, last_col: str,
-                 block: int, weight: Column | None = None, out_point: str = "point",
-                 out_count: str = "count", tasks: int | None = None) -> DataFrame:
-    """For every integer point, how many rows' ``[first, last]`` ranges cover it.
+def cover_runs(df: DataFrame, keys: list[str], first_col: str, last_col: str, block: int,
+               weight: Column | None = None, out_count: str = "count", tasks: int | None = None) -> DataFrame:
+    """For every integer point, how many rows' ``[first, last]`` ranges cover it, as runs of points with equal counts.
 
-    Returns (keys..., point, count) for points with a count above zero.  Ranges
+    Returns (keys..., first, last, count) for counts above zero.  Ranges
     are cut at multiples of ``block``; each piece becomes two change points,
     the change points are summed per (keys, block, point) with map-side partial
     aggregation, and a running sum within each (keys, block) gives the count.
@@ -85,11 +86,36 @@ def cover_counts(df: DataFrame, keys: list[str], first_col: str, last_col: str,
         F.sum("_d").over(w_run.rowsBetween(Window.unboundedPreceding, 0)).alias("_n"),
         F.lead("_p").over(w_run).alias("_next"),
     )
-    stretch_end = F.coalesce(F.col("_next"), (F.col("_b") + 1) * block) - 1
-    return (
-        running.where(F.col("_n") > 0)
-        .select(*keys, F.explode(F.sequence(F.col("_p"), stretch_end)).alias(out_point), F.col("_n").alias(out_count))
-    )
+    run_end = F.coalesce(F.col("_next"), (F.col("_b") + 1) * block) - 1
+    return running.where(F.col("_n") > 0).select(*keys, F.col("_p").alias("first"), run_end.alias("last"), F.col("_n").alias(out_count))
+
+
+def cover_counts(df: DataFrame, keys: list[str], first_col: str, last_col: str,
+                 block: int, weight: Column | None = None, out_point: str = "point",
+                 out_count: str = "count", tasks: int | None = None) -> DataFrame:
+    """The runs of ``cover_runs`` point by point: (keys..., point, count)."""
+    runs = cover_runs(df, keys, first_col, last_col, block, weight, out_count, tasks)
+    return runs.select(*keys, F.explode(F.sequence("first", "last")).alias(out_point), out_count)
+
+
+def top_of_runs(runs: DataFrame, order: list[Column], n: int, longest: int, out_point: str = "point") -> DataFrame:
+    """The rows that can be among the first ``n`` by ``order`` at some point, point by point; rank them to get those that are.
+
+    ``runs`` hold from ``first`` to ``last``, at most ``longest`` points.  Each is cut into
+    the largest cells that fit: 2^k points long, starting at a multiple of that.  All
+    runs of a cell cover all of it, so only its first ``n`` matter, and what is left
+    to rank depends on the number of points, not on that of runs.
+    """
+    rest = [c for c in runs.columns if c not in ("first", "last")]
+    sizes = runs.withColumn("_k", F.explode(F.array(*map(F.lit, range(longest.bit_length())))))
+    # The cells of 2^k points between both ends, of which larger cells take all but an odd one at each end.
+    between = sizes.select(*rest, "_k", F.expr("shiftright(first + shiftleft(1L, _k) - 1, _k)").alias("_from"), F.expr("shiftright(last + 1, _k)").alias("_to"))
+    ends = between.where("_from < _to").select(*rest, "_k", F.explode(F.expr("array(if(_from & 1 = 1, _from, null), if(_to & 1 = 1, _to - 1, null))")).alias("_at"))
+    # A cell is named by twice its middle, which no other cell shares and whose lowest bit is its length.
+    cut = ends.where("_at is not null").select(*rest, F.expr("shiftleft(2 * _at + 1, _k)").alias("_cell"))
+    best = top_n(cut, ["_cell"], order, n, "_place")
+    points = F.expr("sequence((_cell - (_cell & -_cell)) div 2, (_cell + (_cell & -_cell)) div 2 - 1)")
+    return best.select(*rest, F.explode(points).alias(out_point))
 
 
 def hopping_counts(df: DataFrame, keys: list[str], t_col: str, size: int, slide: int,

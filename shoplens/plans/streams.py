@@ -48,12 +48,12 @@ def in_arrival_order(log: DataFrame, name: str, arrival_col: str, batches: int,
     spark = log.sparkSession
     base = work_dir(spark, name)
     arrival = F.unix_micros(arrival_col) if dict(log.dtypes)[arrival_col].startswith("timestamp") else F.col(arrival_col).cast("long")
-    low, high = log.agg(F.min(arrival), F.max(arrival)).first()
+    low, high = (at or 0 for at in log.agg(F.min(arrival), F.max(arrival)).first())
+    # Whole numbers, so that no row changes its batch by rounding; plain bounds, so that files skip other spans.
+    starts = [low + -(-i * (high - low + 1) // batches) for i in range(batches)]
     landed = f"{base}/landed"
-    for i in range(batches):
-        # Whole numbers, so that no row changes its batch by rounding.
-        span = F.expr(f"{batches} * (cast(_at AS decimal(20, 0)) - {low or 0}) div {(high or 0) - (low or 0) + 1}")
-        log.withColumn("_at", arrival).where(span == i).drop("_at").write.mode("append").parquet(landed)
+    for start, end in zip(starts, [*(s - 1 for s in starts[1:]), high]):
+        log.where(arrival.between(start, end)).write.mode("append").parquet(landed)
         _wait(*run(spark.readStream.schema(log.schema).parquet(landed), base))
     return base
 

@@ -21,10 +21,12 @@ from pyspark.sql.streaming import StreamingQuery
 from shoplens.functions.time import hour_end_seconds
 from shoplens.operators.lateness import arrival_watermark
 from shoplens.operators.ranking import top_n
-from shoplens.operators.windows import cover_counts, pane_of, tasks_for
+from shoplens.operators.windows import cover_runs, pane_of, tasks_for, top_of_runs
 from shoplens.streaming.sinks import BATCH_COL, read_batches, write_batch
 
 PROGRESS = "progress"
+# Microseconds from one window's end to the next, in tables with a row per run of windows.
+SLIDE_COL = "slide_us"
 
 
 class Outputs:
@@ -69,7 +71,15 @@ class Outputs:
         if done is None:
             return None
         last: Row = done.agg(F.max(BATCH_COL)).first()
-        return read_batches(spark, f"{self.path}/{name}").where(F.col(BATCH_COL) <= last[0])
+        rows = read_batches(spark, f"{self.path}/{name}").where(F.col(BATCH_COL) <= last[0])
+        return each_window(rows) if SLIDE_COL in rows.columns else rows
+
+
+def each_window(runs: DataFrame) -> DataFrame:
+    """Rows by ``window_end``, from rows that hold for all windows from number ``first`` to ``last`` (see ``Sliding.runs``)."""
+    rest = [c for c in runs.columns if c not in ("first", "last", SLIDE_COL)]
+    each = runs.select(F.explode(F.sequence("first", "last")).alias("_window"), SLIDE_COL, *rest)
+    return each.select(F.timestamp_micros(F.col("_window") * F.col(SLIDE_COL)).alias("window_end"), *rest)
 
 
 def with_watermark(batch: DataFrame, order: list[str] | None, event_col: str, latest: int | None, delay: int, counts: Column) -> DataFrame:
@@ -127,18 +137,34 @@ class Sliding:
         """Number of the first window that is open once ``latest`` has been seen; windows are numbered by their ends."""
         return -(1 << 62) if latest is None else (latest - self.delay) // self.slide + 1
 
+    @property
+    def slide_us(self) -> int:
+        return self.slide * 1_000_000 // self.per_second
+
+    @property
+    def longest(self) -> int:
+        """Windows that a run may have."""
+        return max(self.size // self.slide, 256)
+
     def window_end(self, pane: Column) -> Column:
-        return F.timestamp_micros(pane.cast("long") * (self.slide * 1_000_000 // self.per_second))
+        return F.timestamp_micros(pane.cast("long") * self.slide_us)
+
+    def runs(self, ranges: DataFrame, first_open: int) -> DataFrame:
+        """Rows per key in the open windows, from rows that count in the windows from ``first_end`` to ``last_end``.
 
-    def counts(self, ranges: DataFrame, first_open: int) -> DataFrame:
-        """Rows per key and open window, from rows that count in the windows from ``first_end`` to ``last_end``."""
-        counted = cover_counts(ranges, list(self.keys), "first_end", "last_end", max(self.size // self.slide, 256), weight=F.col("n"), out_point="pane", out_count=self.count,
-                               tasks=tasks_for(ranges, self.size // self.slide) if self.n else None)
-        return counted.where(F.col("pane") >= first_open).select(self.window_end(F.col("pane")).alias("window_end"), *self.keys, self.count)
+        Neighbouring windows with equal counts share a row, from number ``first`` to ``last``:
+        a key's count changes where rows enter or leave, not with every slide.
+        """
+        # A run is cut into at most two cells of each size to be ranked.
+        tasks = tasks_for(ranges, 2 * self.longest.bit_length()) if self.n else None
+        counted = cover_runs(ranges, list(self.keys), "first_end", "last_end", self.longest, weight=F.col("n"), out_count=self.count, tasks=tasks)
+        still = counted.where(F.col("last") >= first_open).withColumn("first", F.greatest("first", F.lit(first_open)))
+        return still.withColumn(SLIDE_COL, F.lit(self.slide_us).cast("long"))
 
-    def ranked(self, counts: DataFrame) -> DataFrame:
-        top = top_n(counts, ["window_end"], [F.col(self.count).desc(), *map(F.col, self.keys)], self.n)
-        return top.select("window_end", F.col("rank").cast("int").alias("rank"), *self.keys, self.count)
+    def ranked(self, runs: DataFrame) -> DataFrame:
+        order = [F.col(self.count).desc(), *map(F.col, self.keys)]
+        candidates = top_of_runs(runs, order, self.n, self.longest, "pane").withColumn("window_end", self.window_end(F.col("pane")))
+        return top_n(candidates, ["window_end"], order, self.n).select("window_end", F.col("rank").cast("int").alias("rank"), *self.keys, self.count)
 
 
 def exact_windows_live(rows: DataFrame, prepare: Callable[[DataFrame], DataFrame], what: Sliding, order: list[str] | None, out: str,
@@ -152,8 +178,9 @@ def exact_windows_live(rows: DataFrame, prepare: Callable[[DataFrame], DataFrame
     goes to ``late``.
 
     Written to ``out`` (see ``Outputs``): ``counts``, revised counts to upsert by window
-    end and keys; with a ranking also its ``changes`` (see ``ranking_changes``) and
-    ``closed``, the final ranking of each window that closed in this batch.  ``open`` is
+    end and keys, stored by runs of windows and read window by window (see ``Outputs.read``);
+    with a ranking also its ``changes`` (see ``ranking_changes``) and ``closed``, the
+    final ranking of each window that closed in this batch.  ``open`` is
     the job's state: one row per key and slide-long pane, as long as a window of it
     is open.  Windows are summed from it, so hundreds of them may share a row, and
     closed ones cost nothing.
@@ -179,11 +206,11 @@ def exact_windows_live(rows: DataFrame, prepare: Callable[[DataFrame], DataFrame
         before = outputs.state(spark, "open", schema, batch_id)
         new = counted.where("first_end <= last_end").groupBy(*keys, "first_end", "last_end").agg(F.count(F.lit(1)).alias("n"))
         ranges = before.unionByName(new).persist()
-        counts = outputs.written("counts", what.counts(ranges, first_open), batch_id)
+        runs = outputs.written("counts", what.runs(ranges, first_open), batch_id)
         still_open = what.first_open(latest)
         if what.n:
-            ranking = what.ranked(counts).persist()
-            outputs.write("changes", ranking_changes(what.ranked(what.counts(before, first_open)), ranking, "window_end"), batch_id)
+            ranking = what.ranked(runs).persist()
+            outputs.write("changes", ranking_changes(what.ranked(what.runs(before, first_open)), ranking, "window_end"), batch_id)
             outputs.write("closed", ranking.where(F.col("window_end") < what.window_end(F.lit(still_open))) if latest is not None else ranking.where("false"), batch_id)
             ranking.unpersist()
         outputs.write("open", ranges.where(F.col("last_end") >= still_open), batch_id)
@@ -206,7 +233,7 @@ def final_ranking(out: str, spark: SparkSession, what: Sliding) -> DataFrame:
     outputs = Outputs(out)
     last = spark.read.parquet(f"{outputs.path}/{PROGRESS}").agg(F.max(BATCH_COL), F.max("latest")).first()
     ranges = spark.read.parquet(f"{outputs.path}/open/{BATCH_COL}={last[0]}")
-    still_open = what.ranked(what.counts(ranges, what.first_open(last[1])))
+    still_open = what.ranked(what.runs(ranges, what.first_open(last[1])))
     return outputs.read(spark, "closed").drop(BATCH_COL).unionByName(still_open)
 
 

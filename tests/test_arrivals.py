@@ -7,6 +7,7 @@ import pytest
 from helpers import assert_same_rows, duckdb_rows, spark_rows
 from shoplens.plans import pages, replay, streams
 from shoplens.session import work_dir
+from shoplens.sources.schemas import ACCESS_LOG
 from shoplens.sources.tables import read_table
 from shoplens.streaming import live
 from shoplens.streaming.arrivals import Outputs, current_rows, final_ranking, ranking_changes
@@ -49,6 +50,16 @@ def test_upserted_counts_are_those_of_all_windows(spark, sf_small):
     assert_same_rows(ranked, pages.HOT_PAGES_DUCKDB, sf_small)
 
 
+def test_a_request_is_not_stored_for_each_of_its_windows(spark):
+    """One made-up request lies in 120 windows; its count is the same in all of them."""
+    log = spark.createDataFrame([(1, "192.0.2.1 - - 03/03/2025:00:00:03 +0000 GET /made/up")], ACCESS_LOG)
+    out = streams.in_arrival_order(log, "one-request", "seq", 1, lambda lines, base: [
+        live.hot_pages_live(lines, f"{base}/out", f"{base}/ck", trigger=streams.AVAILABLE_NOW)]) + "/out"
+    counts = Outputs(out).read(spark, "counts")
+    assert counts.select("window_end").distinct().count() == counts.where("url = '/made/up' and view_count = 1").count() == 120
+    assert spark.read.parquet(f"{out}/counts").count() <= 2
+
+
 def test_readers_see_a_batch_only_when_it_is_committed(spark):
     """A crash between two outputs shows neither; the batch's second run replaces what the first one wrote."""
     outputs = Outputs(f"{work_dir(spark, 'commits')}/out")

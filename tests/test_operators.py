@@ -14,8 +14,9 @@ from shoplens.functions.text import offset_hash
 from shoplens.operators.followed_by import next_target
 from shoplens.operators.joins import band_join, numbered, pair_in_order
 from shoplens.operators.lateness import arrival_watermark
+from shoplens.operators.ranking import top_n
 from shoplens.operators.sequences import anchored_bursts, carry_forward, entry_states, strict_runs
-from shoplens.operators.windows import cover_counts, hopping_counts
+from shoplens.operators.windows import cover_counts, hopping_counts, top_of_runs
 
 
 def events(seed, n=300, keys=4, span=60, states=("fail", "fail", "success")):
@@ -73,6 +74,19 @@ def test_cover_counts_small_blocks(spark):
     assert {(r.k, r.point): r["count"] for r in got} == dict(want)
 
 
+def test_top_of_runs_keeps_every_point_s_first_rows(spark):
+    """Made-up runs with many ties: ranked whole, and after all that can't be first are gone."""
+    rnd = random.Random(4)
+    starts = [rnd.randrange(-40, 60) for _ in range(600)]
+    runs = spark.createDataFrame([(i, rnd.randrange(1, 9), a, a + rnd.randrange(20)) for i, a in enumerate(starts)], "k int, n int, first bigint, last bigint")
+    order = [F.col("n").desc(), F.col("k")]
+    every = runs.select("k", "n", F.explode(F.sequence("first", "last")).alias("point"))
+    left = top_of_runs(runs, order, 3, longest=20)
+    assert left.count() < every.count() / 3
+    want = {(r.point, r.rank, r.k, r.n) for r in top_n(every, ["point"], order, 3).collect()}
+    assert {(r.point, r.rank, r.k, r.n) for r in top_n(left, ["point"], order, 3).collect()} == want
+
+
 def test_arrival_watermark_matches_running_max(spark):
     rnd = random.Random(5)
     rows = []
